@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.eras import era_heading, era_of
-from marquee.functions.parsing import is_java_double, java_double, java_int
+from marquee.functions.parsing import JAVA_INT_PATTERN, is_java_double
 from marquee.functions.text import split_tabs, utf16_length
 from marquee.layout import (
     HEADER_LANGUAGE,
@@ -64,15 +64,19 @@ def _field(i: int) -> Column:
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields and both jobs' verdicts to every line.
 
-    Adds ``language``, ``title``, ``revenue``, ``vote`` and ``year`` (NULL where a
-    field is missing or not a number), ``reason_job1`` and ``reason_job2`` (NULL
-    when the job keeps the line). The line is split once; Catalyst prunes the
-    columns a caller does not use.
+    Adds ``language``, ``title``, ``revenue``, ``vote`` and ``year``, and
+    ``reason_job1`` and ``reason_job2``, each NULL when the job keeps the line.
+    The typed numbers are exact where the job that reads them keeps the line;
+    elsewhere they are unspecified, so callers mask them with the verdict.
+
+    Each line is split once: the split is the input of a one-element
+    ``explode``, which Catalyst cannot push a verdict filter below, and the
+    pattern checks run once in the verdicts rather than again in the values.
     """
     passthrough = [c for c in lines.columns if c != _FIELDS]
-    split = lines.select(*passthrough, split_tabs("value").alias(_FIELDS))
+    split = lines.select(*passthrough, F.explode(F.array(split_tabs("value"))).alias(_FIELDS))
     raw_revenue, raw_vote, raw_year = _field(REVENUE_FIELD), _field(VOTE_FIELD), _field(YEAR_FIELD)
-    year = java_int(raw_year)
+    year_ok = raw_year.rlike(JAVA_INT_PATTERN) & raw_year.try_cast("int").isNotNull()
     arity_bad = F.size(_FIELDS) != N_FIELDS
     header = _field(LANGUAGE_FIELD) == HEADER_LANGUAGE
     reason_job1 = (
@@ -80,20 +84,20 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         .when(header, F.lit(REASON_HEADER))
         .when(~is_java_double(raw_revenue), F.lit(REASON_REVENUE))
         .when(~is_java_double(raw_vote), F.lit(REASON_VOTE))
-        .when(year.isNull(), F.lit(REASON_YEAR))
+        .when(~year_ok, F.lit(REASON_YEAR))
     )
     reason_job2 = (
         F.when(arity_bad, F.lit(REASON_ARITY))
         .when(header, F.lit(REASON_HEADER))
-        .when(year.isNull(), F.lit(REASON_YEAR))
+        .when(~year_ok, F.lit(REASON_YEAR))
     )
     return split.select(
         *passthrough,
         _field(LANGUAGE_FIELD).alias("language"),
         _field(TITLE_FIELD).alias("title"),
-        java_double(raw_revenue).alias("revenue"),
-        java_double(raw_vote).alias("vote"),
-        year.alias("year"),
+        raw_revenue.try_cast("double").alias("revenue"),
+        raw_vote.try_cast("double").alias("vote"),
+        raw_year.try_cast("int").alias("year"),
         reason_job1.alias("reason_job1"),
         reason_job2.alias("reason_job2"),
     )
