@@ -10,13 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import stats, validate
-from marquee.sources.catalog import catalog_lines, scan_visible_lines, visible_lines
+from marquee.operators import report, stats, validate
+from marquee.plans import jobs
+from marquee.session import fresh_path
+from marquee.sources import results
+from marquee.sources.catalog import catalog_lines, read_table, scan_visible_lines, visible_lines
 
 # Year bounds of the custom era split offered as an example of caller-given eras.
 CUSTOM_ERA_BOUNDS = (1960, 1980, 2000, 2010, 2020)
 # Fold of the era numbers offered as an example of merged eras.
 ERA_FOLD = 3
+# Era whose result lines are read back from earlier runs.
+READBACK_ERA = 5
 
 
 def _visible(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +121,110 @@ def language_stats_all_eras(spark: SparkSession, folder: str) -> DataFrame:
 def era_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Both jobs' statistics per era over all languages."""
     return stats.era_totals(_visible(spark, folder))
+
+
+def formatted_stats_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's result rows rendered as the records it writes."""
+    return report.format_stats_records(stats.movie_stats(_visible(spark, folder)))
+
+
+def formatted_title_stats_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 2's result rows rendered as the records it writes."""
+    return report.format_title_records(stats.title_stats(_visible(spark, folder)))
+
+
+def sorted_era_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's result rows in output order: era, then language bytes."""
+    return report.sort_within_era(stats.movie_stats(_visible(spark, folder)))
+
+
+def movie_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1 end to end, writing its per-era text to a new shared folder."""
+    return jobs.movie_stats_job(catalog_lines(spark, folder), fresh_path(spark, "movie-stats"))
+
+
+def title_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 2 end to end, writing its per-era text to a new shared folder."""
+    return jobs.title_stats_job(catalog_lines(spark, folder), fresh_path(spark, "title-stats"))
+
+
+def movie_stats_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1 with its original carried extrema, written to a new shared folder."""
+    return jobs.movie_stats_as_written(catalog_lines(spark, folder), fresh_path(spark, "movie-stats-as-written"))
+
+
+def title_stats_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 2 with its original carried deviations, written to a new shared folder."""
+    return jobs.title_stats_as_written(catalog_lines(spark, folder), fresh_path(spark, "title-stats-as-written"))
+
+
+def movie_stats_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's closing display of headings and numbered lines."""
+    return jobs.movie_stats_report(catalog_lines(spark, folder))
+
+
+def title_stats_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 2's closing display of headings and numbered lines."""
+    return jobs.title_stats_report(catalog_lines(spark, folder))
+
+
+def rejected_lines_job1(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's rejected lines, written as a quarantine table."""
+    return jobs.quarantine_rejected(catalog_lines(spark, folder), "job1", fresh_path(spark, "quarantine-job1"))
+
+
+def rejected_lines_job2(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 2's rejected lines, written as a quarantine table."""
+    return jobs.quarantine_rejected(catalog_lines(spark, folder), "job2", fresh_path(spark, "quarantine-job2"))
+
+
+def _uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "upload_files")
+
+
+def upload_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the export files that job 1 would drop, written as a quarantine table."""
+    return jobs.upload_rejections(_uploads(spark, folder), fresh_path(spark, "upload-quarantine"))
+
+
+def catalog_upload(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded lines of every visible export file, loaded into a new store."""
+    return jobs.catalog_upload(_uploads(spark, folder), fresh_path(spark, "store"))
+
+
+def catalog_load_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Each target's lines after loading the export files once into a new store."""
+    return jobs.catalog_load_once(_uploads(spark, folder), fresh_path(spark, "store"))
+
+
+def staged_movie_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The full job 1 run from export files to per-era text."""
+    return jobs.staged_movie_stats(
+        _uploads(spark, folder), fresh_path(spark, "store"), fresh_path(spark, "movie-stats")
+    )
+
+
+def staged_title_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The full job 2 run from export files to per-era text."""
+    return jobs.staged_title_stats(
+        _uploads(spark, folder), fresh_path(spark, "store"), fresh_path(spark, "title-stats")
+    )
+
+
+def _output_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "output_lines")
+
+
+def era_results_readback(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier runs' result lines of era :data:`READBACK_ERA`, split."""
+    return results.era_result_lines(_output_lines(spark, folder), READBACK_ERA)
+
+
+def parsed_result_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier runs' result lines typed back into statistics."""
+    return results.parsed_result_records(_output_lines(spark, folder))
+
+
+def results_folder_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier runs' result folders printed with era headings and numbered lines."""
+    return report.results_folder_report(_output_lines(spark, folder))
