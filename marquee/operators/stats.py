@@ -101,7 +101,7 @@ def group_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _both_jobs(lines: DataFrame) -> DataFrame:
+def both_jobs_lines(lines: DataFrame) -> DataFrame:
     """Lines job 2 keeps, flagged ``job1`` where job 1 keeps them as well."""
     typed = typed_lines(lines).where(F.col("reason_job2").isNull())
     return typed.select(
@@ -115,7 +115,7 @@ def _both_jobs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _both_jobs_aggregates() -> list[Column]:
+def both_jobs_aggregates() -> list[Column]:
     keep = F.col("job1")
     return [
         F.count(F.when(keep, F.lit(1))).alias("n_movies"),
@@ -139,20 +139,20 @@ def era_language_profile(lines: DataFrame) -> DataFrame:
     Groups come from job 2, whose lines include job 1's. Job 1's columns,
     ``n_movies`` included, are NULL where job 1 keeps no line of the group.
     """
-    agg = _both_jobs(lines).groupBy("era", "language").agg(*_both_jobs_aggregates())
+    agg = both_jobs_lines(lines).groupBy("era", "language").agg(*both_jobs_aggregates())
     return agg.withColumn("n_movies", F.when(F.col("n_movies") > 0, F.col("n_movies")))
 
 
 def language_stats_all_eras(lines: DataFrame) -> DataFrame:
     """Both jobs' statistics per original language over all release years."""
-    return _both_jobs(lines).groupBy("language").agg(*_both_jobs_aggregates())
+    return both_jobs_lines(lines).groupBy("language").agg(*both_jobs_aggregates())
 
 
 def era_totals(lines: DataFrame) -> DataFrame:
     """Both jobs' statistics per era over all languages, with distinct languages."""
     keep = F.col("job1")
     return (
-        _both_jobs(lines)
+        both_jobs_lines(lines)
         .groupBy("era")
         .agg(
             F.count(F.when(keep, F.lit(1))).alias("n_movies"),

@@ -10,11 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import report, stats, validate
-from marquee.plans import jobs
+from marquee.operators import approx, report, stats, validate
+from marquee.plans import incremental, jobs
 from marquee.session import fresh_path
-from marquee.sources import results
-from marquee.sources.catalog import catalog_lines, read_table, scan_visible_lines, visible_lines
+from marquee.sources import results, store
+from marquee.sources.catalog import (
+    catalog_line_stream,
+    catalog_lines,
+    read_table,
+    scan_visible_lines,
+    visible_lines,
+)
+from marquee.streaming import catalog_streams as streams
 
 # Year bounds of the custom era split offered as an example of caller-given eras.
 CUSTOM_ERA_BOUNDS = (1960, 1980, 2000, 2010, 2020)
@@ -22,6 +29,10 @@ CUSTOM_ERA_BOUNDS = (1960, 1980, 2000, 2010, 2020)
 ERA_FOLD = 3
 # Era whose result lines are read back from earlier runs.
 READBACK_ERA = 5
+# Days of new catalogue lines folded into the incremental state per Spark job.
+DAYS_PER_RUN = 31
+# Runs every stream until the data present at its start is processed, then stops.
+UNTIL_CAUGHT_UP = {"availableNow": True}
 
 
 def _visible(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,3 +239,72 @@ def parsed_result_records(spark: SparkSession, folder: str) -> DataFrame:
 def results_folder_report(spark: SparkSession, folder: str) -> DataFrame:
     """Earlier runs' result folders printed with era headings and numbered lines."""
     return report.results_folder_report(_output_lines(spark, folder))
+
+
+def approx_languages_per_era(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct languages per era among job 1's lines."""
+    return approx.languages_per_era(stats.movie_measures(_visible(spark, folder)))
+
+
+def approx_title_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile title length per era and language."""
+    return approx.title_length_quantiles(validate.title_lengths(_visible(spark, folder)))
+
+
+def approx_vote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median vote and revenue per era and language."""
+    return approx.measure_medians(stats.movie_measures(_visible(spark, folder)))
+
+
+def era_language_stats_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Both jobs' statistics built by folding in the catalogue day by day."""
+    root = fresh_path(spark, "incremental")
+    incremental.apply_pending_days(catalog_lines(spark, folder), root, DAYS_PER_RUN)
+    return incremental.incremental_profile(spark, root)
+
+
+def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_line_stream(spark, folder, "movie_lines.parquet")
+
+
+def movie_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1 kept current by a stream over the catalogue lines, run until caught up."""
+    output = fresh_path(spark, "movie-stats-stream")
+    query = streams.start_movie_stats_stream(
+        _line_stream(spark, folder), output, fresh_path(spark, "checkpoint"), UNTIL_CAUGHT_UP
+    )
+    query.awaitTermination()
+    return streams.read_published(spark, output, streams.STATS_SCHEMA)
+
+
+def title_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 2 kept current by a stream over the catalogue lines, run until caught up."""
+    output = fresh_path(spark, "title-stats-stream")
+    query = streams.start_title_stats_stream(
+        _line_stream(spark, folder), output, fresh_path(spark, "checkpoint"), UNTIL_CAUGHT_UP
+    )
+    query.awaitTermination()
+    return streams.read_published(spark, output, streams.TITLE_STATS_SCHEMA)
+
+
+def rejected_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's rejected lines quarantined by a stream, run until caught up."""
+    quarantine = fresh_path(spark, "quarantine-stream")
+    query = streams.start_rejected_lines_stream(
+        _line_stream(spark, folder), quarantine, fresh_path(spark, "checkpoint"), UNTIL_CAUGHT_UP
+    )
+    query.awaitTermination()
+    return spark.read.parquet(quarantine)
+
+
+def upload_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files loaded by a stream watching the export folder, run until caught up."""
+    store_path = fresh_path(spark, "store")
+    query = streams.start_upload_stream(
+        streams.upload_file_stream(spark, folder, "upload_files.parquet"),
+        store_path,
+        fresh_path(spark, "checkpoint"),
+        UNTIL_CAUGHT_UP,
+    )
+    query.awaitTermination()
+    return store.loaded_file_lines(_uploads(spark, folder), store_path)

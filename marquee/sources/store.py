@@ -2,13 +2,13 @@
 
 Layout under the store folder::
 
-    lines/batch=B/target=T/part-*.txt   each target's lines, LF endings, in order
-    _loads/                             one row per target load (Parquet, append only)
+    lines/batch=B/target=T/source=F/part-*.txt   lines of export file F, LF endings, in order
+    _loads/                                       one row per loaded file (Parquet, append only)
 
-A load writes its targets under a new batch and then appends one ``_loads``
-row per target. A target's content is the batch of its newest ``_loads`` row,
-so a load that stops before logging leaves nothing visible, a rerun writes a
-fresh batch, and no file is ever deleted or rewritten in place.
+A load writes its files under a new batch and then appends one ``_loads`` row
+per file. A target holds the file of its newest ``_loads`` row, so a load
+that stops before logging leaves nothing visible, a rerun writes a fresh
+batch, and no file is ever deleted or rewritten in place.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def loads(spark: SparkSession, store: str) -> DataFrame:
 
 def current_loads(spark: SparkSession, store: str) -> DataFrame:
     """Per target, its newest load: ``target, file_name, batch, n_lines``."""
-    newest = F.max(F.struct("batch", "file_name", "n_lines"))
+    newest = F.max(F.struct("batch", "loaded_at", "file_name", "n_lines"))
     return (
         loads(spark, store)
         .groupBy("target")
@@ -46,23 +46,27 @@ def current_loads(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def _write_targets(uploads: DataFrame, chosen: DataFrame, store: str) -> None:
-    """Write the chosen (target, file_name) pairs' lines as a new batch and log them."""
-    spark = uploads.sparkSession
+def write_loads(files: DataFrame, store: str) -> int:
+    """Write the lines of every export file in ``files`` as a new batch, then log them.
+
+    Each file goes to its own folder under its target, written by one task in
+    line order. Returns the batch number.
+    """
+    spark = files.sparkSession
     batch = new_version()
-    files = uploads.join(chosen, ["target", "file_name"], "left_semi")
     lines = upload_lines(files, "target", "file_name")
     (
-        lines.repartition("target")
-        .sortWithinPartitions("target", "line_no")
-        .select("target", "line")
+        lines.repartition("target", "file_name")
+        .sortWithinPartitions("target", "file_name", "line_no")
+        .select("target", F.col("file_name").alias("source"), "line")
         .write.mode("errorifexists")
-        .partitionBy("target")
+        .partitionBy("target", "source")
         .text(f"{store}/{LINES}/batch={batch}")
     )
-    counts = lines.groupBy("target").agg(F.count(F.lit(1)).alias("n_lines"))
+    counts = lines.groupBy("target", "file_name").agg(F.count(F.lit(1)).alias("n_lines"))
     logged = (
-        chosen.join(counts, "target", "left")
+        files.select("target", "file_name")
+        .join(counts, ["target", "file_name"], "left")
         .select(
             "target",
             "file_name",
@@ -72,6 +76,7 @@ def _write_targets(uploads: DataFrame, chosen: DataFrame, store: str) -> None:
         )
     )
     logged.write.mode("append").parquet(f"{store}/{LOADS}")
+    return batch
 
 
 def load_once(uploads: DataFrame, store: str) -> None:
@@ -83,12 +88,18 @@ def load_once(uploads: DataFrame, store: str) -> None:
     spark = uploads.sparkSession
     done = loads(spark, store).select("target")
     chosen = first_file_per_target(uploads).join(done, "target", "left_anti")
-    _write_targets(uploads, chosen, store)
+    write_loads(uploads.join(chosen, ["target", "file_name"], "left_semi"), store)
 
 
 def load_replacing(uploads: DataFrame, store: str) -> None:
     """Load every target from its newest visible file, replacing what it held."""
-    _write_targets(uploads, last_file_per_target(uploads), store)
+    chosen = last_file_per_target(uploads)
+    write_loads(uploads.join(chosen, ["target", "file_name"], "left_semi"), store)
+
+
+def load_each_file(files: DataFrame, store: str) -> None:
+    """Load every file of ``files``; a target holds the last one loaded."""
+    write_loads(files, store)
 
 
 def store_lines(spark: SparkSession, store: str) -> DataFrame:
@@ -97,15 +108,20 @@ def store_lines(spark: SparkSession, store: str) -> DataFrame:
     Read back with Spark's text source; line order within a target is not kept,
     which none of the statistics need.
     """
-    current = current_loads(spark, store).select("target", "batch")
+    current = current_loads(spark, store).select("target", F.col("file_name").alias("source"), "batch")
     try:
         text = spark.read.text(f"{store}/{LINES}")
     except AnalysisException:
         return spark.createDataFrame([], "file_name string, value string")
     if "target" not in text.columns:
         return spark.createDataFrame([], "file_name string, value string")
-    text = text.select(F.col("batch").cast("bigint").alias("batch"), F.col("target").cast("string").alias("target"), "value")
-    return text.join(current, ["batch", "target"], "left_semi").select(
+    text = text.select(
+        F.col("batch").cast("bigint").alias("batch"),
+        F.col("target").cast("string").alias("target"),
+        F.col("source").cast("string").alias("source"),
+        "value",
+    )
+    return text.join(current, ["batch", "target", "source"], "left_semi").select(
         F.col("target").alias("file_name"), "value"
     )
 
@@ -120,3 +136,11 @@ def loaded_upload_lines(uploads: DataFrame, store: str) -> DataFrame:
     current = current_loads(spark, store).select("target", "file_name")
     files = uploads.join(current, ["target", "file_name"], "left_semi")
     return upload_lines(files, "target")
+
+
+def loaded_file_lines(uploads: DataFrame, store: str) -> DataFrame:
+    """Numbered lines of every export file the store has logged: ``file_name, line_no, line``."""
+    spark = uploads.sparkSession
+    logged = loads(spark, store).select("file_name").distinct()
+    files = uploads.join(logged, "file_name", "left_semi")
+    return upload_lines(files, "file_name")
