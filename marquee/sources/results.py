@@ -27,14 +27,24 @@ VERSION_LOG = "_versions"
 
 # A number as the jobs print it: decimal with optional exponent, NaN or Infinity.
 _NUMBER = r"([+-]?(?:NaN|Infinity|[0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?))"
+# The same, or null for a statistic with no value (all its inputs NaN).
+_NUMBER_OR_NULL = r"(null|[+-]?(?:NaN|Infinity|[0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?))"
+
+
+def _stats_pattern(number: str) -> str:
+    return (
+        r"\ACustomTuple\{year=" + number + ", voteMin=" + number + ", voteMax=" + number
+        + ", revenueMax=" + number + ", revenueMin=" + number + r"\}\z"
+    )
+
+
+def _title_pattern(number: str) -> str:
+    return r"\ACustomTuple1\{ media longuitud titulo=" + number + ", desviacion tipica=" + number + r"\}\z"
+
+
 # Whole records of job 1 and job 2, numbers captured in printed order.
-STATS_RECORD_PATTERN = (
-    r"\ACustomTuple\{year=" + _NUMBER + ", voteMin=" + _NUMBER + ", voteMax=" + _NUMBER
-    + ", revenueMax=" + _NUMBER + ", revenueMin=" + _NUMBER + r"\}\z"
-)
-TITLE_RECORD_PATTERN = (
-    r"\ACustomTuple1\{ media longuitud titulo=" + _NUMBER + ", desviacion tipica=" + _NUMBER + r"\}\z"
-)
+STATS_RECORD_PATTERN = _stats_pattern(_NUMBER)
+TITLE_RECORD_PATTERN = _title_pattern(_NUMBER)
 
 
 def result_file_era(file_name: Column | str) -> Column:
@@ -58,18 +68,23 @@ def _captured(record: Column, pattern: str, group: int) -> Column:
     return F.when(record.rlike(pattern), F.regexp_extract(record, pattern, group).try_cast("double"))
 
 
-def parse_stats_record(record: Column | str) -> dict[str, Column]:
-    """Job 1's numbers from a record, all NULL when it is not a whole record."""
+def parse_stats_record(record: Column | str, allow_null: bool = False) -> dict[str, Column]:
+    """Job 1's numbers from a record, all NULL when it is not a whole record.
+
+    With ``allow_null``, a ``null`` in place of a number reads as NULL.
+    """
     record = F.col(record) if isinstance(record, str) else record
+    pattern = _stats_pattern(_NUMBER_OR_NULL) if allow_null else STATS_RECORD_PATTERN
     names = ("year_avg", "vote_min", "vote_max", "revenue_max", "revenue_min")
-    return {name: _captured(record, STATS_RECORD_PATTERN, i) for i, name in enumerate(names, start=1)}
+    return {name: _captured(record, pattern, i) for i, name in enumerate(names, start=1)}
 
 
-def parse_title_record(record: Column | str) -> dict[str, Column]:
+def parse_title_record(record: Column | str, allow_null: bool = False) -> dict[str, Column]:
     """Job 2's numbers from a record, both NULL when it is not a whole record."""
     record = F.col(record) if isinstance(record, str) else record
+    pattern = _title_pattern(_NUMBER_OR_NULL) if allow_null else TITLE_RECORD_PATTERN
     names = ("title_len_avg", "title_len_stddev")
-    return {name: _captured(record, TITLE_RECORD_PATTERN, i) for i, name in enumerate(names, start=1)}
+    return {name: _captured(record, pattern, i) for i, name in enumerate(names, start=1)}
 
 
 def era_result_lines(output_lines: DataFrame, era: int) -> DataFrame:
@@ -156,7 +171,7 @@ def read_era_text(spark: SparkSession, root: str, version: int | None = None) ->
 def read_stats_output(spark: SparkSession, root: str) -> DataFrame:
     """Job 1's current result folder typed back into its statistics."""
     records = read_era_text(spark, root)
-    parsed = parse_stats_record("record")
+    parsed = parse_stats_record("record", allow_null=True)
     return records.select(
         "era", "language", *[parsed[c].alias(c) for c in ("year_avg", "vote_min", "vote_max", "revenue_min", "revenue_max")]
     )
@@ -165,5 +180,5 @@ def read_stats_output(spark: SparkSession, root: str) -> DataFrame:
 def read_title_stats_output(spark: SparkSession, root: str) -> DataFrame:
     """Job 2's current result folder typed back into its statistics."""
     records = read_era_text(spark, root)
-    parsed = parse_title_record("record")
+    parsed = parse_title_record("record", allow_null=True)
     return records.select("era", "language", *[parsed[c].alias(c) for c in ("title_len_avg", "title_len_stddev")])
