@@ -113,7 +113,8 @@ def _reason_column(job: str) -> str:
 
 def kept_lines(lines: DataFrame, job: str) -> DataFrame:
     """Typed lines that ``job`` keeps (see :func:`typed_lines`)."""
-    return typed_lines(lines).where(F.col(_reason_column(job)).isNull())
+    reason = _reason_column(job)
+    return typed_lines(lines).where(F.col(reason).isNull())
 
 
 def parsed_measures(lines: DataFrame) -> DataFrame:

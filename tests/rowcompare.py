@@ -32,9 +32,12 @@ def _key(row: Sequence) -> tuple:
 
 
 def same_value(a, b, rel: float = 1e-9) -> bool:
+    """Equal values; doubles within relative ``rel`` (``rel=0`` compares exactly)."""
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
+        if rel == 0:
+            return a == b
         return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(same_value(x, y, rel) for x, y in zip(a, b))
