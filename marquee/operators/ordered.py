@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.layout import RUNNING_MAX_SEED, RUNNING_MIN_SEED
+from marquee.session import materialize
 
 CHUNK = "_chunk"
 
@@ -27,12 +28,15 @@ def ordered_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str], n_chu
     """Range-partition ``df`` on ``by`` then ``order`` and tag each row's chunk.
 
     Chunks are contiguous in (by, order) order and hold about the same number
-    of rows, so no chunk grows with one key.
+    of rows, so no chunk grows with one key. The tagged rows are materialised
+    once (see :func:`marquee.session.materialize`): the scans read them in two
+    branches, which must see the same chunks, and the input is then computed
+    only once.
     """
     if n_chunks is None:
         n_chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(1, n_chunks), *[F.col(c).asc_nulls_first() for c in [*by, *order]])
-    return ranged.withColumn(CHUNK, F.spark_partition_id())
+    return materialize(ranged.withColumn(CHUNK, F.spark_partition_id()))
 
 
 def _before_chunk(by: Sequence[str]) -> Window:

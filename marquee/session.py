@@ -6,7 +6,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: ANSI casts, UTC timestamps, adaptive execution
 # for partition coalescing and skew handling at run time.
@@ -53,3 +53,16 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def new_version() -> int:
     """An increasing version number for a published result: microseconds since 1970."""
     return time.time_ns() // 1000
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where a plan reads the same rows in several branches and they must
+    agree row for row. The checkpoint survives the loss of executors, unlike a
+    cache, and it cuts the lineage so the input is not computed again.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_dir(df.sparkSession)}/marquee-checkpoints")
+    return df.checkpoint(eager=True)
