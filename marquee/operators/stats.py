@@ -54,6 +54,35 @@ def title_stats_aggregates() -> list[Column]:
     ]
 
 
+def vote_range(measures: DataFrame) -> DataFrame:
+    """Lowest and highest vote per (era, language), NaN ignored."""
+    return measures.groupBy("era", "language").agg(
+        F.min(_number("vote")).alias("vote_min"), F.max(_number("vote")).alias("vote_max")
+    )
+
+
+def revenue_range(measures: DataFrame) -> DataFrame:
+    """Lowest and highest revenue per (era, language), NaN ignored; zero is a value."""
+    return measures.groupBy("era", "language").agg(
+        F.min(_number("revenue")).alias("revenue_min"), F.max(_number("revenue")).alias("revenue_max")
+    )
+
+
+def mean_year(measures: DataFrame) -> DataFrame:
+    """Unrounded mean release year per (era, language)."""
+    return measures.groupBy("era", "language").agg(F.avg("year").alias("year_avg"))
+
+
+def mean_title_length(titles: DataFrame) -> DataFrame:
+    """Mean UTF-16 title length per (era, language); an empty title counts 0."""
+    return titles.groupBy("era", "language").agg(F.avg(utf16_length("title")).alias("title_len_avg"))
+
+
+def stddev_title_length(titles: DataFrame) -> DataFrame:
+    """Population deviation of UTF-16 title length per (era, language); 0.0 for one line."""
+    return titles.groupBy("era", "language").agg(F.stddev_pop(utf16_length("title")).alias("title_len_stddev"))
+
+
 def movie_measures(lines: DataFrame, bounds: Sequence[int] = ERA_BOUNDS) -> DataFrame:
     """Job 1's kept lines as ``era, language, revenue, vote, year``."""
     kept = kept_lines(lines, JOB1)

@@ -26,8 +26,8 @@ def movie_stats_job(lines: DataFrame, output: str, skip_hidden: bool = True) ->
     """
     lines = visible_lines(lines) if skip_hidden else lines
     records = report.format_stats_records(stats.movie_stats(lines))
-    results.publish_era_text(records, output)
-    return results.read_stats_output(lines.sparkSession, output)
+    version = results.publish_era_text(records, output)
+    return results.read_stats_output(lines.sparkSession, output, version)
 
 
 def title_stats_job(lines: DataFrame, output: str, skip_hidden: bool = True) -> DataFrame:
@@ -37,15 +37,15 @@ def title_stats_job(lines: DataFrame, output: str, skip_hidden: bool = True) ->
     """
     lines = visible_lines(lines) if skip_hidden else lines
     records = report.format_title_records(stats.title_stats(lines))
-    results.publish_era_text(records, output)
-    return results.read_title_stats_output(lines.sparkSession, output)
+    version = results.publish_era_text(records, output)
+    return results.read_title_stats_output(lines.sparkSession, output, version)
 
 
 def movie_stats_as_written(lines: DataFrame, output: str) -> DataFrame:
     """Job 1 with its original carried extrema; writes ``output``."""
     carried = ordered.running_extrema(stats.movie_stats(visible_lines(lines)))
-    results.publish_era_text(report.format_stats_records(carried), output)
-    return results.read_stats_output(lines.sparkSession, output)
+    version = results.publish_era_text(report.format_stats_records(carried), output)
+    return results.read_stats_output(lines.sparkSession, output, version)
 
 
 def counted_title_stats(lines: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def counted_title_stats(lines: DataFrame) -> DataFrame:
 def title_stats_as_written(lines: DataFrame, output: str) -> DataFrame:
     """Job 2 with each deviation carried into the next language; writes ``output``."""
     carried = ordered.carried_title_stats(counted_title_stats(lines))
-    results.publish_era_text(report.format_title_records(carried), output)
-    return results.read_title_stats_output(lines.sparkSession, output)
+    version = results.publish_era_text(report.format_title_records(carried), output)
+    return results.read_title_stats_output(lines.sparkSession, output, version)
 
 
 def movie_stats_report(lines: DataFrame) -> DataFrame:

@@ -168,17 +168,22 @@ def read_era_text(spark: SparkSession, root: str, version: int | None = None) ->
     return text.select(F.col("era").cast("int").alias("era"), language.alias("language"), record.alias("record"))
 
 
-def read_stats_output(spark: SparkSession, root: str) -> DataFrame:
-    """Job 1's current result folder typed back into its statistics."""
-    records = read_era_text(spark, root)
+def read_era_results(spark: SparkSession, root: str, era: int) -> DataFrame:
+    """One era of the current result folder; only that era's folder is read."""
+    return read_era_text(spark, root).where(F.col("era") == era)
+
+
+def read_stats_output(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """Job 1's current (or given) result folder typed back into its statistics."""
+    records = read_era_text(spark, root, version)
     parsed = parse_stats_record("record", allow_null=True)
     return records.select(
         "era", "language", *[parsed[c].alias(c) for c in ("year_avg", "vote_min", "vote_max", "revenue_min", "revenue_max")]
     )
 
 
-def read_title_stats_output(spark: SparkSession, root: str) -> DataFrame:
-    """Job 2's current result folder typed back into its statistics."""
-    records = read_era_text(spark, root)
+def read_title_stats_output(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """Job 2's current (or given) result folder typed back into its statistics."""
+    records = read_era_text(spark, root, version)
     parsed = parse_title_record("record", allow_null=True)
     return records.select("era", "language", *[parsed[c].alias(c) for c in ("title_len_avg", "title_len_stddev")])

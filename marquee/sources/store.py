@@ -24,7 +24,7 @@ from marquee.sources.uploads import first_file_per_target, last_file_per_target,
 
 LOADS = "_loads"
 LINES = "lines"
-LOADS_SCHEMA = "target string, file_name string, batch bigint, n_lines bigint, loaded_at timestamp"
+LOADS_SCHEMA = "target string, file_name string, batch bigint, loaded_at timestamp"
 
 
 def loads(spark: SparkSession, store: str) -> DataFrame:
@@ -36,13 +36,13 @@ def loads(spark: SparkSession, store: str) -> DataFrame:
 
 
 def current_loads(spark: SparkSession, store: str) -> DataFrame:
-    """Per target, its newest load: ``target, file_name, batch, n_lines``."""
-    newest = F.max(F.struct("batch", "loaded_at", "file_name", "n_lines"))
+    """Per target, its newest load: ``target, file_name, batch``."""
+    newest = F.max(F.struct("batch", "loaded_at", "file_name"))
     return (
         loads(spark, store)
         .groupBy("target")
         .agg(newest.alias("_l"))
-        .select("target", "_l.file_name", "_l.batch", "_l.n_lines")
+        .select("target", "_l.file_name", "_l.batch")
     )
 
 
@@ -50,9 +50,9 @@ def write_loads(files: DataFrame, store: str) -> int:
     """Write the lines of every export file in ``files`` as a new batch, then log them.
 
     Each file goes to its own folder under its target, written by one task in
-    line order. Returns the batch number.
+    line order; an empty file gets a log row and no folder. Files are decoded
+    once, by the write. Returns the batch number.
     """
-    spark = files.sparkSession
     batch = new_version()
     lines = upload_lines(files, "target", "file_name")
     (
@@ -63,17 +63,11 @@ def write_loads(files: DataFrame, store: str) -> int:
         .partitionBy("target", "source")
         .text(f"{store}/{LINES}/batch={batch}")
     )
-    counts = lines.groupBy("target", "file_name").agg(F.count(F.lit(1)).alias("n_lines"))
-    logged = (
-        files.select("target", "file_name")
-        .join(counts, ["target", "file_name"], "left")
-        .select(
-            "target",
-            "file_name",
-            F.lit(batch).cast("bigint").alias("batch"),
-            F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-            F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("loaded_at"),
-        )
+    logged = files.select(
+        "target",
+        "file_name",
+        F.lit(batch).cast("bigint").alias("batch"),
+        F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("loaded_at"),
     )
     logged.write.mode("append").parquet(f"{store}/{LOADS}")
     return batch
