@@ -19,6 +19,7 @@ from marquee.sources.catalog import (
     catalog_lines,
     read_table,
     scan_visible_lines,
+    table_glob,
     visible_lines,
 )
 from marquee.streaming import catalog_streams as streams
@@ -264,7 +265,7 @@ def era_language_stats_incremental(spark: SparkSession, folder: str) -> DataFram
 
 
 def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_line_stream(spark, folder, "movie_lines.parquet")
+    return catalog_line_stream(spark, table_glob(folder, "movie_lines"))
 
 
 def movie_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,14 +295,14 @@ def rejected_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
         _line_stream(spark, folder), quarantine, fresh_path(spark, "checkpoint"), UNTIL_CAUGHT_UP
     )
     query.awaitTermination()
-    return spark.read.parquet(quarantine)
+    return streams.read_quarantine(spark, quarantine)
 
 
 def upload_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Export files loaded by a stream watching the export folder, run until caught up."""
     store_path = fresh_path(spark, "store")
     query = streams.start_upload_stream(
-        streams.upload_file_stream(spark, folder, "upload_files.parquet"),
+        streams.upload_file_stream(spark, table_glob(folder, "upload_files")),
         store_path,
         fresh_path(spark, "checkpoint"),
         UNTIL_CAUGHT_UP,

@@ -47,10 +47,18 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def catalog_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Catalogue lines as a stream of new Parquet files arriving in ``folder``."""
+def catalog_line_stream(spark: SparkSession, path: str, file_glob: str = "*.parquet") -> DataFrame:
+    """Catalogue lines as a stream of new Parquet files found at ``path``.
+
+    ``path`` may be a folder or a glob; only files matching ``file_glob`` are read.
+    """
     return (
         spark.readStream.schema(CATALOG_LINES_SCHEMA)
         .option("pathGlobFilter", file_glob)
-        .parquet(folder)
+        .parquet(path)
     )
+
+
+def table_glob(folder: str, name: str) -> str:
+    """Glob of the Parquet table ``name`` in ``folder``, stored as one file or a folder of parts."""
+    return f"{folder.rstrip('/')}/{name}.parquet*"

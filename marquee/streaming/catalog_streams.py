@@ -114,17 +114,24 @@ def start_rejected_lines_stream(
     return writer.start()
 
 
-def upload_file_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Export files as a stream of new Parquet files of ``upload_files`` rows in ``folder``."""
-    return spark.readStream.schema(UPLOAD_FILES_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+def upload_file_stream(spark: SparkSession, path: str, file_glob: str = "*.parquet") -> DataFrame:
+    """Export files as a stream of new Parquet files of ``upload_files`` rows at ``path``."""
+    return spark.readStream.schema(UPLOAD_FILES_SCHEMA).option("pathGlobFilter", file_glob).parquet(path)
 
 
-def _load_batch(batch: DataFrame, store_path: str) -> None:
-    files = visible_uploads(batch).persist()
+REJECTED_SCHEMA = "file_name string, byte_offset bigint, value string, reason string"
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The quarantine table written by :func:`start_rejected_lines_stream` (empty before any line)."""
     try:
-        store.load_each_file(files, store_path)
-    finally:
-        files.unpersist()
+        return spark.read.schema(REJECTED_SCHEMA).parquet(quarantine)
+    except AnalysisException:
+        return spark.createDataFrame([], REJECTED_SCHEMA)
+
+
+def _load_batch(batch: DataFrame, store_path: str) -> None:
+    store.load_each_file(visible_uploads(batch), store_path)
 
 
 def start_upload_stream(
