@@ -28,14 +28,14 @@ def ordered_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str], n_chu
     """Range-partition ``df`` on ``by`` then ``order`` and tag each row's chunk.
 
     Chunks are contiguous in (by, order) order and hold about the same number
-    of rows, so no chunk grows with one key. The tagged rows are materialised
-    once (see :func:`marquee.session.materialize`): the scans read them in two
-    branches, which must see the same chunks, and the input is then computed
-    only once.
+    of rows, so no chunk grows with one key. Without ``n_chunks``, adaptive
+    execution sizes the chunks by data volume (merging neighbouring ranges
+    keeps them contiguous). The tagged rows are materialised once (see
+    :func:`marquee.session.materialize`): the scans read them in two branches,
+    which must see the same chunks, and the input is then computed only once.
     """
-    if n_chunks is None:
-        n_chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(1, n_chunks), *[F.col(c).asc_nulls_first() for c in [*by, *order]])
+    keys = [F.col(c).asc_nulls_first() for c in [*by, *order]]
+    ranged = df.repartitionByRange(*keys) if n_chunks is None else df.repartitionByRange(max(1, n_chunks), *keys)
     return materialize(ranged.withColumn(CHUNK, F.spark_partition_id()))
 
 
@@ -59,7 +59,7 @@ def number_within(
     return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name))
 
 
-def running_extrema(stats: DataFrame) -> DataFrame:
+def running_extrema(stats: DataFrame, n_chunks: int | None = None) -> DataFrame:
     """Job 1's output as originally written: extrema carried across languages.
 
     Within each era, in language byte order, a language's ``vote_min`` is the
@@ -69,7 +69,7 @@ def running_extrema(stats: DataFrame) -> DataFrame:
     """
     columns = ("vote_min", "vote_max", "revenue_min", "revenue_max")
     pick = {"vote_min": F.min, "vote_max": F.max, "revenue_min": F.min, "revenue_max": F.max}
-    chunks = ordered_chunks(stats, ["era"], ["language"])
+    chunks = ordered_chunks(stats, ["era"], ["language"], n_chunks)
     upto = Window.partitionBy("era", CHUNK).orderBy("language").rowsBetween(Window.unboundedPreceding, 0)
     local = chunks.select(
         "era", CHUNK, "language", "year_avg", *[pick[c](c).over(upto).alias(c) for c in columns]
@@ -119,7 +119,7 @@ def _carried_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def carried_title_stats(counted: DataFrame) -> DataFrame:
+def carried_title_stats(counted: DataFrame, n_chunks: int | None = None) -> DataFrame:
     """Job 2's reducer as originally written: deviations carried into the next sum.
 
     ``counted`` holds per (era, language) the line count ``n``, mean length
@@ -133,7 +133,7 @@ def carried_title_stats(counted: DataFrame) -> DataFrame:
     final in-chunk scan, which is sequential by nature, runs as a grouped
     pandas function over one bounded chunk at a time.
     """
-    chunks = ordered_chunks(counted.select("era", "language", "n", "m", "s"), ["era"], ["language"])
+    chunks = ordered_chunks(counted.select("era", "language", "n", "m", "s"), ["era"], ["language"], n_chunks)
     maps = chunks.select(
         "era",
         CHUNK,

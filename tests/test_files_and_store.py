@@ -191,3 +191,19 @@ def test_number_within_matches_row_number(spark):
     expected = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     got = number_within(df, ["g"], ["k"], "n", n_chunks=7)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_one_hot_group_spreads_over_chunks(spark):
+    from marquee.operators.ordered import CHUNK, ordered_chunks
+
+    df = spark.range(0, 20000).select(F.lit(5).alias("era"), F.sha2(F.col("id").cast("string"), 256).alias("language"))
+    chunks = ordered_chunks(df, ["era"], ["language"], n_chunks=8)
+    sizes = [r["count"] for r in chunks.groupBy(CHUNK).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 20000 / 4
+
+
+def test_command_line_lists_every_registered_query():
+    from marquee.__main__ import available_queries
+
+    names = set(available_queries())
+    assert {"movie_stats_job", "title_stats_job", "movie_stats_stream", "catalog_load_once"} <= names

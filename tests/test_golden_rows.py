@@ -91,15 +91,17 @@ def test_running_extrema_exact(golden):
 
 
 @pytest.mark.parametrize("n_chunks", [1, 3, 16])
-def test_running_extrema_any_chunking(spark, golden, n_chunks):
-    spark.conf.set("spark.sql.shuffle.partitions", str(n_chunks))
-    try:
-        got = ordered.running_extrema(stats.movie_stats(golden)).collect()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+def test_running_extrema_any_chunking(golden, n_chunks):
+    got = ordered.running_extrema(stats.movie_stats(golden), n_chunks).collect()
     assert_same_rows(got, RUNNING, rel=0)
 
 
+@pytest.mark.parametrize("n_chunks", [1, 4, 16])
+def test_carried_title_statistics_any_chunking(golden, n_chunks):
+    got = ordered.carried_title_stats(jobs.counted_title_stats(golden), n_chunks).collect()
+    assert_same_rows(got, [(e, lang, cm, cs) for e, lang, _, _, _, cm, cs in TITLES])
+
+
 def test_counts_and_title_statistics(golden):
     counts = stats.group_counts(golden).collect()
     assert_same_rows(counts, [(e, lang, n) for e, lang, n, *_ in TITLES])

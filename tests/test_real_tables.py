@@ -144,3 +144,19 @@ def test_one_era_read_back_prunes_other_eras(spark, data_dir, scratch):
     plan = era5._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(era" in plan and "(era" in plan
     assert era5.count() == q.era_language_stats(spark, folder).where(F.col("era") == 5).count()
+
+
+@pytest.mark.parametrize("n_chunks", [2, 9])
+def test_carried_scans_do_not_depend_on_chunking(spark, data_dir, n_chunks):
+    from marquee.operators import ordered
+
+    folder = _folder(data_dir, "sf0.01")
+    lines = visible_lines(read_table(spark, folder, "movie_lines"))
+    base = stats.movie_stats(lines)
+    assert_same_rows(
+        ordered.running_extrema(base, n_chunks).collect(), ordered.running_extrema(base, 1).collect(), rel=0
+    )
+    counted = jobs.counted_title_stats(lines)
+    assert_same_rows(
+        ordered.carried_title_stats(counted, n_chunks).collect(), ordered.carried_title_stats(counted, 1).collect(), rel=1e-12
+    )
