@@ -35,8 +35,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("query", choices=sorted(queries))
     parser.add_argument("--tables", required=True, help="folder holding the catalogue tables")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--large-input", action="store_true", help="use the settings for multi-terabyte catalogues")
     args = parser.parse_args(argv)
-    spark = build_session(app_name=f"marquee-{args.query}")
+    spark = build_session(app_name=f"marquee-{args.query}", large_input=args.large_input)
     result = queries[args.query](spark, args.tables)
     if args.show:
         result.show(args.show, truncate=False)

@@ -20,12 +20,30 @@ JOB_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "marquee", **conf: str) -> SparkSession:
-    """Create or reuse a session with :data:`JOB_SETTINGS` plus ``conf``."""
+# Settings for catalogues of many terabytes on a large cluster: fewer, larger
+# input splits, a generous initial shuffle width that adaptive execution
+# coalesces to the data, and larger advisory shuffle partitions.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+}
+
+
+def build_session(
+    master: str | None = None, app_name: str = "marquee", large_input: bool = False, **conf: str
+) -> SparkSession:
+    """Create or reuse a session with :data:`JOB_SETTINGS` plus ``conf``.
+
+    With ``large_input``, :data:`LARGE_INPUT_SETTINGS` apply as well (``conf``
+    still wins).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_SETTINGS, **conf}.items():
+    settings = {**JOB_SETTINGS, **(LARGE_INPUT_SETTINGS if large_input else {}), **conf}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
