@@ -207,3 +207,36 @@ def test_command_line_lists_every_registered_query():
 
     names = set(available_queries())
     assert {"movie_stats_job", "title_stats_job", "movie_stats_stream", "catalog_load_once"} <= names
+
+
+def test_unlogged_writes_of_a_stopped_run_stay_invisible(spark, scratch):
+    # A run that stopped after writing data but before logging it leaves an
+    # orphan folder; readers and later runs must ignore it.
+    records = spark.createDataFrame([(1, "en", "kept")], "era int, language string, record string")
+    root = f"{scratch}/results"
+    results.publish_era_text(records, root)
+    orphan = spark.createDataFrame([(1, "xx", "orphan")], "era int, language string, record string")
+    orphan.select("era", F.concat("language", F.lit("\t"), "record").alias("value")).write.partitionBy("era").text(
+        f"{root}/version=99999999999999999"
+    )
+    assert [tuple(r) for r in results.read_era_text(spark, root).collect()] == [(1, "en", "kept")]
+
+    path = f"{scratch}/store"
+    stray = spark.createDataFrame([("store/m.tsv", "exports/stray.tsv", "stray")], "target string, source string, line string")
+    stray.write.partitionBy("target", "source").text(f"{path}/lines/batch=1")
+    files = uploads(spark, [("exports/a.tsv", "store/m.tsv", None, 0, b"a-1\n")])
+    assert lines_of(jobs.catalog_load_once(files, path), "target") == [("store/m.tsv", 1, "a-1")]
+    assert [r.value for r in store.store_lines(spark, path).collect()] == ["a-1"]
+
+
+def test_unlogged_incremental_state_is_ignored(spark, scratch):
+    from marquee.plans import incremental
+
+    lines = lines_frame(spark, [catalog_line(year="1990"), catalog_line(year="1994")])
+    root = f"{scratch}/state"
+    incremental.apply_pending_days(lines, root)
+    before = sorted(incremental.incremental_profile(spark, root).collect())
+    stray = incremental.partial_state(lines_frame(spark, [catalog_line(year="2001")]))
+    stray.write.parquet(f"{root}/state/version=99999999999999999")
+    assert sorted(incremental.incremental_profile(spark, root).collect()) == before
+    assert incremental.apply_pending_days(lines, root) == []
