@@ -25,6 +25,7 @@ from marquee.sources.uploads import first_file_per_target, last_file_per_target,
 LOADS = "_loads"
 LINES = "lines"
 LOADS_SCHEMA = "target string, file_name string, batch bigint, loaded_at timestamp"
+STORED_LINES_SCHEMA = "value string, batch bigint, target string, source string"
 
 
 def loads(spark: SparkSession, store: str) -> DataFrame:
@@ -103,18 +104,12 @@ def store_lines(spark: SparkSession, store: str) -> DataFrame:
     which none of the statistics need.
     """
     current = current_loads(spark, store).select("target", F.col("file_name").alias("source"), "batch")
+    empty = spark.createDataFrame([], "file_name string, value string")
     try:
-        text = spark.read.text(f"{store}/{LINES}")
+        # Partition values are typed here: inference would read a target named 007 as 7.
+        text = spark.read.schema(STORED_LINES_SCHEMA).text(f"{store}/{LINES}")
     except AnalysisException:
-        return spark.createDataFrame([], "file_name string, value string")
-    if "target" not in text.columns:
-        return spark.createDataFrame([], "file_name string, value string")
-    text = text.select(
-        F.col("batch").cast("bigint").alias("batch"),
-        F.col("target").cast("string").alias("target"),
-        F.col("source").cast("string").alias("source"),
-        "value",
-    )
+        return empty
     return text.join(current, ["batch", "target", "source"], "left_semi").select(
         F.col("target").alias("file_name"), "value"
     )

@@ -240,3 +240,11 @@ def test_unlogged_incremental_state_is_ignored(spark, scratch):
     stray.write.parquet(f"{root}/state/version=99999999999999999")
     assert sorted(incremental.incremental_profile(spark, root).collect()) == before
     assert incremental.apply_pending_days(lines, root) == []
+
+
+def test_store_keeps_targets_that_look_like_numbers(spark, scratch):
+    path = f"{scratch}/store"
+    files = uploads(spark, [("exports/a.tsv", "007", None, 0, b"seven\n"), ("exports/b.tsv", "1.50", None, 0, b"one\n")])
+    store.load_once(files, path)
+    got = sorted((r.file_name, r.value) for r in store.store_lines(spark, path).collect())
+    assert got == [("007", "seven"), ("1.50", "one")]
