@@ -211,7 +211,7 @@ _JOB2_RECORD = r"CustomTuple1\{ media longuitud titulo=" + _NUM + ", desviacion
 PARSED_RESULT_RECORDS = (
     """
 WITH split AS (
-    SELECT run_id, CAST(regexp_extract(file_name, 'part-r-0000([0-9])$', 1) AS INTEGER) AS era, line_no, job,
+    SELECT run_id, TRY_CAST(regexp_extract(file_name, 'part-r-0000([0-9])$', 1) AS INTEGER) AS era, line_no, job,
            CASE WHEN strpos(value, chr(9)) > 0 THEN substr(value, 1, strpos(value, chr(9)) - 1) ELSE value END AS language,
            CASE WHEN strpos(value, chr(9)) > 0 THEN substr(value, strpos(value, chr(9)) + 1) END AS record
     FROM output_lines
@@ -226,25 +226,25 @@ m AS (
     FROM split
 )
 SELECT run_id, era, line_no, job, language,
-    CASE WHEN ok1 THEN CAST(regexp_extract(record, '"""
+    CASE WHEN ok1 THEN TRY_CAST(regexp_extract(record, '"""
     + _JOB1_RECORD
     + """', 1) AS DOUBLE) END AS year_avg,
-    CASE WHEN ok1 THEN CAST(regexp_extract(record, '"""
+    CASE WHEN ok1 THEN TRY_CAST(regexp_extract(record, '"""
     + _JOB1_RECORD
     + """', 2) AS DOUBLE) END AS vote_min,
-    CASE WHEN ok1 THEN CAST(regexp_extract(record, '"""
+    CASE WHEN ok1 THEN TRY_CAST(regexp_extract(record, '"""
     + _JOB1_RECORD
     + """', 3) AS DOUBLE) END AS vote_max,
-    CASE WHEN ok1 THEN CAST(regexp_extract(record, '"""
+    CASE WHEN ok1 THEN TRY_CAST(regexp_extract(record, '"""
     + _JOB1_RECORD
     + """', 5) AS DOUBLE) END AS revenue_min,
-    CASE WHEN ok1 THEN CAST(regexp_extract(record, '"""
+    CASE WHEN ok1 THEN TRY_CAST(regexp_extract(record, '"""
     + _JOB1_RECORD
     + """', 4) AS DOUBLE) END AS revenue_max,
-    CASE WHEN ok2 THEN CAST(regexp_extract(record, '"""
+    CASE WHEN ok2 THEN TRY_CAST(regexp_extract(record, '"""
     + _JOB2_RECORD
     + """', 1) AS DOUBLE) END AS title_len_avg,
-    CASE WHEN ok2 THEN CAST(regexp_extract(record, '"""
+    CASE WHEN ok2 THEN TRY_CAST(regexp_extract(record, '"""
     + _JOB2_RECORD
     + """', 2) AS DOUBLE) END AS title_len_stddev
 FROM m"""
