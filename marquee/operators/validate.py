@@ -50,11 +50,10 @@ def lines_with_arity(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """23-field lines that are not headers, wherever a header occurs in a file."""
-    fields = split_tabs("value")
-    is_data = (F.size(fields) == N_FIELDS) & ~F.coalesce(
-        F.get(fields, LANGUAGE_FIELD) == HEADER_LANGUAGE, F.lit(False)
-    )
-    return lines.where(is_data)
+    columns = [c for c in lines.columns if c != _FIELDS]
+    split = lines.select(*columns, F.explode(F.array(split_tabs("value"))).alias(_FIELDS))
+    is_data = (F.size(_FIELDS) == N_FIELDS) & ~F.coalesce(_field(LANGUAGE_FIELD) == HEADER_LANGUAGE, F.lit(False))
+    return split.where(is_data).select(*columns)
 
 
 def _field(i: int) -> Column:
@@ -76,8 +75,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     passthrough = [c for c in lines.columns if c != _FIELDS]
     split = lines.select(*passthrough, F.explode(F.array(split_tabs("value"))).alias(_FIELDS))
     raw_revenue, raw_vote, raw_year = _field(REVENUE_FIELD), _field(VOTE_FIELD), _field(YEAR_FIELD)
-    year_ok = raw_year.rlike(JAVA_INT_PATTERN) & raw_year.try_cast("int").isNotNull()
-    arity_bad = F.size(_FIELDS) != N_FIELDS
+    year_ok = F.coalesce(raw_year.rlike(JAVA_INT_PATTERN) & raw_year.try_cast("int").isNotNull(), F.lit(False))
+    arity_bad = F.coalesce(F.size(_FIELDS) != N_FIELDS, F.lit(True))
     header = _field(LANGUAGE_FIELD) == HEADER_LANGUAGE
     reason_job1 = (
         F.when(arity_bad, F.lit(REASON_ARITY))
