@@ -1,0 +1 @@
+"""DataFrame operations of the jobs: validation, statistics, ordered scans, reports and sketches."""

@@ -1,0 +1 @@
+"""Streaming versions of the jobs that survive stops and restarts."""
