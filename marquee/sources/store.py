@@ -55,11 +55,13 @@ def write_loads(files: DataFrame, store: str) -> int:
     once, by the write. Returns the batch number.
     """
     batch = new_version()
-    lines = upload_lines(files, "target", "file_name")
+    lines = upload_lines(files, "target", "file_name").withColumnRenamed("file_name", "source")
     (
-        lines.repartition("target", "file_name")
-        .sortWithinPartitions("target", "file_name", "line_no")
-        .select("target", F.col("file_name").alias("source"), "line")
+        # Sorted on the output's own partition columns, so the writer adds no
+        # sort of its own and each file's lines keep their order.
+        lines.repartition("target", "source")
+        .sortWithinPartitions("target", "source", "line_no")
+        .select("target", "source", "line")
         .write.mode("errorifexists")
         .partitionBy("target", "source")
         .text(f"{store}/{LINES}/batch={batch}")

@@ -248,3 +248,16 @@ def test_store_keeps_targets_that_look_like_numbers(spark, scratch):
     store.load_once(files, path)
     got = sorted((r.file_name, r.value) for r in store.store_lines(spark, path).collect())
     assert got == [("007", "seven"), ("1.50", "one")]
+
+
+def test_stored_file_keeps_line_order(spark, scratch):
+    path = f"{scratch}/store"
+    text = "\n".join(f"line-{i:06d}" for i in range(50000)).encode("utf-8")
+    store.load_once(uploads(spark, [("exports/big.tsv", "store/big.tsv", None, 0, text)]), path)
+    written = []
+    for root, _, names in os.walk(f"{path}/lines"):
+        for name in sorted(names):
+            if name.startswith("part-"):
+                with open(os.path.join(root, name), encoding="utf-8") as handle:
+                    written.extend(handle.read().split("\n")[:-1])
+    assert written == [f"line-{i:06d}" for i in range(50000)]
