@@ -261,3 +261,16 @@ def test_stored_file_keeps_line_order(spark, scratch):
                 with open(os.path.join(root, name), encoding="utf-8") as handle:
                     written.extend(handle.read().split("\n")[:-1])
     assert written == [f"line-{i:06d}" for i in range(50000)]
+
+
+def test_job_runs_on_a_folder_of_text_files(spark, scratch):
+    folder = f"{scratch}/catalog"
+    os.makedirs(folder)
+    header = catalog_line("original_language", "title", "revenue", "vote_average", "release_year")
+    good = [catalog_line("en", "Abc", "10", "5.0", "1999"), catalog_line("en", "Ab", "30", "7.0", "1995")]
+    with open(os.path.join(folder, "part-0.tsv"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("\r\n".join([header, *good]) + "\r\n")
+    with open(os.path.join(folder, "_staging.tsv"), "w", encoding="utf-8") as handle:
+        handle.write(catalog_line("en", "Zzz", "99", "9.0", "1999") + "\n")
+    got = jobs.movie_stats_job(read_text_folder(spark, folder), f"{scratch}/out").collect()
+    assert [tuple(r) for r in got] == [(4, "en", 1997.0, 5.0, 7.0, 10.0, 30.0)]
