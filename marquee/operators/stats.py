@@ -173,8 +173,13 @@ def era_language_profile(lines: DataFrame) -> DataFrame:
 
 
 def language_stats_all_eras(lines: DataFrame) -> DataFrame:
-    """Both jobs' statistics per original language over all release years."""
-    return both_jobs_lines(lines).groupBy("language").agg(*both_jobs_aggregates())
+    """Both jobs' statistics per original language over all release years.
+
+    Job 1's columns, ``n_movies`` included, are NULL for a language whose lines
+    job 1 drops entirely.
+    """
+    agg = both_jobs_lines(lines).groupBy("language").agg(*both_jobs_aggregates())
+    return agg.withColumn("n_movies", F.when(F.col("n_movies") > 0, F.col("n_movies")))
 
 
 def era_totals(lines: DataFrame) -> DataFrame:

@@ -149,7 +149,11 @@ SELECT era, language, CASE WHEN n_movies > 0 THEN n_movies END AS n_movies,
 FROM (SELECT era, language, """ + _BOTH_JOBS + """
       FROM job2 GROUP BY era, language)"""
 
-LANGUAGE_STATS_ALL_ERAS = VERDICTS + "SELECT language, " + _BOTH_JOBS + "\nFROM job2 GROUP BY language"
+LANGUAGE_STATS_ALL_ERAS = VERDICTS + """
+SELECT language, CASE WHEN n_movies > 0 THEN n_movies END AS n_movies,
+       year_avg, vote_min, vote_max, revenue_min, revenue_max, n_titles, title_len_avg, title_len_stddev
+FROM (SELECT language, """ + _BOTH_JOBS + """
+      FROM job2 GROUP BY language)"""
 
 ERA_TOTALS = VERDICTS + """
 SELECT era,
