@@ -9,8 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: ANSI casts, UTC timestamps, adaptive execution
-# for partition coalescing and skew handling at run time.
+# for partition coalescing and skew handling at run time. The batch jobs need
+# no web UI, so none is started.
 JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
