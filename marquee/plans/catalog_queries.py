@@ -180,6 +180,16 @@ def title_stats_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.title_stats_report(catalog_lines(spark, folder))
 
 
+def movie_stats_as_written_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's display as originally written, with carried extrema."""
+    return jobs.movie_stats_as_written_report(catalog_lines(spark, folder))
+
+
+def title_stats_as_written_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 2's display over its carried deviations."""
+    return jobs.title_stats_as_written_report(catalog_lines(spark, folder))
+
+
 def rejected_lines_job1(spark: SparkSession, folder: str) -> DataFrame:
     """Job 1's rejected lines, written as a quarantine table."""
     return jobs.quarantine_rejected(catalog_lines(spark, folder), "job1", fresh_path(spark, "quarantine-job1"))

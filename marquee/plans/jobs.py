@@ -76,6 +76,18 @@ def title_stats_report(lines: DataFrame) -> DataFrame:
     return report.era_report(records)
 
 
+def movie_stats_as_written_report(lines: DataFrame) -> DataFrame:
+    """The display job 1 printed as originally written: carried extrema under era headings."""
+    carried = ordered.running_extrema(stats.movie_stats(visible_lines(lines)))
+    return report.era_report(report.format_stats_records(carried))
+
+
+def title_stats_as_written_report(lines: DataFrame) -> DataFrame:
+    """Job 2's display over its carried deviations, under era headings."""
+    carried = ordered.carried_title_stats(counted_title_stats(lines))
+    return report.era_report(report.format_title_records(carried))
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Write rejected lines with their reasons as a Parquet table at ``path``; read it back."""
     rejected.write.mode("errorifexists").parquet(path)

@@ -158,3 +158,19 @@ def test_job_output_round_trip(spark, golden, scratch):
     assert_same_rows(got, STATS, rel=0)
     got = jobs.title_stats_job(golden, f"{scratch}/out2").collect()
     assert_same_rows(got, [(e, lang, m, s) for e, lang, _, m, s, _, _ in TITLES])
+
+
+def test_as_written_report_prints_the_seeds(golden):
+    rows = jobs.movie_stats_as_written_report(golden).collect()
+    assert len(rows) == 16
+    era1 = [r.text for r in rows if r.era == 1 and r.line_no == 1]
+    assert era1 == [
+        "Linea 1: en\tCustomTuple{year=1957.0, voteMin=0.0, voteMax=4.9E-324, revenueMax=4.9E-324, revenueMin=0.0}"
+    ]
+    titles = jobs.title_stats_as_written_report(golden).collect()
+    era0 = [r.text for r in titles if r.era == 0 and r.line_no > 0]
+    assert era0 == [
+        "Linea 1: de\tCustomTuple1{ media longuitud titulo=4.0, desviacion tipica=2.0}",
+        "Linea 2: en\tCustomTuple1{ media longuitud titulo=4.0, desviacion tipica=1.0}",
+        "Linea 3: fr\tCustomTuple1{ media longuitud titulo=4.0, desviacion tipica=1.0}",
+    ]
