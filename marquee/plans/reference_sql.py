@@ -273,3 +273,108 @@ SELECT run_id, era, line_no, text FROM headings
 UNION ALL
 SELECT run_id, era, line_no, 'Linea ' || line_no || ': ' || value FROM numbered
 ORDER BY run_id, era, line_no"""
+
+# Per (era, language): job 1's statistics, and the same with carried extrema.
+_JOB1_STATS_BODY = """
+    SELECT era, language, avg(year) AS year_avg,
+           min(CASE WHEN NOT isnan(vote) THEN vote END) AS vote_min,
+           max(CASE WHEN NOT isnan(vote) THEN vote END) AS vote_max,
+           min(CASE WHEN NOT isnan(revenue) THEN revenue END) AS revenue_min,
+           max(CASE WHEN NOT isnan(revenue) THEN revenue END) AS revenue_max
+    FROM job1 GROUP BY era, language"""
+
+_RUNNING_BODY = """
+    SELECT era, language, year_avg,
+        least(min(vote_min) OVER w, 1.7976931348623157e308) AS vote_min,
+        greatest(max(vote_max) OVER w, 4.9e-324) AS vote_max,
+        least(min(revenue_min) OVER w, 1.7976931348623157e308) AS revenue_min,
+        greatest(max(revenue_max) OVER w, 4.9e-324) AS revenue_max
+    FROM plain_stats
+    WINDOW w AS (PARTITION BY era ORDER BY language ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+# Job 1's text record per (era, language) of the rows in `stats`. Each number
+# is printed in Java's Double.toString layout from DuckDB's shortest digits:
+# plain for magnitudes in [0.001, 10^7), otherwise d.dddE<n>; the smallest
+# double, whose one-digit form is not the closest, prints 4.9E-324.
+_JOB1_RECORDS = r""",
+nums AS (
+    SELECT era, language, 1 AS pos, year_avg AS v FROM stats
+    UNION ALL SELECT era, language, 2, vote_min FROM stats
+    UNION ALL SELECT era, language, 3, vote_max FROM stats
+    UNION ALL SELECT era, language, 4, revenue_max FROM stats
+    UNION ALL SELECT era, language, 5, revenue_min FROM stats
+),
+digits AS (
+    SELECT *,
+        regexp_extract(CAST(abs(v) AS VARCHAR), '^([0-9]+)', 1)
+            || regexp_extract(CAST(abs(v) AS VARCHAR), '^[0-9]+\.([0-9]+)', 1) AS raw_digits,
+        coalesce(TRY_CAST(regexp_extract(CAST(abs(v) AS VARCHAR), 'e([+-]?[0-9]+)$', 1) AS INTEGER), 0)
+            - length(regexp_extract(CAST(abs(v) AS VARCHAR), '^[0-9]+\.([0-9]+)', 1)) AS raw_scale
+    FROM nums
+),
+normal AS (
+    SELECT *, rtrim(ltrim(raw_digits, '0'), '0') AS d,
+        raw_scale + length(ltrim(raw_digits, '0')) - length(rtrim(ltrim(raw_digits, '0'), '0')) AS sc
+    FROM digits
+),
+texts AS (
+    SELECT era, language, pos,
+        CASE
+            WHEN v IS NULL THEN 'null'
+            WHEN isnan(v) THEN 'NaN'
+            WHEN v = 'Infinity'::DOUBLE THEN 'Infinity'
+            WHEN v = '-Infinity'::DOUBLE THEN '-Infinity'
+            WHEN v = 0 THEN CASE WHEN CAST(v AS VARCHAR) LIKE '-%' THEN '-0.0' ELSE '0.0' END
+            WHEN abs(v) = 4.9e-324 THEN CASE WHEN v < 0 THEN '-4.9E-324' ELSE '4.9E-324' END
+            ELSE CASE WHEN v < 0 THEN '-' ELSE '' END || CASE
+                WHEN abs(v) >= 0.001 AND abs(v) < 10000000 THEN
+                    CASE WHEN length(d) + sc > 0
+                         THEN rpad(substr(d, 1, length(d) + sc), CAST(length(d) + sc AS INTEGER), '0') || '.'
+                              || coalesce(nullif(substr(d, length(d) + sc + 1), ''), '0')
+                         ELSE '0.' || repeat('0', CAST(-(length(d) + sc) AS INTEGER)) || d END
+                ELSE substr(d, 1, 1) || '.' || coalesce(nullif(substr(d, 2), ''), '0')
+                     || 'E' || CAST(length(d) - 1 + sc AS VARCHAR)
+            END
+        END AS t
+    FROM normal
+),
+records AS (
+    SELECT era, language,
+        'CustomTuple{year=' || max(t) FILTER (WHERE pos = 1)
+        || ', voteMin=' || max(t) FILTER (WHERE pos = 2)
+        || ', voteMax=' || max(t) FILTER (WHERE pos = 3)
+        || ', revenueMax=' || max(t) FILTER (WHERE pos = 4)
+        || ', revenueMin=' || max(t) FILTER (WHERE pos = 5) || '}' AS record
+    FROM texts GROUP BY era, language
+)
+"""
+
+# Six era headings, each followed by its numbered `records` lines in byte order.
+_ERA_REPORT = """
+SELECT era, line_no, text FROM (
+    SELECT CAST(range AS INTEGER) AS era, 0 AS line_no,
+           ['anio < 1950', 'anio >=1950 && anio < 1965', 'anio >= 1965 && anio < 1975',
+            'anio >= 1975 && anio < 1990', 'anio >= 1990 && anio < 2000', 'anio >= 2000'][range + 1] AS text
+    FROM range(6)
+    UNION ALL
+    SELECT era, CAST(row_number() OVER (PARTITION BY era ORDER BY language) AS INTEGER) AS line_no,
+           'Linea ' || row_number() OVER (PARTITION BY era ORDER BY language) || ': ' || language || chr(9) || record
+    FROM records
+) ORDER BY era, line_no"""
+
+FORMATTED_JOB1_RECORDS = (
+    VERDICTS + ",\nstats AS (" + _JOB1_STATS_BODY + "\n)" + _JOB1_RECORDS + "SELECT era, language, record FROM records"
+)
+
+JOB1_REPORT = VERDICTS + ",\nstats AS (" + _JOB1_STATS_BODY + "\n)" + _JOB1_RECORDS + _ERA_REPORT
+
+JOB1_AS_WRITTEN_REPORT = (
+    VERDICTS
+    + ",\nplain_stats AS ("
+    + _JOB1_STATS_BODY
+    + "\n),\nstats AS ("
+    + _RUNNING_BODY
+    + "\n)"
+    + _JOB1_RECORDS
+    + _ERA_REPORT
+)

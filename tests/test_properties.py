@@ -12,15 +12,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lines import catalog_line, lines_frame
-from marquee.operators import ordered, stats, validate
+from marquee.operators import ordered, report, stats, validate
 from marquee.plans import jobs
 from marquee.plans import reference_sql as sql
 from rowcompare import assert_same_rows
 
+# Negative zero is left out: min and max treat -0.0 and 0.0 as equal, so a
+# group holding both may print either sign in any engine.
 LANGUAGES = st.sampled_from(["en", "EN", "", " en", "fr", "ja", "é", "original_language", "Original_Language"])
 NUMBERS = st.one_of(
-    st.sampled_from(["", "NaN", "nan", "inf", "Infinity", "-Infinity", "1,5", " 12 ", "1e3", ".5", "0", "-0", "n/a"]),
-    st.floats(allow_nan=False, allow_infinity=False, width=32).map(repr),
+    st.sampled_from(["", "NaN", "nan", "inf", "Infinity", "-Infinity", "1,5", " 12 ", "1e3", ".5", "0", "n/a"]),
+    st.floats(allow_nan=False, allow_infinity=False, width=32).filter(lambda x: x != 0 or str(x) == "0.0").map(repr),
     st.integers(-10**6, 10**9).map(str),
 )
 YEARS = st.one_of(
@@ -68,6 +70,10 @@ def test_statistics_match_reference_sql(spark, values):
         con.sql(sql.JOB1_RUNNING_EXTREMA).fetchall(),
         rel=0,
     )
+    assert_same_rows(
+        report.format_stats_records(stats.movie_stats(lines)).collect(), con.sql(sql.FORMATTED_JOB1_RECORDS).fetchall()
+    )
+    assert_same_rows(jobs.movie_stats_as_written_report(lines).collect(), con.sql(sql.JOB1_AS_WRITTEN_REPORT).fetchall(), ordered=True)
 
 
 @SETTINGS

@@ -41,6 +41,9 @@ CASES = [
     (q.title_stats_stream, sql.JOB2_STATS, False),
     (q.rejected_lines_stream, sql.REJECTED_LINES_JOB1, False),
     (q.era_language_stats_incremental, sql.ERA_LANGUAGE_PROFILE, False),
+    (q.formatted_stats_lines, sql.FORMATTED_JOB1_RECORDS, False),
+    (q.movie_stats_report, sql.JOB1_REPORT, True),
+    (q.movie_stats_as_written_report, sql.JOB1_AS_WRITTEN_REPORT, True),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
