@@ -1,7 +1,7 @@
 """Reference SQL stating what the catalogue queries return, for checking them.
 
 Each constant is a complete DuckDB query over the stored tables registered as
-views under their names (``movie_lines``, ``output_lines``). They are written
+views under their names (``movie_lines``, ``upload_files``, ``output_lines``). They are written
 independently of the Spark plans, as plain SQL over the whole tables, and the
 tests compare each query's result with its statement here. Hex floats and
 ``d``/``f`` suffixed numbers are accepted by the pattern but read only after
@@ -10,14 +10,17 @@ the suffix is dropped, which covers the suffixed decimals the catalogue holds.
 
 from __future__ import annotations
 
-# Visible lines with both jobs' verdicts and typed fields.
-VERDICTS = r"""
-WITH visible AS (
+# Lines of the visible catalogue files.
+_VISIBLE_CATALOG = r"""
+visible AS (
     SELECT file_name, byte_offset, value
     FROM movie_lines
     WHERE NOT starts_with(regexp_extract(file_name, '[^/]*$'), '_')
       AND NOT starts_with(regexp_extract(file_name, '[^/]*$'), '.')
-),
+)"""
+
+# Both jobs' verdicts and typed fields of the lines in `visible`.
+_VERDICT_STEPS = r""",
 typed AS (
     SELECT file_name, byte_offset, value, len(f) AS n_fields,
            f[4] AS language, f[5] AS title, f[9] AS raw_revenue, f[13] AS raw_vote, f[19] AS raw_year
@@ -56,6 +59,9 @@ job1 AS (SELECT * FROM verdicts WHERE reason_job1 IS NULL),
 job2 AS (SELECT * FROM verdicts WHERE reason_job2 IS NULL)
 """
 
+# Visible catalogue lines with both jobs' verdicts and typed fields.
+VERDICTS = "\nWITH " + _VISIBLE_CATALOG + _VERDICT_STEPS
+
 SCAN_VISIBLE_LINES = VERDICTS + "SELECT file_name, byte_offset, value FROM visible"
 
 SPLIT_FIELDS = VERDICTS + """
@@ -186,7 +192,7 @@ FROM stats
 WINDOW w AS (PARTITION BY era ORDER BY language ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
 # Job 2 as originally written: each deviation carried into the next language.
-JOB2_CARRIED_DEVIATION = VERDICTS.replace("WITH visible", "WITH RECURSIVE visible") + """,
+JOB2_CARRIED_DEVIATION = "\nWITH RECURSIVE " + _VISIBLE_CATALOG + _VERDICT_STEPS + """,
 groups AS (
     SELECT era, language, count(*) AS n, avg(title_length) AS m, stddev_pop(title_length) AS s,
            row_number() OVER (PARTITION BY era ORDER BY language) AS rn
@@ -378,3 +384,70 @@ JOB1_AS_WRITTEN_REPORT = (
     + _JOB1_RECORDS
     + _ERA_REPORT
 )
+
+
+# Decoded lines of the visible export files: Latin-1 byte by byte, anything
+# else as UTF-8 without a leading byte-order mark; LF, CR and CRLF end a line
+# and a final line ending adds no empty line.
+_UPLOAD_LINES = r"""
+WITH files AS (
+    SELECT file_name, target, modified_at, content, hex(content) AS h,
+           upper(coalesce(charset, 'UTF-8')) AS cs
+    FROM upload_files
+    WHERE NOT starts_with(regexp_extract(file_name, '[^/]*$'), '_')
+      AND NOT starts_with(regexp_extract(file_name, '[^/]*$'), '.')
+),
+decoded AS (
+    SELECT file_name, target, modified_at,
+        CASE WHEN cs IN ('ISO-8859-1', 'LATIN1', 'ISO8859-1')
+             THEN array_to_string(list_transform(regexp_extract_all(h, '[0-9A-F]{2}'),
+                                                 lambda x: chr(CAST('0x' || x AS INTEGER))), '')
+             ELSE regexp_replace(decode(content), '^\x{FEFF}', '') END AS text
+    FROM files
+),
+cut AS (
+    SELECT file_name, target, modified_at, regexp_split_to_array(text, '\r\n|\r|\n') AS parts FROM decoded
+),
+kept AS (
+    SELECT file_name, target, modified_at,
+        CASE WHEN parts[len(parts)] = '' THEN parts[1:len(parts) - 1] ELSE parts END AS lines
+    FROM cut
+),
+upload_lines AS (
+    SELECT file_name, target, modified_at,
+        CAST(unnest(generate_series(1, len(lines))) AS BIGINT) AS line_no, unnest(lines) AS line
+    FROM kept
+),
+first_files AS (
+    SELECT target, file_name FROM (
+        SELECT target, file_name, row_number() OVER (PARTITION BY target ORDER BY modified_at, file_name) AS rn
+        FROM files)
+    WHERE rn = 1
+)"""
+
+CATALOG_UPLOAD_LINES = _UPLOAD_LINES + "\nSELECT file_name, line_no, line FROM upload_lines"
+
+CATALOG_LOAD_ONCE_LINES = _UPLOAD_LINES + """
+SELECT u.target, u.line_no, u.line FROM upload_lines u JOIN first_files f USING (target, file_name)"""
+
+# Job 1 over the lines of the first file loaded into each target.
+STAGED_JOB1_STATS = (
+    _UPLOAD_LINES
+    + """,
+visible AS (
+    SELECT u.target AS file_name, u.line_no AS byte_offset, u.line AS value
+    FROM upload_lines u JOIN first_files f USING (target, file_name)
+)"""
+    + _VERDICT_STEPS
+    + _JOB1_STATS_BODY
+)
+
+UPLOAD_REJECTED_LINES = (
+    _UPLOAD_LINES
+    + """,
+visible AS (SELECT file_name, line_no AS byte_offset, line AS value FROM upload_lines)"""
+    + _VERDICT_STEPS
+    + """
+SELECT file_name, byte_offset AS line_no, value AS line, reason_job1 AS reason
+FROM verdicts WHERE reason_job1 IS NOT NULL"""
+)

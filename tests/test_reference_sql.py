@@ -44,6 +44,11 @@ CASES = [
     (q.formatted_stats_lines, sql.FORMATTED_JOB1_RECORDS, False),
     (q.movie_stats_report, sql.JOB1_REPORT, True),
     (q.movie_stats_as_written_report, sql.JOB1_AS_WRITTEN_REPORT, True),
+    (q.catalog_upload, sql.CATALOG_UPLOAD_LINES, False),
+    (q.upload_folder_stream, sql.CATALOG_UPLOAD_LINES, False),
+    (q.catalog_load_once, sql.CATALOG_LOAD_ONCE_LINES, False),
+    (q.staged_movie_stats, sql.STAGED_JOB1_STATS, False),
+    (q.upload_rejections, sql.UPLOAD_REJECTED_LINES, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
@@ -51,7 +56,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 def _duck(folder: str):
     con = duckdb.connect()
-    for table in ("movie_lines", "output_lines"):
+    for table in ("movie_lines", "output_lines", "upload_files"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con
 
