@@ -442,6 +442,20 @@ visible AS (
     + _JOB1_STATS_BODY
 )
 
+# Job 2 over the lines of the first file loaded into each target.
+STAGED_JOB2_STATS = (
+    _UPLOAD_LINES
+    + """,
+visible AS (
+    SELECT u.target AS file_name, u.line_no AS byte_offset, u.line AS value
+    FROM upload_lines u JOIN first_files f USING (target, file_name)
+)"""
+    + _VERDICT_STEPS
+    + """
+SELECT era, language, avg(title_length) AS title_len_avg, stddev_pop(title_length) AS title_len_stddev
+FROM job2 GROUP BY era, language"""
+)
+
 UPLOAD_REJECTED_LINES = (
     _UPLOAD_LINES
     + """,

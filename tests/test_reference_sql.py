@@ -48,6 +48,7 @@ CASES = [
     (q.upload_folder_stream, sql.CATALOG_UPLOAD_LINES, False),
     (q.catalog_load_once, sql.CATALOG_LOAD_ONCE_LINES, False),
     (q.staged_movie_stats, sql.STAGED_JOB1_STATS, False),
+    (q.staged_title_stats, sql.STAGED_JOB2_STATS, False),
     (q.upload_rejections, sql.UPLOAD_REJECTED_LINES, False),
 ]
 
