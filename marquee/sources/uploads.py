@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from marquee.sources.catalog import is_visible
 
-# Charsets the store can decode, by their canonical names.
+# Charsets the store decodes, by their canonical names. ASCII text is read as
+# UTF-8, so a stray byte above 0x7F becomes U+FFFD instead of failing the load.
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
-OTHER_CHARSETS = ("US-ASCII", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32")
+UTF8_NAMES = (UTF8, "UTF8", "US-ASCII", "ASCII")
+LATIN1_NAMES = (LATIN1, "LATIN1", "ISO8859-1", "ISO-LATIN-1")
 
 # Any of the three line endings.
 LINE_BREAK = "\r\n|\r|\n"
@@ -25,17 +27,15 @@ def decoded_text(content: Column | str, charset: Column | str) -> Column:
     """Bytes decoded by ``charset``, NULL meaning UTF-8.
 
     Invalid UTF-8 becomes U+FFFD and a byte-order mark at the very start of a
-    UTF-8 file is dropped; ISO-8859-1 maps each byte to one character. An
-    unsupported charset gives NULL, so its file yields no lines.
+    UTF-8 file is dropped; ISO-8859-1 maps each byte to one character. Neither
+    can fail on malformed bytes. Any other charset gives NULL, so its file
+    yields no lines.
     """
     content = F.col(content) if isinstance(content, str) else content
     charset = F.col(charset) if isinstance(charset, str) else charset
-    name = F.upper(F.coalesce(charset, F.lit(UTF8)))
+    name = F.upper(F.trim(F.coalesce(charset, F.lit(UTF8))))
     utf8 = F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A\x{FEFF}", "")
-    chain = F.when(name.isin(UTF8, "UTF8"), utf8).when(name.isin(LATIN1, "LATIN1", "ISO8859-1"), F.decode(content, LATIN1))
-    for other in OTHER_CHARSETS:
-        chain = chain.when(name == other, F.decode(content, other))
-    return chain
+    return F.when(name.isin(*UTF8_NAMES), utf8).when(name.isin(*LATIN1_NAMES), F.decode(content, LATIN1))
 
 
 def text_lines(text: Column) -> Column:

@@ -274,3 +274,15 @@ def test_job_runs_on_a_folder_of_text_files(spark, scratch):
         handle.write(catalog_line("en", "Zzz", "99", "9.0", "1999") + "\n")
     got = jobs.movie_stats_job(read_text_folder(spark, folder), f"{scratch}/out").collect()
     assert [tuple(r) for r in got] == [(4, "en", 1997.0, 5.0, 7.0, 10.0, 30.0)]
+
+
+def test_unusual_charsets_never_fail_the_load(spark):
+    files = uploads(
+        spark,
+        [
+            ("exports/a.tsv", "store/a.tsv", "us-ascii", 0, b"a\xffb\n"),
+            ("exports/b.tsv", "store/b.tsv", "latin1", 0, b"\xe9\n"),
+            ("exports/c.tsv", "store/c.tsv", "UTF-16", 0, b"\xd8\x00"),
+        ],
+    )
+    assert lines_of(catalog_upload_lines(files)) == [("exports/a.tsv", 1, "a�b"), ("exports/b.tsv", 1, "é")]
