@@ -50,17 +50,17 @@ def current_loads(spark: SparkSession, store: str) -> DataFrame:
 def write_loads(files: DataFrame, store: str) -> int:
     """Write the lines of every export file in ``files`` as a new batch, then log them.
 
-    Each file goes to its own folder under its target, written by one task in
-    line order; an empty file gets a log row and no folder. Files are decoded
-    once, by the write. Returns the batch number.
+    Each file goes to its own folder under its target, written by the task
+    that decoded it, in line order; an empty file gets a log row and no
+    folder. Files are decoded once, by the write. Returns the batch number.
     """
     batch = new_version()
     lines = upload_lines(files, "target", "file_name").withColumnRenamed("file_name", "source")
     (
-        # Sorted on the output's own partition columns, so the writer adds no
-        # sort of its own and each file's lines keep their order.
-        lines.repartition("target", "source")
-        .sortWithinPartitions("target", "source", "line_no")
+        # A file is one input row, so its lines are already in one task and need
+        # no shuffle. They are sorted locally on the output's own partition
+        # columns, so the writer adds no sort of its own and lines keep their order.
+        lines.sortWithinPartitions("target", "source", "line_no")
         .select("target", "source", "line")
         .write.mode("errorifexists")
         .partitionBy("target", "source")
