@@ -45,13 +45,34 @@ def movie_stats_aggregates(keep: Column | None = None) -> list[Column]:
     ]
 
 
+def length_sums(length: Column) -> tuple[Column, Column, Column]:
+    """Count, sum and sum of squares of an int column: exact, mergeable by addition.
+
+    For title lengths up to thousands of characters the square sums stay within
+    64 bits for hundreds of billions of lines.
+    """
+    value = length.cast("bigint")
+    return F.count(value), F.sum(value), F.sum(value * value)
+
+
+def mean_and_deviation(n: Column, total: Column, squares: Column) -> tuple[Column, Column]:
+    """Mean and population deviation from exact count, sum and sum of squares.
+
+    n * squares - total^2 is formed exactly in decimal arithmetic and rounded
+    once, so the result does not depend on how rows were partitioned or merged.
+    """
+    wide = "decimal(38,0)"
+    spread = squares.cast(wide) * n.cast(wide) - total.cast(wide) * total.cast(wide)
+    n_double = n.cast("double")
+    mean = total.cast("double") / n_double
+    deviation = F.sqrt(spread.cast("double") / (n_double * n_double))
+    return mean, deviation
+
+
 def title_stats_aggregates() -> list[Column]:
     """Job 2's aggregates: mean and population deviation of UTF-16 title length."""
-    length = utf16_length("title")
-    return [
-        F.avg(length).alias("title_len_avg"),
-        F.stddev_pop(length).alias("title_len_stddev"),
-    ]
+    mean, deviation = mean_and_deviation(*length_sums(utf16_length("title")))
+    return [mean.alias("title_len_avg"), deviation.alias("title_len_stddev")]
 
 
 def vote_range(measures: DataFrame) -> DataFrame:
@@ -75,12 +96,14 @@ def mean_year(measures: DataFrame) -> DataFrame:
 
 def mean_title_length(titles: DataFrame) -> DataFrame:
     """Mean UTF-16 title length per (era, language); an empty title counts 0."""
-    return titles.groupBy("era", "language").agg(F.avg(utf16_length("title")).alias("title_len_avg"))
+    mean, _ = mean_and_deviation(*length_sums(utf16_length("title")))
+    return titles.groupBy("era", "language").agg(mean.alias("title_len_avg"))
 
 
 def stddev_title_length(titles: DataFrame) -> DataFrame:
     """Population deviation of UTF-16 title length per (era, language); 0.0 for one line."""
-    return titles.groupBy("era", "language").agg(F.stddev_pop(utf16_length("title")).alias("title_len_stddev"))
+    _, deviation = mean_and_deviation(*length_sums(utf16_length("title")))
+    return titles.groupBy("era", "language").agg(deviation.alias("title_len_stddev"))
 
 
 def movie_measures(lines: DataFrame, bounds: Sequence[int] = ERA_BOUNDS) -> DataFrame:

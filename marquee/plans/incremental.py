@@ -3,7 +3,8 @@
 The catalogue grows by the day (UTC day of ``loaded_at``). Instead of
 re-reading every line, the state keeps mergeable partials per (era,
 language): line counts, the sum of years, the extrema, and the title-length
-count, mean and sum of squared deviations. A run reads only the lines of days
+count, sum and sum of squares. All sums are exact, so the folded state gives
+the same numbers as one pass over every line. A run reads only the lines of days
 not yet applied, merges their partials into the state with one join, writes the
 merged state as a new version, and then logs the days it applied with that
 version. The newest logged version is the state; a run that stops before
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import utf16_length
-from marquee.operators.stats import both_jobs_lines
+from marquee.operators.stats import both_jobs_lines, mean_and_deviation
 from marquee.session import new_version
 from marquee.sources.catalog import visible_lines
 
@@ -54,8 +55,8 @@ def partial_state(lines: DataFrame) -> DataFrame:
             F.min(masked("revenue")).alias("revenue_min"),
             F.max(masked("revenue")).alias("revenue_max"),
             F.count(F.lit(1)).alias("n_titles"),
-            F.avg(length).alias("len_mean"),
-            (F.var_pop(length) * F.count(F.lit(1))).alias("len_m2"),
+            F.sum(length.cast("bigint")).alias("len_sum"),
+            F.sum(length.cast("bigint") * length.cast("bigint")).alias("len_sq_sum"),
         )
     )
 
@@ -70,9 +71,6 @@ def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
     def pick(name: str, both: Column) -> Column:
         return F.when(~in_a, F.col(f"b.{name}")).when(~in_b, F.col(f"a.{name}")).otherwise(both).alias(name)
 
-    na, nb = F.col("a.n_titles").cast("double"), F.col("b.n_titles").cast("double")
-    delta = F.col("b.len_mean") - F.col("a.len_mean")
-    total = na + nb
     return joined.select(
         *KEYS,
         pick("n_movies", F.col("a.n_movies") + F.col("b.n_movies")),
@@ -82,8 +80,8 @@ def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
         pick("revenue_min", F.least("a.revenue_min", "b.revenue_min")),
         pick("revenue_max", F.greatest("a.revenue_max", "b.revenue_max")),
         pick("n_titles", F.col("a.n_titles") + F.col("b.n_titles")),
-        pick("len_mean", F.col("a.len_mean") + delta * nb / total),
-        pick("len_m2", F.col("a.len_m2") + F.col("b.len_m2") + delta * delta * na * nb / total),
+        pick("len_sum", F.col("a.len_sum") + F.col("b.len_sum")),
+        pick("len_sq_sum", F.col("a.len_sq_sum") + F.col("b.len_sq_sum")),
     )
 
 
@@ -143,6 +141,7 @@ def apply_pending_days(lines: DataFrame, root: str, days_per_run: int = 1) -> li
 def state_profile(state: DataFrame) -> DataFrame:
     """Final statistics from a state, in the columns of the era and language profile."""
     n = F.col("n_movies")
+    mean, deviation = mean_and_deviation(F.col("n_titles"), F.col("len_sum"), F.col("len_sq_sum"))
     return state.select(
         *KEYS,
         F.when(n > 0, n).alias("n_movies"),
@@ -152,8 +151,8 @@ def state_profile(state: DataFrame) -> DataFrame:
         "revenue_min",
         "revenue_max",
         "n_titles",
-        F.col("len_mean").alias("title_len_avg"),
-        F.sqrt(F.greatest(F.col("len_m2"), F.lit(0.0)) / F.col("n_titles")).alias("title_len_stddev"),
+        mean.alias("title_len_avg"),
+        deviation.alias("title_len_stddev"),
     )
 
 

@@ -51,10 +51,9 @@ def movie_stats_as_written(lines: DataFrame, output: str) -> DataFrame:
 def counted_title_stats(lines: DataFrame) -> DataFrame:
     """Job 2's groups with line count ``n``, mean length ``m`` and deviation ``s``."""
     titles = stats.movie_titles(visible_lines(lines))
-    length = utf16_length("title")
-    return titles.groupBy("era", "language").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(length).alias("m"), F.stddev_pop(length).alias("s")
-    )
+    n, total, squares = stats.length_sums(utf16_length("title"))
+    mean, deviation = stats.mean_and_deviation(n, total, squares)
+    return titles.groupBy("era", "language").agg(n.alias("n"), mean.alias("m"), deviation.alias("s"))
 
 
 def title_stats_as_written(lines: DataFrame, output: str) -> DataFrame:

@@ -116,7 +116,8 @@ SORTED_JOB1_STATS = JOB1_STATS + "\nORDER BY era, language"
 
 # Job 2: mean and population deviation of title length per era and language.
 JOB2_STATS = VERDICTS + """
-SELECT era, language, avg(title_length) AS title_len_avg, stddev_pop(title_length) AS title_len_stddev
+SELECT era, language, CAST(sum(title_length) AS DOUBLE) / count(*) AS title_len_avg,
+       sqrt(CAST(sum(title_length * title_length) * count(*) - sum(title_length) * sum(title_length) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * count(*))) AS title_len_stddev
 FROM job2 GROUP BY era, language"""
 
 FOLDED_ERA_STATS = VERDICTS + """
@@ -145,8 +146,8 @@ _BOTH_JOBS = """
     min(revenue) FILTER (WHERE reason_job1 IS NULL AND NOT isnan(revenue)) AS revenue_min,
     max(revenue) FILTER (WHERE reason_job1 IS NULL AND NOT isnan(revenue)) AS revenue_max,
     count(*) AS n_titles,
-    avg(title_length) AS title_len_avg,
-    stddev_pop(title_length) AS title_len_stddev"""
+    CAST(sum(title_length) AS DOUBLE) / count(*) AS title_len_avg,
+    sqrt(CAST(sum(title_length * title_length) * count(*) - sum(title_length) * sum(title_length) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * count(*))) AS title_len_stddev"""
 
 # Both jobs per era and language; job 1's columns NULL where it keeps no line.
 ERA_LANGUAGE_PROFILE = VERDICTS + """
@@ -170,7 +171,8 @@ SELECT era,
     max(vote) FILTER (WHERE reason_job1 IS NULL AND NOT isnan(vote)) AS vote_max,
     min(revenue) FILTER (WHERE reason_job1 IS NULL AND NOT isnan(revenue)) AS revenue_min,
     max(revenue) FILTER (WHERE reason_job1 IS NULL AND NOT isnan(revenue)) AS revenue_max,
-    count(*) AS n_titles, avg(title_length) AS title_len_avg, stddev_pop(title_length) AS title_len_stddev
+    count(*) AS n_titles, CAST(sum(title_length) AS DOUBLE) / count(*) AS title_len_avg,
+       sqrt(CAST(sum(title_length * title_length) * count(*) - sum(title_length) * sum(title_length) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * count(*))) AS title_len_stddev
 FROM job2 GROUP BY era"""
 
 # Job 1 as originally written: extrema carried over earlier languages, from seeds.
@@ -194,7 +196,8 @@ WINDOW w AS (PARTITION BY era ORDER BY language ROWS BETWEEN UNBOUNDED PRECEDING
 # Job 2 as originally written: each deviation carried into the next language.
 JOB2_CARRIED_DEVIATION = "\nWITH RECURSIVE " + _VISIBLE_CATALOG + _VERDICT_STEPS + """,
 groups AS (
-    SELECT era, language, count(*) AS n, avg(title_length) AS m, stddev_pop(title_length) AS s,
+    SELECT era, language, count(*) AS n, CAST(sum(title_length) AS DOUBLE) / count(*) AS m,
+           sqrt(CAST(sum(title_length * title_length) * count(*) - sum(title_length) * sum(title_length) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * count(*))) AS s,
            row_number() OVER (PARTITION BY era ORDER BY language) AS rn
     FROM job2 GROUP BY era, language
 ),
@@ -368,6 +371,12 @@ SELECT era, line_no, text FROM (
     FROM records
 ) ORDER BY era, line_no"""
 
+_TITLE_MEAN = "CAST(sum(title_length) AS DOUBLE) / count(*)"
+_TITLE_DEVIATION = (
+    "sqrt(CAST(sum(title_length * title_length) * count(*) - sum(title_length) * sum(title_length) AS DOUBLE)"
+    " / (CAST(count(*) AS DOUBLE) * count(*)))"
+)
+
 FORMATTED_JOB1_RECORDS = (
     VERDICTS + ",\nstats AS (" + _JOB1_STATS_BODY + "\n)" + _JOB1_RECORDS + "SELECT era, language, record FROM records"
 )
@@ -452,7 +461,8 @@ visible AS (
 )"""
     + _VERDICT_STEPS
     + """
-SELECT era, language, avg(title_length) AS title_len_avg, stddev_pop(title_length) AS title_len_stddev
+SELECT era, language, CAST(sum(title_length) AS DOUBLE) / count(*) AS title_len_avg,
+       sqrt(CAST(sum(title_length * title_length) * count(*) - sum(title_length) * sum(title_length) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * count(*))) AS title_len_stddev
 FROM job2 GROUP BY era, language"""
 )
 
@@ -465,3 +475,38 @@ visible AS (SELECT file_name, line_no AS byte_offset, line AS value FROM upload_
 SELECT file_name, byte_offset AS line_no, value AS line, reason_job1 AS reason
 FROM verdicts WHERE reason_job1 IS NOT NULL"""
 )
+
+# Job 2's text record per (era, language), numbers printed as in job 1's records.
+_JOB2_RECORDS = (
+    """,
+nums AS (
+    SELECT era, language, 1 AS pos, title_len_avg AS v FROM stats
+    UNION ALL SELECT era, language, 2, title_len_stddev FROM stats
+)"""
+    + _JOB1_RECORDS[_JOB1_RECORDS.index(",\ndigits AS"):_JOB1_RECORDS.index(",\nrecords AS")]
+    + """,
+records AS (
+    SELECT era, language,
+        'CustomTuple1{ media longuitud titulo=' || max(t) FILTER (WHERE pos = 1)
+        || ', desviacion tipica=' || max(t) FILTER (WHERE pos = 2) || '}' AS record
+    FROM texts GROUP BY era, language
+)
+"""
+)
+
+_JOB2_STATS_BODY = (
+    """
+    SELECT era, language, """
+    + _TITLE_MEAN
+    + """ AS title_len_avg,
+           """
+    + _TITLE_DEVIATION
+    + """ AS title_len_stddev
+    FROM job2 GROUP BY era, language"""
+)
+
+FORMATTED_JOB2_RECORDS = (
+    VERDICTS + ",\nstats AS (" + _JOB2_STATS_BODY + "\n)" + _JOB2_RECORDS + "SELECT era, language, record FROM records"
+)
+
+JOB2_REPORT = VERDICTS + ",\nstats AS (" + _JOB2_STATS_BODY + "\n)" + _JOB2_RECORDS + _ERA_REPORT

@@ -44,6 +44,8 @@ CASES = [
     (q.formatted_stats_lines, sql.FORMATTED_JOB1_RECORDS, False),
     (q.movie_stats_report, sql.JOB1_REPORT, True),
     (q.movie_stats_as_written_report, sql.JOB1_AS_WRITTEN_REPORT, True),
+    (q.formatted_title_stats_lines, sql.FORMATTED_JOB2_RECORDS, False),
+    (q.title_stats_report, sql.JOB2_REPORT, True),
     (q.catalog_upload, sql.CATALOG_UPLOAD_LINES, False),
     (q.upload_folder_stream, sql.CATALOG_UPLOAD_LINES, False),
     (q.catalog_load_once, sql.CATALOG_LOAD_ONCE_LINES, False),
