@@ -81,7 +81,7 @@ def test_statistics_match_reference_sql(spark, values):
 def test_partitioning_does_not_matter(spark, values, parts):
     lines = lines_frame(spark, values)
     shuffled = lines.repartition(parts, F.rand(seed=parts))
-    assert_same_rows(stats.era_language_profile(shuffled).collect(), stats.era_language_profile(lines).collect())
+    assert_same_rows(stats.era_language_profile(shuffled).collect(), stats.era_language_profile(lines).collect(), rel=0)
 
 
 @SETTINGS

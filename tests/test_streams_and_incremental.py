@@ -42,7 +42,7 @@ def test_stats_stream_survives_restart_without_double_counting(spark, data_dir,
     streams.start_movie_stats_stream(source, out, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     streams.start_movie_stats_stream(source, out, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     final = streams.read_published(spark, out, streams.STATS_SCHEMA)
-    assert_same_rows(final.collect(), stats.movie_stats(visible_lines(lines)).collect())
+    assert_same_rows(final.collect(), stats.movie_stats(visible_lines(lines)).collect(), rel=0)
 
 
 def test_title_stream_matches_batch(spark, data_dir, scratch):
@@ -52,7 +52,7 @@ def test_title_stream_matches_batch(spark, data_dir, scratch):
     source = catalog_line_stream(spark, landing + "/*", "*.parquet")
     streams.start_title_stats_stream(source, f"{scratch}/out", f"{scratch}/cp", UNTIL_CAUGHT_UP).awaitTermination()
     got = streams.read_published(spark, f"{scratch}/out", streams.TITLE_STATS_SCHEMA)
-    assert_same_rows(got.collect(), stats.title_stats(visible_lines(lines)).collect())
+    assert_same_rows(got.collect(), stats.title_stats(visible_lines(lines)).collect(), rel=0)
 
 
 def test_quarantine_stream_writes_each_line_once(spark, data_dir, scratch):
@@ -99,7 +99,7 @@ def test_incremental_state_equals_full_profile_and_reruns_change_nothing(spark,
     assert applied and min(applied) == cut
     assert incremental.apply_pending_days(lines, root) == []
     got = incremental.incremental_profile(spark, root).collect()
-    assert_same_rows(got, stats.era_language_profile(visible_lines(lines)).collect())
+    assert_same_rows(got, stats.era_language_profile(visible_lines(lines)).collect(), rel=0)
     assert incremental.applied_days(spark, root).count() == len(days)
 
 
