@@ -70,8 +70,8 @@ def mean_and_deviation(n: Column, total: Column, squares: Column) -> tuple[Colum
 
 
 def title_stats_aggregates() -> list[Column]:
-    """Job 2's aggregates: mean and population deviation of UTF-16 title length."""
-    mean, deviation = mean_and_deviation(*length_sums(utf16_length("title")))
+    """Job 2's aggregates over the ``title_length`` column: mean and population deviation."""
+    mean, deviation = mean_and_deviation(*length_sums(F.col("title_length")))
     return [mean.alias("title_len_avg"), deviation.alias("title_len_stddev")]
 
 
@@ -96,13 +96,13 @@ def mean_year(measures: DataFrame) -> DataFrame:
 
 def mean_title_length(titles: DataFrame) -> DataFrame:
     """Mean UTF-16 title length per (era, language); an empty title counts 0."""
-    mean, _ = mean_and_deviation(*length_sums(utf16_length("title")))
+    mean, _ = mean_and_deviation(*length_sums(F.col("title_length")))
     return titles.groupBy("era", "language").agg(mean.alias("title_len_avg"))
 
 
 def stddev_title_length(titles: DataFrame) -> DataFrame:
     """Population deviation of UTF-16 title length per (era, language); 0.0 for one line."""
-    _, deviation = mean_and_deviation(*length_sums(utf16_length("title")))
+    _, deviation = mean_and_deviation(*length_sums(F.col("title_length")))
     return titles.groupBy("era", "language").agg(deviation.alias("title_len_stddev"))
 
 
@@ -113,9 +113,14 @@ def movie_measures(lines: DataFrame, bounds: Sequence[int] = ERA_BOUNDS) -> Data
 
 
 def movie_titles(lines: DataFrame, bounds: Sequence[int] = ERA_BOUNDS) -> DataFrame:
-    """Job 2's kept lines as ``era, language, title, year``."""
+    """Job 2's kept lines as ``era, language, title, year, title_length``.
+
+    The UTF-16 length is computed once here, ahead of the aggregates that use it.
+    """
     kept = kept_lines(lines, JOB2)
-    return kept.select(era_of("year", bounds).alias("era"), "language", "title", "year")
+    return kept.select(
+        era_of("year", bounds).alias("era"), "language", "title", "year", utf16_length("title").alias("title_length")
+    )
 
 
 def era_language_stats(measures: DataFrame, era_column: str = "era") -> DataFrame:
@@ -160,6 +165,7 @@ def both_jobs_lines(lines: DataFrame) -> DataFrame:
         era_of("year").alias("era"),
         "language",
         "title",
+        utf16_length("title").alias("title_length"),
         "revenue",
         "vote",
         "year",

@@ -19,7 +19,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import utf16_length
 from marquee.operators.stats import both_jobs_lines, mean_and_deviation
 from marquee.session import new_version
 from marquee.sources.catalog import visible_lines
@@ -39,7 +38,7 @@ def day_of(ts: Column | str) -> Column:
 def partial_state(lines: DataFrame) -> DataFrame:
     """Mergeable partials per (era, language) over ``lines``."""
     keep = F.col("job1")
-    length = utf16_length("title")
+    length = F.col("title_length")
 
     def masked(name: str) -> Column:
         return F.when(keep & ~F.isnan(name), F.col(name))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import utf16_length
 from marquee.operators import ordered, report, stats, validate
 from marquee.sources import results, store
 from marquee.sources.catalog import visible_lines
@@ -51,7 +50,7 @@ def movie_stats_as_written(lines: DataFrame, output: str) -> DataFrame:
 def counted_title_stats(lines: DataFrame) -> DataFrame:
     """Job 2's groups with line count ``n``, mean length ``m`` and deviation ``s``."""
     titles = stats.movie_titles(visible_lines(lines))
-    n, total, squares = stats.length_sums(utf16_length("title"))
+    n, total, squares = stats.length_sums(F.col("title_length"))
     mean, deviation = stats.mean_and_deviation(n, total, squares)
     return titles.groupBy("era", "language").agg(n.alias("n"), mean.alias("m"), deviation.alias("s"))
 
