@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import math
+import sys
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 TAB = "\t"
 
+# Functions of this module run inside Python tasks; they are shipped by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

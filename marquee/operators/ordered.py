@@ -11,10 +11,12 @@ one row per chunk carries the state from earlier chunks into later ones.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from marquee.session import materialize
 
 CHUNK = "_chunk"
 
+# Functions of this module run inside Python tasks; they are shipped by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def ordered_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str], n_chunks: int | None = None) -> DataFrame:
     """Range-partition ``df`` on ``by`` then ``order`` and tag each row's chunk.
