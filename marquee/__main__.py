@@ -1,7 +1,7 @@
 """Run a catalogue query from the command line.
 
     python -m marquee movie_stats_job --tables /data/catalog --show 20
-    spark-submit --py-files marquee.zip -m marquee title_stats_report --tables /data/catalog
+    spark-submit --py-files marquee.zip marquee/__main__.py title_stats_report --tables /data/catalog
 
 The table folder holds ``movie_lines``, ``upload_files`` and ``output_lines``
 as Parquet. Queries that write output put it under the session's
