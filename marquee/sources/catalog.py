@@ -59,6 +59,17 @@ def catalog_line_stream(spark: SparkSession, path: str, file_glob: str = "*.parq
     )
 
 
+def catalog_text_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue lines as a stream of new text files arriving in ``folder``.
+
+    Gives ``file_name`` and ``value`` like :func:`read_text_folder`; the stream
+    source, like the batch one, skips names starting with ``_`` or ``.``.
+    """
+    return spark.readStream.text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    )
+
+
 def table_glob(folder: str, name: str) -> str:
     """Glob of the Parquet table ``name`` in ``folder``, stored as one file or a folder of parts."""
     return f"{folder.rstrip('/')}/{name}.parquet*"

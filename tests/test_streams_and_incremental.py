@@ -140,3 +140,25 @@ def test_sketches_stay_within_their_bounds(spark, data_dir):
 def test_catalog_stream_schema_is_the_table_schema(spark, data_dir):
     table = _lines(spark, data_dir)
     assert [f.name for f in table.schema] == [c.split()[0] for c in CATALOG_LINES_SCHEMA.split(", ")]
+
+
+def test_stats_stream_over_a_folder_of_text_files(spark, scratch):
+    from lines import catalog_line
+    from marquee.sources.catalog import catalog_text_stream, read_text_folder
+
+    landing, out, checkpoint = f"{scratch}/text", f"{scratch}/out", f"{scratch}/cp"
+    os.makedirs(landing)
+    header = catalog_line("original_language", "title", "revenue", "vote_average", "release_year")
+    first = [header, catalog_line("en", "Abc", "10", "5.0", "1999"), catalog_line("fr", "Été", "20", "6.0", "1950")]
+    second = [header, catalog_line("en", "Ab", "30", "7.0", "1995"), catalog_line("ja", "七人", "7", "NaN", "2001")]
+    for name, rows in (("part-0.tsv", first), ("_staging.tsv", second)):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as handle:
+            handle.write("\n".join(rows) + "\n")
+    streams.start_movie_stats_stream(catalog_text_stream(spark, landing), out, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    with open(os.path.join(landing, "part-1.tsv"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(second) + "\n")
+    streams.start_movie_stats_stream(catalog_text_stream(spark, landing), out, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    got = streams.read_published(spark, out, streams.STATS_SCHEMA).collect()
+    expected = stats.movie_stats(read_text_folder(spark, landing)).collect()
+    assert_same_rows(got, expected, rel=0)
+    assert {(r.era, r.language) for r in got} == {(4, "en"), (1, "fr"), (5, "ja")}
