@@ -14,14 +14,8 @@ from marquee.operators import approx, report, stats, validate
 from marquee.plans import incremental, jobs
 from marquee.session import fresh_path
 from marquee.sources import results, store
-from marquee.sources.catalog import (
-    catalog_line_stream,
-    catalog_lines,
-    read_table,
-    scan_visible_lines,
-    table_glob,
-    visible_lines,
-)
+from marquee.sources import catalog
+from marquee.sources.catalog import catalog_line_stream, catalog_lines, read_table, table_glob, visible_lines
 from marquee.streaming import catalog_streams as streams
 
 # Year bounds of the custom era split offered as an example of caller-given eras.
@@ -40,32 +34,32 @@ def _visible(spark: SparkSession, folder: str) -> DataFrame:
     return visible_lines(catalog_lines(spark, folder))
 
 
-def scan_visible_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def scan_visible_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the visible catalogue files, unchanged."""
-    return scan_visible_lines(catalog_lines(spark, folder))
+    return catalog.scan_visible_lines(catalog_lines(spark, folder))
 
 
-def split_catalog_fields(spark: SparkSession, folder: str) -> DataFrame:
+def split_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Visible lines split at every tab."""
     return validate.split_fields(_visible(spark, folder))
 
 
-def catalog_lines_with_23_fields(spark: SparkSession, folder: str) -> DataFrame:
+def lines_with_23_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Visible lines with exactly the 23 fields of the movie layout."""
     return validate.lines_with_arity(_visible(spark, folder)).select("file_name", "byte_offset", "value")
 
 
-def catalog_data_lines(spark: SparkSession, folder: str) -> DataFrame:
+def data_lines(spark: SparkSession, folder: str) -> DataFrame:
     """23-field visible lines that are not headers."""
     return validate.data_lines(_visible(spark, folder)).select("file_name", "byte_offset", "value")
 
 
-def catalog_parsed_measures(spark: SparkSession, folder: str) -> DataFrame:
+def parsed_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Job 1's typed fields for the lines it keeps."""
     return validate.parsed_measures(_visible(spark, folder))
 
 
-def catalog_parsed_titles(spark: SparkSession, folder: str) -> DataFrame:
+def parsed_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Job 2's typed fields for the lines it keeps."""
     return validate.parsed_titles(_visible(spark, folder))
 
@@ -80,17 +74,17 @@ def catalog_rejected_job2(spark: SparkSession, folder: str) -> DataFrame:
     return validate.rejected_lines(_visible(spark, folder), "job2")
 
 
-def catalog_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Kept and rejected line counts per visible file, job and reason."""
     return validate.rejection_summary(_visible(spark, folder))
 
 
-def catalog_movie_eras(spark: SparkSession, folder: str) -> DataFrame:
+def movie_eras(spark: SparkSession, folder: str) -> DataFrame:
     """Era and heading of each line job 2 keeps."""
     return validate.movie_eras(_visible(spark, folder))
 
 
-def catalog_title_lengths(spark: SparkSession, folder: str) -> DataFrame:
+def title_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """UTF-16 title length of each line job 2 keeps."""
     return validate.title_lengths(_visible(spark, folder))
 
@@ -105,7 +99,7 @@ def era_title_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.title_stats(_visible(spark, folder))
 
 
-def catalog_group_counts(spark: SparkSession, folder: str) -> DataFrame:
+def group_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines job 1 keeps per era and language."""
     return stats.group_counts(_visible(spark, folder))
 

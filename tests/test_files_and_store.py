@@ -286,3 +286,18 @@ def test_unusual_charsets_never_fail_the_load(spark):
         ],
     )
     assert lines_of(catalog_upload_lines(files)) == [("exports/a.tsv", 1, "a�b"), ("exports/b.tsv", 1, "é")]
+
+
+def test_command_line_runs_a_query(spark, data_dir, capsys):
+    from marquee.__main__ import main
+
+    main(["group_counts", "--tables", os.path.join(data_dir, "sf0.001")])
+    printed = capsys.readouterr().out.strip().splitlines()[-1]
+    expected = stats.group_counts(read_table_lines(spark, data_dir)).count()
+    assert int(printed) == expected
+
+
+def read_table_lines(spark, data_dir):
+    from marquee.sources.catalog import catalog_lines, visible_lines
+
+    return visible_lines(catalog_lines(spark, os.path.join(data_dir, "sf0.001")))

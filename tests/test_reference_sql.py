@@ -12,18 +12,18 @@ from marquee.plans import reference_sql as sql
 from rowcompare import assert_same_rows
 
 CASES = [
-    (q.scan_visible_catalog, sql.SCAN_VISIBLE_LINES, False),
-    (q.split_catalog_fields, sql.SPLIT_FIELDS, False),
-    (q.catalog_lines_with_23_fields, sql.LINES_WITH_23_FIELDS, False),
-    (q.catalog_data_lines, sql.DATA_LINES, False),
-    (q.catalog_parsed_measures, sql.PARSED_MEASURES, False),
-    (q.catalog_parsed_titles, sql.PARSED_TITLES, False),
+    (q.scan_visible_lines, sql.SCAN_VISIBLE_LINES, False),
+    (q.split_fields, sql.SPLIT_FIELDS, False),
+    (q.lines_with_23_fields, sql.LINES_WITH_23_FIELDS, False),
+    (q.data_lines, sql.DATA_LINES, False),
+    (q.parsed_measures, sql.PARSED_MEASURES, False),
+    (q.parsed_titles, sql.PARSED_TITLES, False),
     (q.rejected_lines_job1, sql.REJECTED_LINES_JOB1, False),
     (q.rejected_lines_job2, sql.REJECTED_LINES_JOB2, False),
-    (q.catalog_rejection_summary, sql.REJECTION_SUMMARY, False),
-    (q.catalog_movie_eras, sql.MOVIE_ERAS, False),
-    (q.catalog_title_lengths, sql.TITLE_LENGTHS, False),
-    (q.catalog_group_counts, sql.GROUP_COUNTS, False),
+    (q.rejection_summary, sql.REJECTION_SUMMARY, False),
+    (q.movie_eras, sql.MOVIE_ERAS, False),
+    (q.title_lengths, sql.TITLE_LENGTHS, False),
+    (q.group_counts, sql.GROUP_COUNTS, False),
     (q.movie_stats_job, sql.JOB1_STATS, False),
     (q.title_stats_job, sql.JOB2_STATS, False),
     (q.folded_era_stats, sql.FOLDED_ERA_STATS, False),
