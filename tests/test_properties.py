@@ -34,7 +34,14 @@ LINE = st.one_of(
     st.builds(catalog_line, LANGUAGES, TITLES, NUMBERS, NUMBERS, YEARS),
     st.builds(lambda n: catalog_line(n_fields=n), st.sampled_from([1, 22, 24])),
 )
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+# Fixed examples, so every run checks the same generated catalogues.
+SETTINGS = settings(
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow],
+)
 
 
 def _duck(lines_df) -> duckdb.DuckDBPyConnection:
