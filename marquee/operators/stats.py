@@ -143,6 +143,17 @@ def title_stats(lines: DataFrame, bounds: Sequence[int] = ERA_BOUNDS) -> DataFra
     return era_title_stats(movie_titles(lines, bounds))
 
 
+def movie_stats_by_file(lines: DataFrame) -> DataFrame:
+    """Job 1's statistics per catalogue file, era and language.
+
+    Traces an odd extremum back to the file that holds it. A file holding a
+    third of all lines is pre-aggregated like any language.
+    """
+    kept = kept_lines(lines, JOB1)
+    measures = kept.select("file_name", era_of("year").alias("era"), "language", "revenue", "vote", "year")
+    return measures.groupBy("file_name", "era", "language").agg(*movie_stats_aggregates())
+
+
 def folded_era_stats(lines: DataFrame, n: int) -> DataFrame:
     """Job 1 with era numbers folded modulo ``n``; merged eras share one group."""
     measures = movie_measures(lines).withColumn("era_folded", folded_era("era", n))

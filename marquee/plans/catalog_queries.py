@@ -104,6 +104,11 @@ def group_counts(spark: SparkSession, folder: str) -> DataFrame:
     return stats.group_counts(_visible(spark, folder))
 
 
+def movie_stats_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's statistics per visible catalogue file, era and language."""
+    return stats.movie_stats_by_file(_visible(spark, folder))
+
+
 def folded_era_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Job 1's statistics with eras folded modulo :data:`ERA_FOLD`."""
     return stats.folded_era_stats(_visible(spark, folder), ERA_FOLD)

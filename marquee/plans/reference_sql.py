@@ -114,6 +114,15 @@ FROM job1 GROUP BY era, language"""
 
 SORTED_JOB1_STATS = JOB1_STATS + "\nORDER BY era, language"
 
+# Job 1 per catalogue file, era and language.
+JOB1_STATS_BY_FILE = VERDICTS + """
+SELECT file_name, era, language, avg(year) AS year_avg,
+       min(CASE WHEN NOT isnan(vote) THEN vote END) AS vote_min,
+       max(CASE WHEN NOT isnan(vote) THEN vote END) AS vote_max,
+       min(CASE WHEN NOT isnan(revenue) THEN revenue END) AS revenue_min,
+       max(CASE WHEN NOT isnan(revenue) THEN revenue END) AS revenue_max
+FROM job1 GROUP BY file_name, era, language"""
+
 # Job 2: mean and population deviation of title length per era and language.
 JOB2_STATS = VERDICTS + """
 SELECT era, language, CAST(sum(title_length) AS DOUBLE) / count(*) AS title_len_avg,

@@ -26,6 +26,7 @@ CASES = [
     (q.group_counts, sql.GROUP_COUNTS, False),
     (q.movie_stats_job, sql.JOB1_STATS, False),
     (q.title_stats_job, sql.JOB2_STATS, False),
+    (q.movie_stats_by_file, sql.JOB1_STATS_BY_FILE, False),
     (q.folded_era_stats, sql.FOLDED_ERA_STATS, False),
     (q.custom_era_stats, sql.CUSTOM_ERA_STATS, False),
     (q.sorted_era_stats, sql.SORTED_JOB1_STATS, True),
