@@ -64,13 +64,13 @@ def parsed_titles(spark: SparkSession, folder: str) -> DataFrame:
     return validate.parsed_titles(_visible(spark, folder))
 
 
-def catalog_rejected_job1(spark: SparkSession, folder: str) -> DataFrame:
-    """Visible lines job 1 drops, with their first failing check."""
+def job1_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible lines job 1 drops, with their first failing check; nothing is written."""
     return validate.rejected_lines(_visible(spark, folder), "job1")
 
 
-def catalog_rejected_job2(spark: SparkSession, folder: str) -> DataFrame:
-    """Visible lines job 2 drops, with their first failing check."""
+def job2_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible lines job 2 drops, with their first failing check; nothing is written."""
     return validate.rejected_lines(_visible(spark, folder), "job2")
 
 
