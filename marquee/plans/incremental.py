@@ -100,10 +100,24 @@ def current_state(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/{STATE}/version={version}")
 
 
-def pending_days(lines: DataFrame, root: str) -> list[dt.date]:
-    """Days present in ``lines`` and not yet applied, oldest first (one row per day)."""
-    days = lines.select(day_of("loaded_at").alias("day")).distinct()
-    done = applied_days(lines.sparkSession, root).select("day")
+def pending_days(lines: DataFrame, root: str, after_last_applied: bool = False) -> list[dt.date]:
+    """Days present in ``lines`` and not yet applied, oldest first (one row per day).
+
+    With ``after_last_applied``, only days after the newest applied day are
+    looked for: the filter on ``loaded_at`` reaches the Parquet scan, whose
+    row-group statistics skip the lines of earlier days, so a run reads only
+    the new part of a store that fills day by day. Days before the newest
+    applied one that were never applied are then left alone.
+    """
+    spark = lines.sparkSession
+    done = applied_days(spark, root).select("day")
+    candidates = lines
+    if after_last_applied:
+        last = done.agg(F.max("day")).first()[0]
+        if last is not None:
+            start = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+            candidates = lines.where(F.col("loaded_at") >= F.lit(start))
+    days = candidates.select(day_of("loaded_at").alias("day")).distinct()
     return [r.day for r in days.join(done, "day", "left_anti").orderBy("day").collect()]
 
 
@@ -125,13 +139,16 @@ def apply_days(lines: DataFrame, root: str, days: list[dt.date]) -> int:
     return version
 
 
-def apply_pending_days(lines: DataFrame, root: str, days_per_run: int = 1) -> list[dt.date]:
+def apply_pending_days(
+    lines: DataFrame, root: str, days_per_run: int = 1, after_last_applied: bool = False
+) -> list[dt.date]:
     """Apply every pending day in order, ``days_per_run`` days per Spark job.
 
     Each day is applied exactly once; rerunning after all days are applied
-    changes nothing. Returns the days applied by this call.
+    changes nothing. Returns the days applied by this call. See
+    :func:`pending_days` for ``after_last_applied``.
     """
-    pending = pending_days(lines, root)
+    pending = pending_days(lines, root, after_last_applied)
     for i in range(0, len(pending), max(1, days_per_run)):
         apply_days(lines, root, pending[i : i + days_per_run])
     return pending

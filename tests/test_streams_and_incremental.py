@@ -162,3 +162,17 @@ def test_stats_stream_over_a_folder_of_text_files(spark, scratch):
     expected = stats.movie_stats(read_text_folder(spark, landing)).collect()
     assert_same_rows(got, expected, rel=0)
     assert {(r.era, r.language) for r in got} == {(4, "en"), (1, "fr"), (5, "ja")}
+
+
+def test_incremental_can_look_only_after_the_last_applied_day(spark, data_dir, scratch):
+    lines = _lines(spark, data_dir)
+    root = f"{scratch}/state"
+    days = incremental.pending_days(lines, root)
+    cut = days[len(days) // 2]
+    incremental.apply_pending_days(lines.where(incremental.day_of("loaded_at") < F.lit(cut)), root, 40)
+    assert incremental.pending_days(lines, root, after_last_applied=True) == [d for d in days if d >= cut]
+    plan = lines.where(F.col("loaded_at") >= F.lit(cut)).select("loaded_at")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(loaded_at" in plan
+    incremental.apply_pending_days(lines, root, 40, after_last_applied=True)
+    got = incremental.incremental_profile(spark, root).collect()
+    assert_same_rows(got, stats.era_language_profile(visible_lines(lines)).collect(), rel=0)
