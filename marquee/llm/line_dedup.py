@@ -14,59 +14,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import settled
+from marquee.llm.shared import settled, sized
 
-# White space as the words of a line see it, and the bits kept of a word's hash, so
-# that sums over a line of eight million words stay within a long.
-SPACE = r"[\s]+"
+# Bits kept of a word's hash, so that the sum over a line of eight million words fits a long.
 HASH_BITS = 40
+# How a variant came about: a word was left out for an exchange, or to match a shorter line
+# that stands whole. Exchanges meet each other; the other two meet across.
+EXCHANGE, SHORTER, WHOLE = 0, 1, 2
 
-
-def _plain(line: Column | str) -> Column:
-    """The words of a line in lower case, joined by one space."""
-    return F.trim(F.regexp_replace(F.lower(line), SPACE, " "))
+PLACE = ["doc_id", "text_hash", "line_no"]
 
 
-def _keyed_docs(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("text_hash", F.xxhash64("text"))
+def _plain(line: Column | str) -> Column:
+    """A line in lower case without white space at its ends."""
+    return F.trim(F.lower(line), F.lit(" \t\r"))
 
 
-def _half_keys(words: Column, n: Column) -> Column:
-    """Hashes of the halves that a line has in common with any line one edit away.
+def _halves(line: Column, n: Column) -> Column:
+    """The halves a line of ``n`` words shares with any line one edit away: ``side, words, hash``.
 
     Lines of ``n`` and ``n + 1`` words are compared on the half length of the shorter one.
     """
-    half = lambda k: F.array(
-        F.xxhash64(F.lit(0), k, F.slice(words, 1, k)), F.xxhash64(F.lit(1), k, F.slice(words, n - k + 1, k))
-    )
     longer, shorter = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
-    return F.array_distinct(F.concat(half(longer), half(shorter)))
 
+    def half(side: int, k: Column) -> Column:
+        part = F.call_function("substring_index", line, F.lit(" "), k if side == 0 else -k)
+        return F.struct(F.lit(side).alias("side"), k.alias("words"), F.xxhash64(F.lit(side), k, part).alias("hash"))
 
-def _variant_keys(lines: DataFrame) -> DataFrame:
-    """Hashed variants of ``lines (key, place, words)``: ``kind, variant, key, place, at``.
+    return F.array_distinct(F.array(half(0, longer), half(1, longer), half(0, shorter), half(1, shorter)))
 
-    ``kind`` says which variants may meet: ``x`` lacks the word at ``at`` and meets others that lack the
-    word there; ``whole`` lines meet lines that lack one word (``less``). The
-    hash of a variant is put together from running sums over the words before and after the
-    gap, so a line of n words costs n steps, not n times its length.
+
+def _variants(lines: DataFrame) -> DataFrame:
+    """Hashed variants of ``lines (line, low, high, words)`` as ``variant, kind, line, at``.
+
+    Words are left out from place ``low`` up to ``high``. The hash of a variant is put together
+    from running sums over the words before and after the gap, so a line of n words costs n
+    steps, not n times its length.
     """
-    word = lines.select("key", "place", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
-    mixed = lambda *salt: F.shiftrightunsigned(F.xxhash64("word", *salt), 64 - HASH_BITS)
-    word = word.withColumns({"here": mixed("at"), "shifted": mixed(F.col("at") - 1)})
-    line = Window.partitionBy("key")
+    word = lines.select("line", "low", "high", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
+    mixed = lambda at: F.shiftrightunsigned(F.xxhash64("word", at), 64 - HASH_BITS)
+    word = word.select("line", "low", "high", "n", "at", mixed(F.col("at")).alias("here"), mixed(F.col("at") - 1).alias("moved"))
+    line = Window.partitionBy("line")
     so_far = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     word = word.select(
-        "key", "place", "n", "at",
+        "line", "low", "high", "n", "at",
         (F.sum("here").over(so_far) - F.col("here")).alias("head"),
         (F.sum("here").over(line) - F.sum("here").over(so_far)).alias("tail"),
-        (F.sum("shifted").over(line) - F.sum("shifted").over(so_far)).alias("moved"),
+        (F.sum("moved").over(line) - F.sum("moved").over(so_far)).alias("moved_tail"),
         F.sum("here").over(line).alias("all"),
     )
-    whole = F.when(F.col("at") == 0, F.struct(F.lit("whole").alias("kind"), F.xxhash64("n", "all").alias("variant")))
-    less = F.struct(F.lit("less").alias("kind"), F.xxhash64(F.col("n") - 1, F.col("head") + F.col("moved")).alias("variant"))
-    swap = F.struct(F.lit("x").alias("kind"), F.xxhash64("n", "at", F.col("head") + F.col("tail")).alias("variant"))
-    return word.select("key", "place", "at", F.explode(F.array_compact(F.array(whole, less, swap))).alias("v")).select("v.*", "key", "place", "at")
+    made = lambda kind, variant: F.struct(variant.alias("variant"), F.lit(kind).cast("tinyint").alias("kind"))
+    inside = (F.col("at") >= F.col("low")) & (F.col("at") < F.col("high"))
+    found = F.array(
+        F.when(inside, made(EXCHANGE, F.xxhash64("n", "at", F.col("head") + F.col("tail")))),
+        F.when(inside, made(SHORTER, F.xxhash64(F.col("n") - 1, F.col("head") + F.col("moved_tail")))),
+        F.when(F.col("at") == 0, made(WHOLE, F.xxhash64("n", "all"))),
+    )
+    return word.select("line", "at", F.explode(F.array_compact(found)).alias("v")).select("v.*", "line", "at")
 
 
 def _one_edit(a: Column, b: Column, at: Column) -> Column:
@@ -77,63 +81,75 @@ def _one_edit(a: Column, b: Column, at: Column) -> Column:
     )
 
 
-def _near_keys(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Keys of the ``distinct (key, place, halves)`` lines that are one word from an earlier line."""
-    half = distinct.where("halves is not null").select("key", "place", F.explode("halves").alias("half"))
-    shared = half.groupBy("half").count().where("count > 1").select("half")
-    partnered = half.join(shared, "half").select("key", "place").distinct()
-    # Their words are read where each line stands first.
-    wanted = F.collect_list(F.struct("key", "place")).alias("wanted")
-    wanted = partnered.groupBy("place.doc_id", "place.text_hash").agg(wanted).withColumnRenamed("doc_id", "own_id")
-    same = F.col("doc_id").eqNullSafe(F.col("own_id"))
-    held = docs.join(wanted, same & (docs["text_hash"] == wanted["text_hash"]))
+def _partnered(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``line, place, low, high, words`` of each distinct line that has a half in common with another."""
+    halves = places.where("halves is not null").select("line", *PLACE, "n", F.explode("halves").alias("half"))
+    common = halves.groupBy("half.hash").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
+    common = settled(common.select("hash"), "line-halves")
+    # With the first half in common, the edit lies behind it; with the last one, before it.
+    first = F.col("half.side") == 0
+    low = F.min(F.when(first, F.col("half.words")).otherwise(0)).alias("low")
+    high = F.max(F.when(first, F.col("n")).otherwise(F.col("n") - F.col("half.words"))).alias("high")
+    found = halves.withColumn("hash", F.col("half.hash")).join(sized(common), "hash")
+    found = settled(found.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), low, high), "line-partners")
+    # The words are read again where each line stands first.
+    wanted = found.groupBy(F.col("place.doc_id").alias("own_id"), F.col("place.text_hash").alias("own_hash"))
+    wanted = sized(settled(wanted.agg(F.collect_list(F.struct("line", "place", "low", "high")).alias("wanted")), "line-wanted"))
+    held = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["own_id"]) & (docs["text_hash"] == wanted["own_hash"]))
     held = held.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     words = F.split(_plain(F.element_at("lines", F.col("w.place.line_no") + 1)), " ").alias("words")
-    edited = settled(held.select("w.*", words).dropDuplicates(["key"]), "line-words")
+    return settled(held.select("w.*", words).dropDuplicates(["line"]), "line-words")
+
 
-    variants = settled(_variant_keys(edited), "line-variants")
-    first = variants.groupBy("kind", "variant").agg(F.min(F.struct("place", "key", "at")).alias("first"))
-    partner = F.when(F.col("kind") == "less", "whole").when(F.col("kind") == "whole", "less").otherwise("x")
-    pairs = variants.join(first.select(partner.alias("kind"), "variant", "first"), ["kind", "variant"]).where("first.place < place")
-    gap = F.when(F.col("kind") == "whole", F.col("first.at")).otherwise(F.col("at"))
-    pairs = pairs.select("key", F.col("first.key").alias("earlier"), gap.alias("at")).distinct()
-    earlier = edited.select(F.col("key").alias("earlier"), F.col("words").alias("earlier_words"))
-    verified = pairs.join(edited.select("key", "words"), "key").join(earlier, "earlier")
-    return verified.where(_one_edit(F.col("words"), F.col("earlier_words"), F.col("at"))).select("key").distinct()
+def _near_lines(lines: DataFrame) -> DataFrame:
+    """``line`` of those ``lines (line, place, low, high, words)`` that are one word from an earlier one."""
+    variants = settled(_variants(lines), "line-variants")
+    common = variants.groupBy("variant").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
+    common = variants.join(sized(settled(common.select("variant"), "line-common")), "variant")
+    met = settled(common.join(lines.select("line", "place"), "line"), "line-met")
+    first = met.groupBy("variant", "kind").agg(F.min(F.struct("place", "line", "at")).alias("first"))
+    partner = F.when(F.col("kind") == SHORTER, WHOLE).when(F.col("kind") == WHOLE, SHORTER).otherwise(EXCHANGE).cast("tinyint")
+    pairs = met.join(first.select("variant", partner.alias("kind"), "first"), ["variant", "kind"]).where("first.place < place")
+    gap = F.when(F.col("kind") == WHOLE, F.col("first.at")).otherwise(F.col("at"))
+    pairs = pairs.select("line", F.col("first.line").alias("earlier"), gap.alias("at")).distinct()
+    earlier = lines.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
+    verified = pairs.join(lines.select("line", "words"), "line").join(earlier, "earlier")
+    return verified.where(_one_edit(F.col("words"), F.col("earlier_words"), F.col("at"))).select("line").distinct()
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``doc_id, text_hash, gone``: per document the sorted numbers (from 0) of its repeated lines."""
-    docs = _keyed_docs(docs.select("doc_id", "text"))
-    lines = docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", _plain("line")).where("line <> ''").withColumn("words", F.split("line", " "))
-    n = F.size("words")
-    place = F.struct("doc_id", "text_hash", "line_no").alias("place")
-    key = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("key")
-    halves = F.when(n >= min_words, _half_keys(F.col("words"), n)).alias("halves")
-    places = settled(lines.select(place, key, halves), "line-places")
-    distinct = places.groupBy("key").agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
-    distinct = settled(distinct, "line-keys")
-    near = _near_keys(docs, distinct).withColumn("near", F.lit(True))
-    first = distinct.select("key", F.col("place").alias("first")).join(near, "key", "left")
-    repeats = places.select("key", "place").join(first, "key").where("near or first < place")
-    return repeats.groupBy("place.doc_id", "place.text_hash").agg(F.sort_array(F.collect_list("place.line_no")).alias("gone"))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    lines = docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    lines = lines.withColumn("text", _plain("text")).where("text <> ''")
+    lines = lines.withColumn("n", F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1)
+    halves = F.when(F.col("n") >= min_words, _halves(F.col("text"), F.col("n"))).alias("halves")
+    hashes = [F.xxhash64("text").alias("line"), F.xxhash64(F.lit(1), "text").alias("check")]
+    places = settled(lines.select(*PLACE, *hashes, "n", halves), "line-places")
+
+    place = F.struct(*PLACE)
+    first = places.groupBy("line", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = settled(first.drop("n"), "line-firsts")
+    exact = places.select(*PLACE, "line", "check").join(sized(first), ["line", "check"]).where(F.col("first") < place)
+    near = sized(settled(_near_lines(_partnered(docs, places)), "line-near"))
+    repeats = exact.select(*PLACE).union(places.join(near, "line", "left_semi").select(*PLACE)).distinct()
+    return repeats.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("line_no")).alias("gone"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``docs`` with every line gone from ``text`` that an earlier line repeats.
 
-    Earlier means a smaller ``doc_id``, then a smaller line number. Lines are compared in lower
-    case and by their words. A line repeats another if their words are equal or, from
-    ``min_words`` words on (a similarity of 0.8 at five words), if one word is exchanged, added
-    or missing. Lines are judged on the texts as given, so a line also goes if the earlier
-    line goes itself. Lines without a word stay, and so does every row: a text whose lines all go
-    is left empty, a NULL text stays NULL. Rows without ``doc_id`` come first in order. Rows
+    Earlier means a smaller ``doc_id``, then a smaller line number. Lines are compared in lower case
+    and without white space at their ends; words are what single spaces separate. A line repeats
+    another if they are equal or, from ``min_words`` words on (a similarity of 0.8 at five words), if one
+    word is exchanged, added or missing. Lines are judged on the texts as given, so a line also goes if
+    the earlier line goes itself. Lines without a word stay, and so does every row: a text whose lines
+    all go is left empty, a NULL text stays NULL. Rows without ``doc_id`` come first in order. Rows
     repeated whole count as one and get the same result. Two columns are added: ``n_lines`` and
     ``n_removed``.
     """
     gone = settled(repeated_lines(docs, min_words), "line-repeats")
-    gone = gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"), F.col("gone").alias("_gone"))
+    gone = sized(gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"), F.col("gone").alias("_gone")))
     same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (F.xxhash64(docs["text"]) == gone["_gone_hash"])
     lines = F.split(docs["text"], "\n")
     ends = F.concat(F.array(F.lit(-1)), F.col("_gone"), F.array(F.size(lines)))

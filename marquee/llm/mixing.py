@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import settled
+from marquee.llm.shared import settled, sized
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 6
@@ -140,5 +140,5 @@ def _with_chances(fitted: DataFrame, budget: float) -> DataFrame:
 def mixture(docs: DataFrame, budget: float = 0.7, seed: int = 1) -> DataFrame:
     """The rows of ``docs`` that :func:`mixed` keeps; rows without ``doc_id`` share one draw."""
     left_out = settled(mixed(docs, budget=budget, seed=seed).where("not kept").select("doc_id").distinct(), "mix-left-out")
-    left_out = left_out.withColumnRenamed("doc_id", "_left_out")
+    left_out = sized(left_out.withColumnRenamed("doc_id", "_left_out"))
     return docs.join(left_out, docs["doc_id"].eqNullSafe(left_out["_left_out"]), "left_anti")

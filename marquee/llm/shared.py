@@ -23,6 +23,15 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Rows of a join side that every executor can hold, at a few hundred bytes a row at most.
+BROADCAST_ROWS = 200_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """``df``, marked for a broadcast join if its counted rows are few; a larger one is shuffled as usual."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def in_parts(df: DataFrame, keys: list[str], most: int) -> DataFrame:
     """``df`` with ``parts``, into how many parts each group of ``keys`` must be cut to hold ``most`` rows."""
     large = df.groupBy(*keys).count().where(F.col("count") > most)
@@ -30,14 +39,6 @@ def in_parts(df: DataFrame, keys: list[str], most: int) -> DataFrame:
     return df.join(parts, keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
 
 
-def unused_name(df: DataFrame, base: str) -> str:
-    """``base``, with underscores added until no column of ``df`` has that name."""
-    taken = {c.lower() for c in df.columns}
-    while base.lower() in taken:
-        base += "_"
-    return base
-
-
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

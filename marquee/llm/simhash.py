@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import connected_components, in_parts, settled
+from marquee.llm.shared import connected_components, in_parts, settled, sized
 
 SEED = 42
 BITS = 64
@@ -185,4 +185,4 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, radius: int = 4) -> Data
     """``docs`` with the smallest ``doc_id`` of every SimHash group; rows without an id stay."""
     groups = simhash_groups(docs.select("doc_id", "text"), shingle, radius)
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(settled(copies, "simhash-copies"), "doc_id", "left_anti")
+    return docs.join(sized(settled(copies, "simhash-copies")), "doc_id", "left_anti").select(*docs.columns)
