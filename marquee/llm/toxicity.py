@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.shared import settled
+
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 WORD_BREAK = r"[^\p{L}\p{M}]+"
 
@@ -32,6 +34,12 @@ CONTEXT_WORDS = 6
 CONTEXT_CHARS = 60
 QUOTED, ADDRESSED = 0.3, 1.25
 
+# Lengths of the stems that the lexicon may hold: inflected languages rarely repeat a whole word.
+STEMS = (6, 5, 4)
+
+# Different words of a text in which a term by chance is no surprise.
+LONG_TEXT = 200
+
 # Words whose answers, and automaton steps, that a task keeps.
 KEPT_WORDS = 500_000
 KEPT_STEPS = 300_000
@@ -102,18 +110,25 @@ class SpellingAutomaton:
 
 @dataclass
 class Lexicon:
-    """Terms with weights; ``plain`` holds words near a term that clean texts use."""
+    """Terms with weights; ``plain`` holds words near a term that clean texts use.
+
+    A term that ends in ``*`` is a stem and stands for all its longer forms.
+    """
 
     terms: dict[str, float]
     plain: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
-        self.automata = {bound: SpellingAutomaton(self.terms, bound) for bound in (1, 2)}
+        words = {t: w for t, w in self.terms.items() if t[-1] != "*"}
+        self.automata = {bound: SpellingAutomaton(words, bound) for bound in (1, 2)}
 
     def near(self, word: str) -> tuple[str, int] | None:
         """The term that ``word`` spells with the fewest edits, then the heaviest, if within the bound."""
         if word in self.terms:
             return word, 0
+        for size in STEMS:
+            if len(word) > size and word[:size] + "*" in self.terms:
+                return word[:size] + "*", 0
         bound = edit_bound(len(word))
         if not bound or word in self.plain:
             return None
@@ -129,10 +144,11 @@ def hit_weight(text: str, start: int, end: int) -> float:
     return (QUOTED if quoted else 1.0) * (ADDRESSED if words & ADDRESSING else 1.0)
 
 
-def text_strength(text: str, lexicon: Lexicon, known: dict) -> float:
-    """Summed weight of the terms found in a text, each further hit of a term counting less.
+def text_strength(text: str, lexicon: Lexicon, known: dict) -> tuple[float, float]:
+    """Summed weight of the terms found in a text, and the same thinned out by its length.
 
-    ``known`` keeps the answers for words seen before.
+    Each further hit of a term counts less. A long text holds some term by chance, a short
+    one hardly does. ``known`` keeps the answers for words seen before.
     """
     words = set(_WORD.findall(text.lower()))
     if len(known) > KEPT_WORDS:
@@ -146,14 +162,14 @@ def text_strength(text: str, lexicon: Lexicon, known: dict) -> float:
             term, edits = hit
             weight = lexicon.terms[term] * 0.8**edits * hit_weight(text, *found.span())
             strength.setdefault(term, []).append(weight)
-    return sum(w / (k + 1) ** 2 for ws in strength.values() for k, w in enumerate(sorted(ws, reverse=True)))
+    total = sum(w / (k + 1) ** 2 for ws in strength.values() for k, w in enumerate(sorted(ws, reverse=True)))
+    return total, total / (1 + len(words) / LONG_TEXT)
 
 
 @dataclass
 class ToxicityModel:
     lexicon: Lexicon
-    slope: float
-    offset: float
+    weights: tuple[float, float, float]  # of both strengths, and the offset
 
 
 def _sampled(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
@@ -162,52 +178,58 @@ def _sampled(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     share = min(1.0, rows / max(1, marked.count()))
     place = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1_000_000)) / 1e6
     chosen = docs.where("text is not null").where(place < share).select("doc_id", "text")
-    return chosen.join(marked.where(place < share), "doc_id")
+    # Copies of one text say no more than the text itself.
+    return settled(chosen.join(marked.where(place < share), "doc_id").dropDuplicates(["text"]), "toxicity-sample")
 
 
-def learn_lexicon(marked: DataFrame, support: int = 5, least: float = 1.5, terms: int = 5000) -> Lexicon:
-    """Words that toxic texts use far more often than clean ones do.
+def learn_lexicon(marked: DataFrame, least: float = 1.5, surprise: float = 8.0, terms: int = 5000) -> Lexicon:
+    """Words and stems that toxic texts use far more often than clean ones do.
 
-    A term's weight is its smoothed log odds. ``terms`` bounds the lexicon and ``support`` is the
-    number of toxic texts that a term needs.
+    A term's weight is its smoothed log odds. ``surprise`` is how unlikely, as a negative natural
+    logarithm, its count in toxic texts would be by chance; ``terms`` bounds the lexicon.
     """
-    words = marked.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word"))
-    counts = words.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    words = F.array_distinct(F.split(F.lower("text"), WORD_BREAK))
+    stems = [F.transform(F.filter(words, lambda w, k=k: F.length(w) > k), lambda w, k=k: F.concat(F.left(w, F.lit(k)), F.lit("*"))) for k in STEMS]
+    forms = marked.select("toxic", F.explode(F.array_distinct(F.concat(words, *stems))).alias("word"))
+    counts = forms.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    counts = settled(counts.where("bad > 0 or good > 2"), "toxicity-words")
     sizes = marked.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     bad, good = sizes[0] or 0, sizes[1] or 0
     odds = F.log((F.col("bad") + 0.5) / (bad + 1.0)) - F.log((F.col("good") + 0.5) / (good + 1.0))
-    strong = counts.where(F.col("bad") >= support).withColumn("odds", odds).where(F.col("odds") >= least)
-    # A word that clean texts hardly use and that is rare in toxic ones may be chance.
-    strong = strong.where(F.col("bad") * bad / max(1, bad + good) > 2 * F.col("good"))
-    found = {r["word"]: float(r["odds"]) for r in strong.orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "word").limit(terms).collect()}
+    by_chance = (F.col("bad") + F.col("good")) * (bad / max(1, bad + good))
+    unlikely = F.col("bad") * F.log(F.col("bad") / by_chance) - F.col("bad") + by_chance
+    strong = counts.where("bad > 0").withColumns({"odds": odds, "unlikely": unlikely})
+    strong = strong.where((F.col("odds") >= least) & (F.col("unlikely") >= surprise))
+    found = {r["word"]: float(r["odds"]) for r in strong.orderBy(F.desc("unlikely"), "word").limit(terms).collect()}
     lexicon = Lexicon(found)
 
     def near_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[[lexicon.near(w) is not None for w in batch["word"]]]
 
-    usual = counts.where("good > bad").select("word").mapInPandas(near_terms, "word string")
+    usual = counts.where("good > bad and not endswith(word, '*')").select("word").mapInPandas(near_terms, "word string")
     plain = frozenset(r["word"] for r in usual.collect()) - set(found)
     return Lexicon(found, plain)
 
 
-def fit_curve(strengths: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from strength to label, by Newton steps."""
+def fit_curve(strengths: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+    """Weights of the logistic curve from both strengths to the label, by Newton steps."""
     x = np.column_stack([strengths, np.ones(len(strengths))])
-    w = np.array([1.0, -2.0])
-    for _ in range(30):
+    w = np.array([0.5, 0.5, -2.0])
+    for _ in range(40):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - toxic) + 0.01 * w
-        w = w - np.clip(np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.01 * np.eye(2), slope), -2, 2)
-    return float(max(w[0], 0.0)), float(w[1])
+        w = w - np.clip(np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.01 * np.eye(3), slope), -1, 1)
+    return tuple(float(v) for v in w)
 
 
-def _strength(lexicon: Lexicon, text: Column) -> Column:
-    @F.pandas_udf("double")
-    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _strengths(lexicon: Lexicon, text: Column) -> Column:
+    @F.pandas_udf("whole double, thinned double")
+    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict = {}
         for texts in batches:
-            yield pd.Series([text_strength(t or "", lexicon, known) for t in texts], dtype=float)
+            found = [text_strength(t or "", lexicon, known) for t in texts]
+            yield pd.DataFrame(found, columns=["whole", "thinned"], dtype=float)
 
     return of_texts(text)
 
@@ -219,12 +241,18 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> ToxicityMod
     """
     marked = _sampled(docs, labels, rows)
     lexicon = learn_lexicon(marked)
-    seen = marked.select("toxic", _strength(lexicon, F.col("text")).alias("strength")).toPandas()
+    seen = marked.select("toxic", _strengths(lexicon, F.col("text")).alias("s")).select("toxic", "s.*").toPandas()
     if seen["toxic"].nunique() < 2:
-        return ToxicityModel(lexicon, 1.0, -2.0)
-    return ToxicityModel(lexicon, *fit_curve(seen["strength"].to_numpy(), seen["toxic"].to_numpy(float)))
+        return ToxicityModel(lexicon, (0.5, 0.5, -2.0))
+    return ToxicityModel(lexicon, fit_curve(seen[["whole", "thinned"]].to_numpy(), seen["toxic"].to_numpy(float)))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
     """Score from 0 to 1 of a text column; NULL and empty texts score as texts without a term."""
-    return 1 / (1 + F.exp(-(_strength(model.lexicon, text) * model.slope + model.offset)))
+    whole, thinned, offset = model.weights
+
+    def curve(s: Column) -> Column:
+        return 1 / (1 + F.exp(-(s["whole"] * whole + s["thinned"] * thinned + offset)))
+
+    # The array keeps the strengths a value computed once for both uses.
+    return F.transform(F.array(_strengths(model.lexicon, text)), curve)[0]
