@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import settled
+from marquee.llm.shared import settled, sized
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -73,23 +73,17 @@ def _strips(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_seeds(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, text_hash, seeds``: per document its seeds that other documents have too."""
+    """``doc_id, seeds``: per document its seeds that other documents have too."""
 
     def seeds_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique(window_seeds(text_words(t), length)[0]).view(np.int64) for t in batch["text"]]
-            sizes = [len(f) for f in found]
-            yield pd.DataFrame(
-                {
-                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-                    "text_hash": np.repeat(batch["text_hash"].to_numpy(), sizes),
-                    "seed": np.concatenate(found) if found else np.zeros(0, np.int64),
-                }
-            )
-
-    seeds = settled(docs.mapInPandas(seeds_of, "doc_id long, text_hash long, seed long"), "passage-seeds")
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])
+            yield pd.DataFrame({"doc_id": doc_ids, "seed": np.concatenate(found) if found else np.zeros(0, np.int64)})
+
+    seeds = settled(docs.select("doc_id", "text").mapInPandas(seeds_of, "doc_id long, seed long"), "passage-seeds")
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    return seeds.join(shared.select("seed"), "seed").groupBy("doc_id", "text_hash").agg(F.collect_list("seed").alias("seeds"))
+    return seeds.join(shared.select("seed"), "seed").groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
 
 
 def strips_at(docs: DataFrame, length: int) -> DataFrame:
@@ -119,15 +113,18 @@ def strips_at(docs: DataFrame, length: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, text_hash, runs``: runs of windows ``[first, size]`` that an earlier document has too."""
-    seeds = shared_seeds(docs, length)
-    strips = settled(strips_at(docs.join(seeds, ["doc_id", "text_hash"]), length), "passage-strips")
+    seeds = sized(settled(shared_seeds(docs, length), "passage-shared"))
+    strips = settled(strips_at(docs.join(seeds, "doc_id"), length), "passage-strips")
     place = ["doc_id", "text_hash", "first"]
-    firsts = strips.groupBy("seed", "strip").agg(F.min("doc_id").alias("earliest"))
+    firsts = settled(strips.groupBy("seed", "strip").agg(F.min("doc_id").alias("earliest")), "passage-firsts")
     judged = strips.select(*place, "seed", "strip", F.size("windows").alias("size")).join(firsts, ["seed", "strip"])
     whole = judged.where("earliest < doc_id").select(*place, "size")
-    # A window's first document holds it in a strip that no earlier document has whole,
-    # so those strips alone tell where each window occurs first.
-    own = strips.join(firsts.select("seed", "strip", F.col("earliest").alias("doc_id")), ["seed", "strip", "doc_id"])
+    # Where all strips of a seed are equal, that settles it. Elsewhere windows are compared one
+    # by one. A window's first document holds it in a strip that no earlier document has
+    # whole, so those strips alone tell where each window occurs first.
+    varied = firsts.groupBy("seed").agg(F.min("strip").alias("a"), F.max("strip").alias("b")).where("a <> b").select("seed")
+    open_ = firsts.join(varied, "seed").select("seed", "strip", F.col("earliest").alias("doc_id"))
+    own = strips.join(open_, ["seed", "strip", "doc_id"])
     windows = own.select("doc_id", "text_hash", "seed", "first", F.posexplode("windows").alias("k", "window"))
     earliest = windows.groupBy("seed", "window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     single = (
@@ -170,5 +167,5 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             found.append((kept.decode("utf-8", "surrogatepass"), len(words), int(gone.sum()), spans))
         return pd.DataFrame(found, columns=["kept_text", "n_words", "n_removed", "removed"])
 
-    placed = rows.join(runs, ["doc_id", "text_hash"], "left")
+    placed = rows.join(sized(runs), ["doc_id", "text_hash"], "left")
     return placed.select("doc_id", cut("text", "runs.first", "runs.size").alias("cut")).select("doc_id", "cut.*")
