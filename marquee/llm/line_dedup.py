@@ -94,7 +94,7 @@ def _partnered(docs: DataFrame, places: DataFrame) -> DataFrame:
     found = settled(found.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), low, high), "line-partners")
     # The words are read again where each line stands first.
     wanted = found.groupBy(F.col("place.doc_id").alias("own_id"), F.col("place.text_hash").alias("own_hash"))
-    wanted = sized(settled(wanted.agg(F.collect_list(F.struct("line", "place", "low", "high")).alias("wanted")), "line-wanted"))
+    wanted = sized(settled(wanted.agg(F.collect_list(F.struct("line", "place", "low", "high")).alias("wanted")), "line-wanted"), "wanted")
     held = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["own_id"]) & (docs["text_hash"] == wanted["own_hash"]))
     held = held.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     words = F.split(_plain(F.element_at("lines", F.col("w.place.line_no") + 1)), " ").alias("words")
@@ -149,7 +149,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     ``n_removed``.
     """
     gone = settled(repeated_lines(docs, min_words), "line-repeats")
-    gone = sized(gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"), F.col("gone").alias("_gone")))
+    gone = sized(gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"), F.col("gone").alias("_gone")), "_gone")
     same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (F.xxhash64(docs["text"]) == gone["_gone_hash"])
     lines = F.split(docs["text"], "\n")
     ends = F.concat(F.array(F.lit(-1)), F.col("_gone"), F.array(F.size(lines)))

@@ -113,7 +113,7 @@ def strips_at(docs: DataFrame, length: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, text_hash, runs``: runs of windows ``[first, size]`` that an earlier document has too."""
-    seeds = sized(settled(shared_seeds(docs, length), "passage-shared"))
+    seeds = sized(settled(shared_seeds(docs, length), "passage-shared"), "seeds")
     strips = settled(strips_at(docs.join(seeds, "doc_id"), length), "passage-strips")
     place = ["doc_id", "text_hash", "first"]
     firsts = settled(strips.groupBy("seed", "strip").agg(F.min("doc_id").alias("earliest")), "passage-firsts")
@@ -167,5 +167,5 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             found.append((kept.decode("utf-8", "surrogatepass"), len(words), int(gone.sum()), spans))
         return pd.DataFrame(found, columns=["kept_text", "n_words", "n_removed", "removed"])
 
-    placed = rows.join(sized(runs), ["doc_id", "text_hash"], "left")
+    placed = rows.join(sized(runs, "runs"), ["doc_id", "text_hash"], "left")
     return placed.select("doc_id", cut("text", "runs.first", "runs.size").alias("cut")).select("doc_id", "cut.*")

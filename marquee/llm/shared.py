@@ -23,13 +23,18 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Rows of a join side that every executor can hold, at a few hundred bytes a row at most.
+# What a broadcast join side may hold: rows, and values in the array column of those rows.
 BROADCAST_ROWS = 200_000
+BROADCAST_VALUES = 4_000_000
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """``df``, marked for a broadcast join if its counted rows are few; a larger one is shuffled as usual."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def sized(df: DataFrame, array: str | None = None) -> DataFrame:
+    """``df``, marked for a broadcast join if its counted rows and ``array`` values are few.
+
+    A larger one is shuffled as usual, so the join works at any size.
+    """
+    rows, values = df.agg(F.count("*"), F.sum(F.size(array)) if array else F.lit(0)).first()
+    return F.broadcast(df) if rows <= BROADCAST_ROWS and (values or 0) <= BROADCAST_VALUES else df
 
 
 def in_parts(df: DataFrame, keys: list[str], most: int) -> DataFrame:
