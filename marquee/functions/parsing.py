@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 # Characters that Java's String.trim removes around a number: U+0000 to U+0020.
 _PAD = r"[\x00-\x20]*"
 # Decimal or scientific literal with an optional float-type suffix.
-_DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
+_DECIMAL = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
 # Hexadecimal floating literal; the binary exponent is required.
-_HEX = r"0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
+_HEX = r"0[xX](?:[0-9a-fA-F]+(?:\.[0-9a-fA-F]*)?|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
 
 # Whole-text pattern of a double the Java parser accepts.
 JAVA_DOUBLE_PATTERN = rf"\A{_PAD}[+-]?(?:NaN|Infinity|{_DECIMAL}|{_HEX}){_PAD}\z"
@@ -44,13 +44,3 @@ def java_double(text: Column | str) -> Column:
     """
     text = _as_column(text)
     return F.when(is_java_double(text), text.try_cast("double"))
-
-
-def java_int(text: Column | str) -> Column:
-    """Parse ``text`` as a 32-bit int, or NULL where Java's parser would reject it.
-
-    An optional sign and ASCII digits only: ``+1999`` and ``01999`` are 1999, while
-    padded text, ``1999.0`` and values past the int range give NULL.
-    """
-    text = _as_column(text)
-    return F.when(text.rlike(JAVA_INT_PATTERN), text.try_cast("int"))

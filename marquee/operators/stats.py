@@ -169,10 +169,11 @@ def group_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def both_jobs_lines(lines: DataFrame) -> DataFrame:
-    """Lines job 2 keeps, flagged ``job1`` where job 1 keeps them as well."""
+def both_jobs_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Lines job 2 keeps, flagged ``job1`` where job 1 keeps them as well, with the ``keep`` columns."""
     typed = typed_lines(lines).where(F.col("reason_job2").isNull())
     return typed.select(
+        *keep,
         era_of("year").alias("era"),
         "language",
         "title",

@@ -35,11 +35,16 @@ from marquee.layout import (
 _FIELDS = "_fields"
 
 
+def _place(lines: DataFrame) -> list[str]:
+    """The columns that say where a line stands: text folders have no byte offsets."""
+    return [c for c in ("file_name", "byte_offset", "line_no") if c in lines.columns]
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Each line's tab-separated ``fields`` and their count ``n_fields``."""
     fields = split_tabs("value")
     return lines.select(
-        "file_name", "byte_offset", fields.alias("fields"), F.size(fields).alias("n_fields")
+        *_place(lines), fields.alias("fields"), F.size(fields).alias("n_fields")
     )
 
 
@@ -119,13 +124,13 @@ def kept_lines(lines: DataFrame, job: str) -> DataFrame:
 def parsed_measures(lines: DataFrame) -> DataFrame:
     """Job 1's typed fields for every line it keeps."""
     return kept_lines(lines, JOB1).select(
-        "file_name", "byte_offset", "language", "revenue", "vote", "year"
+        *_place(lines), "language", "revenue", "vote", "year"
     )
 
 
 def parsed_titles(lines: DataFrame) -> DataFrame:
     """Job 2's typed fields for every line it keeps."""
-    return kept_lines(lines, JOB2).select("file_name", "byte_offset", "language", "title", "year")
+    return kept_lines(lines, JOB2).select(*_place(lines), "language", "title", "year")
 
 
 def rejected_lines(lines: DataFrame, job: str) -> DataFrame:
@@ -134,7 +139,7 @@ def rejected_lines(lines: DataFrame, job: str) -> DataFrame:
     return (
         typed_lines(lines)
         .where(F.col(reason).isNotNull())
-        .select("file_name", "byte_offset", "value", F.col(reason).alias("reason"))
+        .select(*_place(lines), "value", F.col(reason).alias("reason"))
     )
 
 
@@ -161,25 +166,18 @@ def rejection_summary(lines: DataFrame) -> DataFrame:
     return verdicts.groupBy("file_name", "job", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def with_era(df: DataFrame, bounds=None) -> DataFrame:
-    """Add ``era`` from ``year`` (default bounds unless ``bounds`` is given)."""
-    era = era_of("year") if bounds is None else era_of("year", bounds)
-    return df.withColumn("era", era)
-
-
 def movie_eras(lines: DataFrame) -> DataFrame:
     """Each line job 2 keeps with its year, era and the era's heading."""
-    kept = kept_lines(lines, JOB2).select("file_name", "byte_offset", "year")
+    kept = kept_lines(lines, JOB2).select(*_place(lines), "year")
     era = era_of("year")
-    return kept.select("file_name", "byte_offset", "year", era.alias("era"), era_heading(era).alias("era_label"))
+    return kept.select(*_place(lines), "year", era.alias("era"), era_heading(era).alias("era_label"))
 
 
 def title_lengths(lines: DataFrame) -> DataFrame:
     """Each kept title's length in UTF-16 code units, with its era and language."""
     kept = kept_lines(lines, JOB2)
     return kept.select(
-        "file_name",
-        "byte_offset",
+        *_place(lines),
         "language",
         era_of("year").alias("era"),
         utf16_length("title").alias("title_length"),

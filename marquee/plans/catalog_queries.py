@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import approx, report, stats, validate
+from marquee.operators import approx, movies, report, stats, validate
 from marquee.plans import incremental, jobs
-from marquee.session import fresh_path
+from marquee.session import fresh_path, shared_dir
 from marquee.sources import results, store
 from marquee.sources import catalog
 from marquee.sources.catalog import catalog_line_stream, catalog_lines, read_table, table_glob, visible_lines
@@ -317,4 +317,39 @@ def upload_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
         UNTIL_CAUGHT_UP,
     )
     query.awaitTermination()
-    return store.loaded_file_lines(_uploads(spark, folder), store_path)
+    return store.loaded_file_lines(spark, store_path)
+
+
+def current_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie table: each id's newest valid line, typed and written to a new shared folder."""
+    path = fresh_path(spark, "movies")
+    movies.current_movies(_visible(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def extremum_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue lines behind job 1's lowest and highest votes and revenues."""
+    return movies.extremum_holders(_visible(spark, folder))
+
+
+def late_line_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per visible file and day, and how many of them arrived out of order."""
+    return movies.late_line_summary(_visible(spark, folder))
+
+
+def result_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What every earlier run changed against the one before it."""
+    return results.result_changes(_output_lines(spark, folder))
+
+
+def upload_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every export file when all are offered to a new store."""
+    store_path = fresh_path(spark, "store")
+    store.load_once(_uploads(spark, folder), store_path)
+    return store.load_report(_uploads(spark, folder), store_path)
+
+
+def published_movie_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's results as six era files in a folder with a plain path, over any earlier ones."""
+    root = f"{shared_dir(spark)}/marquee/published-movie-stats"
+    return results.read_result_files(spark, results.publish_era_files(formatted_stats_lines(spark, folder), root))

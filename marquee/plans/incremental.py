@@ -1,14 +1,12 @@
-"""Both jobs' per-group statistics kept current by folding in each day's lines.
-
-The catalogue grows by the day (UTC day of ``loaded_at``). Instead of
-re-reading every line, the state keeps mergeable partials per (era,
-language): line counts, the sum of years, the extrema, and the title-length
-count, sum and sum of squares. All sums are exact, so the folded state gives
-the same numbers as one pass over every line. A run reads only the lines of days
-not yet applied, merges their partials into the state with one join, writes the
-merged state as a new version, and then logs the days it applied with that
-version. The newest logged version is the state; a run that stops before
-logging leaves nothing visible, and a day already logged is never applied again.
+"""Both jobs' per-group statistics kept current day by day.
+
+The catalogue grows by the day (UTC day of ``loaded_at``). The state keeps mergeable partials
+per day, era and language: line counts, the sum of years, the extrema, and the
+title-length count, sum and sum of squares. All sums are exact, so the state gives the same
+numbers as one pass over every line. A log holds each day's line count. A run
+counts the lines of every day, reads only days whose count has changed, writes their partials as a
+new version and logs them; a day's newest logged version is its part of the state. So
+lines that arrive late, or on a day still filling, are never missed, and a rerun changes nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from marquee.sources.catalog import visible_lines
 
 DAYS_LOG = "_days"
 STATE = "state"
-DAYS_SCHEMA = "day date, version bigint, applied_at timestamp"
+DAYS_SCHEMA = "day date, n_lines bigint, version bigint, applied_at timestamp"
 KEYS = ["era", "language"]
 
 
@@ -36,7 +34,7 @@ def day_of(ts: Column | str) -> Column:
 
 
 def partial_state(lines: DataFrame) -> DataFrame:
-    """Mergeable partials per (era, language) over ``lines``."""
+    """Mergeable partials per day, era and language over ``lines``."""
     keep = F.col("job1")
     length = F.col("title_length")
 
@@ -44,8 +42,8 @@ def partial_state(lines: DataFrame) -> DataFrame:
         return F.when(keep & ~F.isnan(name), F.col(name))
 
     return (
-        both_jobs_lines(visible_lines(lines))
-        .groupBy(*KEYS)
+        both_jobs_lines(visible_lines(lines).withColumn("day", day_of("loaded_at")), "day")
+        .groupBy("day", *KEYS)
         .agg(
             F.count(F.when(keep, F.lit(1))).alias("n_movies"),
             F.sum(F.when(keep, F.col("year").cast("bigint"))).alias("sum_year"),
@@ -60,102 +58,64 @@ def partial_state(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge two partial states group by group (one full outer join on the keys)."""
-    a, b = old.alias("a"), new.alias("b")
-    joined = a.join(b, KEYS, "full_outer")
-    in_a = F.col("a.n_titles").isNotNull()
-    in_b = F.col("b.n_titles").isNotNull()
-
-    def pick(name: str, both: Column) -> Column:
-        return F.when(~in_a, F.col(f"b.{name}")).when(~in_b, F.col(f"a.{name}")).otherwise(both).alias(name)
-
-    return joined.select(
-        *KEYS,
-        pick("n_movies", F.col("a.n_movies") + F.col("b.n_movies")),
-        pick("sum_year", F.coalesce(F.col("a.sum_year") + F.col("b.sum_year"), F.col("a.sum_year"), F.col("b.sum_year"))),
-        pick("vote_min", F.least("a.vote_min", "b.vote_min")),
-        pick("vote_max", F.greatest("a.vote_max", "b.vote_max")),
-        pick("revenue_min", F.least("a.revenue_min", "b.revenue_min")),
-        pick("revenue_max", F.greatest("a.revenue_max", "b.revenue_max")),
-        pick("n_titles", F.col("a.n_titles") + F.col("b.n_titles")),
-        pick("len_sum", F.col("a.len_sum") + F.col("b.len_sum")),
-        pick("len_sq_sum", F.col("a.len_sq_sum") + F.col("b.len_sq_sum")),
-    )
-
-
 def applied_days(spark: SparkSession, root: str) -> DataFrame:
-    """Days already folded into the state at ``root``, with the state version."""
+    """The newest log row of every day in the state at ``root``."""
     try:
-        return spark.read.schema(DAYS_SCHEMA).parquet(f"{root}/{DAYS_LOG}")
+        log = spark.read.schema(DAYS_SCHEMA).parquet(f"{root}/{DAYS_LOG}")
     except AnalysisException:
         return spark.createDataFrame([], DAYS_SCHEMA)
+    newest = F.max(F.struct("version", "n_lines", "applied_at")).alias("l")
+    return log.groupBy("day").agg(newest).select("day", "l.n_lines", "l.version", "l.applied_at")
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest logged state at ``root``, or None before the first day."""
-    version = applied_days(spark, root).agg(F.max("version")).first()[0]
-    if version is None:
+    """The partials of every applied day at ``root``, or None before the first day."""
+    days = applied_days(spark, root).select("day", "version")
+    if days.isEmpty():
         return None
-    return spark.read.parquet(f"{root}/{STATE}/version={version}")
+    return spark.read.parquet(f"{root}/{STATE}").join(days, ["day", "version"], "left_semi")
 
 
-def pending_days(lines: DataFrame, root: str, after_last_applied: bool = False) -> list[dt.date]:
-    """Days present in ``lines`` and not yet applied, oldest first (one row per day).
+def pending_days(lines: DataFrame, root: str) -> dict[dt.date, int]:
+    """Line counts of the days whose count differs from the applied one, oldest first (one row per day).
 
-    With ``after_last_applied``, only days after the newest applied day are
-    looked for: the filter on ``loaded_at`` reaches the Parquet scan, whose
-    row-group statistics skip the lines of earlier days, so a run reads only
-    the new part of a store that fills day by day. Days before the newest
-    applied one that were never applied are then left alone.
+    Reads only ``loaded_at``. A day counts as changed if lines were added or taken away.
     """
-    spark = lines.sparkSession
-    done = applied_days(spark, root).select("day")
-    candidates = lines
-    if after_last_applied:
-        last = done.agg(F.max("day")).first()[0]
-        if last is not None:
-            start = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-            candidates = lines.where(F.col("loaded_at") >= F.lit(start))
-    days = candidates.select(day_of("loaded_at").alias("day")).distinct()
-    return [r.day for r in days.join(done, "day", "left_anti").orderBy("day").collect()]
-
-
-def apply_days(lines: DataFrame, root: str, days: list[dt.date]) -> int:
-    """Fold the lines of ``days`` into the state at ``root``; returns the new version."""
+    done = applied_days(lines.sparkSession, root).select("day", F.col("n_lines").alias("applied"))
+    counts = lines.groupBy(day_of("loaded_at").alias("day")).agg(F.count("*").alias("n"))
+    changed = counts.join(done, "day", "left").where(~F.col("n").eqNullSafe(F.col("applied")))
+    return {r.day: r.n for r in changed.orderBy("day").collect()}
+
+
+def apply_days(lines: DataFrame, root: str, days: dict[dt.date, int]) -> int:
+    """Compute the partials of ``days`` anew, replacing what the state had of them; returns the version."""
     spark = lines.sparkSession
     start = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
     end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     window = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
-    todays = lines.where(window & day_of("loaded_at").isin(days))
-    partial = partial_state(todays)
-    old = current_state(spark, root)
-    merged = partial if old is None else merge_states(old, partial)
+    partial = partial_state(lines.where(window & day_of("loaded_at").isin(list(days))))
     version = new_version()
-    merged.write.mode("errorifexists").parquet(f"{root}/{STATE}/version={version}")
+    partial.write.mode("errorifexists").parquet(f"{root}/{STATE}/version={version}")
     now = dt.datetime.now(dt.timezone.utc)
-    log = spark.createDataFrame([(d, version, now) for d in days], DAYS_SCHEMA)
+    log = spark.createDataFrame([(d, n, version, now) for d, n in days.items()], DAYS_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(f"{root}/{DAYS_LOG}")
     return version
 
 
-def apply_pending_days(
-    lines: DataFrame, root: str, days_per_run: int = 1, after_last_applied: bool = False
-) -> list[dt.date]:
-    """Apply every pending day in order, ``days_per_run`` days per Spark job.
-
-    Each day is applied exactly once; rerunning after all days are applied
-    changes nothing. Returns the days applied by this call. See
-    :func:`pending_days` for ``after_last_applied``.
-    """
-    pending = pending_days(lines, root, after_last_applied)
+def apply_pending_days(lines: DataFrame, root: str, days_per_run: int = 1) -> list[dt.date]:
+    """Apply every new or changed day, ``days_per_run`` days per Spark job; returns those days."""
+    pending = list(pending_days(lines, root).items())
     for i in range(0, len(pending), max(1, days_per_run)):
-        apply_days(lines, root, pending[i : i + days_per_run])
-    return pending
+        apply_days(lines, root, dict(pending[i : i + days_per_run]))
+    return [day for day, _ in pending]
 
 
 def state_profile(state: DataFrame) -> DataFrame:
     """Final statistics from a state, in the columns of the era and language profile."""
+    sums = ("n_movies", "sum_year", "n_titles", "len_sum", "len_sq_sum")
+    extrema = [F.min("vote_min"), F.max("vote_max"), F.min("revenue_min"), F.max("revenue_max")]
+    names = ("vote_min", "vote_max", "revenue_min", "revenue_max")
+    state = state.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in sums], *[e.alias(c) for e, c in zip(extrema, names)])
     n = F.col("n_movies")
     mean, deviation = mean_and_deviation(F.col("n_titles"), F.col("len_sum"), F.col("len_sq_sum"))
     return state.select(

@@ -117,7 +117,7 @@ def catalog_upload(uploads: DataFrame, store_path: str) -> DataFrame:
 def catalog_load_once(uploads: DataFrame, store_path: str) -> DataFrame:
     """Load each target once; returns every target's lines as ``target, line_no, line``."""
     store.load_once(uploads, store_path)
-    return store.loaded_upload_lines(uploads, store_path)
+    return store.stored_lines(uploads.sparkSession, store_path)
 
 
 def staged_movie_stats(uploads: DataFrame, store_path: str, output: str) -> DataFrame:

@@ -32,8 +32,8 @@ def visible_lines(lines: DataFrame) -> DataFrame:
 
 
 def scan_visible_lines(lines: DataFrame) -> DataFrame:
-    """Visible catalogue lines as ``file_name, byte_offset, value``."""
-    return visible_lines(lines).select("file_name", "byte_offset", "value")
+    """Visible catalogue lines as ``file_name, byte_offset, value``; text folders have no offsets."""
+    return visible_lines(lines).select(*[c for c in ("file_name", "byte_offset", "value") if c in lines.columns])
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -71,5 +71,8 @@ def catalog_text_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_glob(folder: str, name: str) -> str:
-    """Glob of the Parquet table ``name`` in ``folder``, stored as one file or a folder of parts."""
-    return f"{folder.rstrip('/')}/{name}.parquet*"
+    """Glob of exactly the Parquet table ``name`` in ``folder``, one file or a folder of parts.
+
+    A stream takes a single file only by a glob; the bracket makes one that fits no other name.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"

@@ -16,19 +16,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import TAB
-from marquee.layout import JOB1, JOB2, RESULT_FILE_PREFIX
+from marquee.layout import ERA_HEADINGS, JOB1, JOB2, RESULT_FILE_PREFIX
 from marquee.session import new_version
 
 VERSION_LOG = "_versions"
 
 # A number as the jobs print it: decimal with optional exponent, NaN or Infinity.
-_NUMBER = r"([+-]?(?:NaN|Infinity|[0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?))"
+_NUMBER = r"([+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))"
 # The same, or null for a statistic with no value (all its inputs NaN).
-_NUMBER_OR_NULL = r"(null|[+-]?(?:NaN|Infinity|[0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?))"
+_NUMBER_OR_NULL = r"(null|[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))"
 
 
 def _stats_pattern(number: str) -> str:
@@ -121,6 +121,32 @@ def parsed_result_records(output_lines: DataFrame) -> DataFrame:
     )
 
 
+def result_changes(output_lines: DataFrame) -> DataFrame:
+    """What each run changed against the job's previous run, per era and language.
+
+    Groups are ``added``, ``removed`` or ``changed``; lines whose record is not whole count as missing.
+    """
+    language, record = split_result_line("value")
+    whole = F.when(F.col("job") == JOB1, record.rlike(STATS_RECORD_PATTERN)).when(F.col("job") == JOB2, record.rlike(TITLE_RECORD_PATTERN))
+    order = Window.partitionBy("job").orderBy("began", "run_id")
+    # One row per run, so a job's runs fit one window.
+    runs = output_lines.groupBy("job", "run_id").agg(F.min("written_at").alias("began"))
+    runs = runs.select("job", "run_id", F.lag("run_id").over(order).alias("previous_run_id"), F.lead("run_id").over(order).alias("next_run_id"))
+    group = ["job", "run_id", "era", "language"]
+    lines = output_lines.where(whole).withColumns({"era": result_file_era("file_name"), "language": language, "record": record})
+    held = lines.groupBy(*group).agg(F.max_by("record", F.struct("file_name", "line_no")).alias("record"))
+    new = held.join(runs, ["job", "run_id"]).select(*group, F.col("record").alias("new_record"))
+    old = held.join(runs, ["job", "run_id"]).where("next_run_id is not null")
+    old = old.select("job", F.col("next_run_id").alias("run_id"), "era", "language", F.col("record").alias("old_record"))
+    change = (
+        F.when(F.col("old_record").isNull(), "added").when(F.col("new_record").isNull(), "removed").when(F.col("old_record") != F.col("new_record"), "changed")
+    )
+    both = new.join(old, group, "full").withColumn("change", change).where("change is not null")
+    return both.join(runs, ["job", "run_id"]).select(
+        "job", "run_id", "previous_run_id", "era", "language", "change", "old_record", "new_record"
+    )
+
+
 def publish_era_text(records: DataFrame, root: str, version: int | None = None) -> int:
     """Write ``records`` (era, language, record) as a new version of ``root``.
 
@@ -135,13 +161,16 @@ def publish_era_text(records: DataFrame, root: str, version: int | None = None)
         .select("era", F.concat(F.col("language"), F.lit(TAB), F.col("record")).alias("value"))
     )
     lines.write.mode("errorifexists").partitionBy("era").text(f"{root}/version={version}")
-    log = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc))], "version bigint, published_at timestamp"
-    )
-    log.coalesce(1).write.mode("append").parquet(f"{root}/{VERSION_LOG}")
+    _log_version(spark, root, version)
     return version
 
 
+def _log_version(spark: SparkSession, root: str, version: int) -> None:
+    now = dt.datetime.now(dt.timezone.utc)
+    log = spark.createDataFrame([(version, now)], "version bigint, published_at timestamp")
+    log.coalesce(1).write.mode("append").parquet(f"{root}/{VERSION_LOG}")
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     """The newest logged version of ``root``, or None before the first publish."""
     try:
@@ -151,6 +180,48 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return log.agg(F.max("version")).first()[0]
 
 
+def current_result_path(spark: SparkSession, root: str) -> str | None:
+    """Plain path of the newest published version, for programs that open files by name."""
+    version = current_version(spark, root)
+    return None if version is None else f"{root}/version={version}"
+
+
+def publish_era_files(records: DataFrame, root: str) -> str:
+    """Publish ``records`` as the files ``part-r-00000`` to ``part-r-00005``, one per era, empty ones too.
+
+    Each file is written by the task that holds its era, under its final name, so nothing is
+    renamed or deleted. Returns the path of the new version, which :func:`current_result_path`
+    gives from then on.
+    """
+    spark = records.sparkSession
+    eras = len(ERA_HEADINGS)
+    version = new_version()
+    folder = f"{root}/version={version}"
+    lines = records.select("era", F.concat("language", F.lit(TAB), "record").alias("value"), "language")
+    # One result line per language, so an era's text is small.
+    texts = lines.groupBy("era").agg(F.sort_array(F.collect_list(F.struct("language", "value"))).alias("rows"))
+    text = F.array_join(F.transform("rows", lambda r: F.concat(r["value"], F.lit("\n"))), "")
+    every = spark.range(eras).select(F.col("id").cast("int").alias("era"))
+    files = every.join(texts, "era", "left").select("era", F.coalesce(text, F.lit("")).alias("text")).collect()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    system = hadoop(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for row in files:
+        out = system.create(hadoop(f"{folder}/{RESULT_FILE_PREFIX}{row.era}"), False)
+        out.write(bytearray(row.text.encode("utf-8")))
+        out.close()
+    _log_version(spark, root, version)
+    return folder
+
+
+def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The era files of a published folder as ``file_name, content``."""
+    text = spark.read.text(folder, wholetext=True)
+    held = text.select(F.substring_index("_metadata.file_path", "/", -1).alias("file_name"), F.col("value").alias("content"))
+    # Spark's text source gives no row for an empty file.
+    names = spark.range(len(ERA_HEADINGS)).select(F.concat(F.lit(RESULT_FILE_PREFIX), F.col("id").cast("string")).alias("file_name"))
+    return names.join(held, "file_name", "left").select("file_name", F.coalesce("content", F.lit("")).alias("content"))
+
+
 def read_era_text(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The current (or given) version of a result folder as era, language, record."""
     version = current_version(spark, root) if version is None else version
@@ -159,7 +230,8 @@ def read_era_text(spark: SparkSession, root: str, version: int | None = None) ->
         return empty
     path = f"{root}/version={version}"
     try:
-        text = spark.read.text(path)
+        # Only LF ends a line: a language may hold a carriage return.
+        text = spark.read.text(path, lineSep="\n")
     except AnalysisException:
         return empty
     if "era" not in text.columns:

@@ -6,7 +6,7 @@ Layout under the store folder::
     _loads/                                       one row per loaded file (Parquet, append only)
 
 A load writes its files under a new batch and then appends one ``_loads`` row
-per file. A target holds the file of its newest ``_loads`` row, so a load
+per file. A target holds the last modified of the files logged for it, so a load
 that stops before logging leaves nothing visible, a rerun writes a fresh
 batch, and no file is ever deleted or rewritten in place.
 """
@@ -19,12 +19,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import new_version
-from marquee.sources.uploads import first_file_per_target, last_file_per_target, upload_lines
+from marquee.session import fresh_path, new_version
+from marquee.sources.catalog import is_visible
+from marquee.sources.uploads import first_file_per_target, is_decodable, last_file_per_target, loadable_uploads, upload_lines
 
 LOADS = "_loads"
 LINES = "lines"
-LOADS_SCHEMA = "target string, file_name string, batch bigint, loaded_at timestamp"
+LOADS_SCHEMA = "target string, file_name string, modified_at timestamp, batch bigint, loaded_at timestamp"
 STORED_LINES_SCHEMA = "value string, batch bigint, target string, source string"
 
 
@@ -37,8 +38,8 @@ def loads(spark: SparkSession, store: str) -> DataFrame:
 
 
 def current_loads(spark: SparkSession, store: str) -> DataFrame:
-    """Per target, its newest load: ``target, file_name, batch``."""
-    newest = F.max(F.struct("batch", "loaded_at", "file_name"))
+    """Per target, the load of its last modified file: ``target, file_name, batch``."""
+    newest = F.max(F.struct("modified_at", "file_name", "batch"))
     return (
         loads(spark, store)
         .groupBy("target")
@@ -69,6 +70,7 @@ def write_loads(files: DataFrame, store: str) -> int:
     logged = files.select(
         "target",
         "file_name",
+        "modified_at",
         F.lit(batch).cast("bigint").alias("batch"),
         F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("loaded_at"),
     )
@@ -76,62 +78,97 @@ def write_loads(files: DataFrame, store: str) -> int:
     return batch
 
 
+def _load_chosen(uploads: DataFrame, chosen: DataFrame, store: str) -> None:
+    """Load the ``chosen (target, file_name)`` files.
+
+    The choice is written first: Spark then knows its size and sends it to the files
+    wherever it is small, so file contents stay out of the shuffle.
+    """
+    spark = uploads.sparkSession
+    path = fresh_path(spark, "chosen-files")
+    chosen.select("target", "file_name").write.parquet(path)
+    chosen = spark.read.schema("target string, file_name string").parquet(path)
+    write_loads(uploads.join(chosen, ["target", "file_name"], "left_semi"), store)
+
+
 def load_once(uploads: DataFrame, store: str) -> None:
-    """Load each target once: the first visible file offered for it, in time order.
+    """Load each target once: the first visible, decodable file offered for it, in time order.
 
     Targets already in the store are skipped, so reruns and later files change
     nothing, and a load that stopped half way is finished by the next run.
     """
-    spark = uploads.sparkSession
-    done = loads(spark, store).select("target")
-    chosen = first_file_per_target(uploads).join(done, "target", "left_anti")
-    write_loads(uploads.join(chosen, ["target", "file_name"], "left_semi"), store)
+    done = loads(uploads.sparkSession, store).select("target")
+    _load_chosen(uploads, first_file_per_target(uploads).join(done, "target", "left_anti"), store)
 
 
 def load_replacing(uploads: DataFrame, store: str) -> None:
     """Load every target from its newest visible file, replacing what it held."""
-    chosen = last_file_per_target(uploads)
-    write_loads(uploads.join(chosen, ["target", "file_name"], "left_semi"), store)
+    _load_chosen(uploads, last_file_per_target(uploads), store)
 
 
-def load_each_file(files: DataFrame, store: str) -> None:
-    """Load every file of ``files``; a target holds the last one loaded."""
-    write_loads(files, store)
+def load_new_files(uploads: DataFrame, store: str) -> None:
+    """Load every loadable file that the store has not logged yet.
 
+    A target holds the last modified of its files. Offering a file again changes nothing.
+    """
+    logged = loads(uploads.sparkSession, store).select("file_name").distinct()
+    new = loadable_uploads(uploads).join(logged, "file_name", "left_anti")
+    _load_chosen(uploads, new, store)
 
-def store_lines(spark: SparkSession, store: str) -> DataFrame:
-    """Current lines of every target as ``file_name`` (the target) and ``value``.
 
-    Read back with Spark's text source; line order within a target is not kept,
-    which none of the statistics need.
+def _stored_files(spark: SparkSession, store: str, files: DataFrame) -> DataFrame:
+    """``target, source, line_no, line`` of the stored ``files (target, file_name, batch)``.
+
+    Only the batches in use are opened. Each stored file is read whole, so its lines keep
+    their numbers.
     """
-    current = current_loads(spark, store).select("target", F.col("file_name").alias("source"), "batch")
-    empty = spark.createDataFrame([], "file_name string, value string")
+    batches = [r.batch for r in files.select("batch").distinct().collect()]
+    files = files.select("batch", "target", F.col("file_name").alias("source"))
     try:
-        # Partition values are typed here: inference would read a target named 007 as 7.
-        text = spark.read.schema(STORED_LINES_SCHEMA).text(f"{store}/{LINES}")
+        text = spark.read.schema(STORED_LINES_SCHEMA).text(f"{store}/{LINES}", wholetext=True)
     except AnalysisException:
-        return empty
-    return text.join(current, ["batch", "target", "source"], "left_semi").select(
-        F.col("target").alias("file_name"), "value"
-    )
+        text = spark.createDataFrame([], STORED_LINES_SCHEMA)
+    held = text.where(F.col("batch").isin(batches)).join(files, ["batch", "target", "source"], "left_semi")
+    lines = held.select("target", "source", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("_at", "line"))
+    return lines.select("target", "source", (F.col("_at") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def loaded_upload_lines(uploads: DataFrame, store: str) -> DataFrame:
-    """Numbered lines of each target's current load: ``target, line_no, line``.
+def stored_lines(spark: SparkSession, store: str) -> DataFrame:
+    """Numbered lines that every target holds now: ``target, line_no, line``."""
+    return _stored_files(spark, store, current_loads(spark, store)).drop("source")
 
-    Taken from the export file the load log names for the target, so line
-    numbers follow the file.
-    """
-    spark = uploads.sparkSession
-    current = current_loads(spark, store).select("target", "file_name")
-    files = uploads.join(current, ["target", "file_name"], "left_semi")
-    return upload_lines(files, "target")
+
+def store_lines(spark: SparkSession, store: str) -> DataFrame:
+    """Current lines of every target as ``file_name`` (the target), ``line_no`` and ``value``."""
+    return stored_lines(spark, store).select(F.col("target").alias("file_name"), "line_no", F.col("line").alias("value"))
 
 
-def loaded_file_lines(uploads: DataFrame, store: str) -> DataFrame:
-    """Numbered lines of every export file the store has logged: ``file_name, line_no, line``."""
+def loaded_file_lines(spark: SparkSession, store: str) -> DataFrame:
+    """Numbered lines of every file the store has loaded: ``file_name, line_no, line``."""
+    last = loads(spark, store).groupBy("target", "file_name").agg(F.max("batch").alias("batch"))
+    return _stored_files(spark, store, last).select(F.col("source").alias("file_name"), "line_no", "line")
+
+
+def load_report(uploads: DataFrame, store: str) -> DataFrame:
+    """What became of every offered file: ``file_name, target, status, n_lines``.
+
+    ``status`` is ``hidden``, ``skipped`` (its target was loaded before it came), ``undecodable`` or
+    ``loaded``; ``n_lines`` counts the lines loaded.
+    """
     spark = uploads.sparkSession
-    logged = loads(spark, store).select("file_name").distinct()
-    files = uploads.join(logged, "file_name", "left_semi")
-    return upload_lines(files, "file_name")
+    held = current_loads(spark, store).select("target", F.col("file_name").alias("held"))
+    log = loads(spark, store).select("target", F.col("file_name").alias("held"), F.col("modified_at").alias("held_at")).distinct()
+    counts = stored_lines(spark, store).groupBy("target").count()
+    known = held.join(log, ["target", "held"]).join(counts, "target", "left")
+    offered = uploads.select("file_name", "target", "charset", "modified_at").join(known, "target", "left")
+    own = F.col("held") == F.col("file_name")
+    earlier = F.struct("held_at", "held") < F.struct("modified_at", "file_name")
+    status = (
+        F.when(~is_visible("file_name"), "hidden")
+        .when(F.col("held").isNotNull() & ~own & earlier, "skipped")
+        .when(~is_decodable("charset"), "undecodable")
+        .when(own, "loaded")
+        .otherwise("skipped")
+    )
+    n_lines = F.when(F.col("status") == "loaded", F.coalesce("count", F.lit(0)))
+    return offered.withColumn("status", status).select("file_name", "target", "status", n_lines.cast("bigint").alias("n_lines"))

@@ -29,7 +29,6 @@ from marquee.operators import stats, validate
 from marquee.session import new_version
 from marquee.sources import store
 from marquee.sources.catalog import visible_lines
-from marquee.sources.uploads import visible_uploads
 
 UPLOAD_FILES_SCHEMA = (
     "file_name string, target string, charset string, modified_at timestamp, content binary"
@@ -40,8 +39,8 @@ TABLE_LOG = "_versions"
 def publish_table(df: DataFrame, root: str, epoch: int) -> None:
     """Write a micro-batch's complete result as a new version of ``root``, then log it.
 
-    A replayed epoch writes a fresh folder of the same content; readers take
-    the folder of the newest logged entry.
+    A replayed epoch writes a fresh folder of the same content; readers take the
+    entry published last, since epochs start again with a new checkpoint.
     """
     folder = f"{root}/epoch={int(epoch)}/attempt={new_version()}"
     df.write.mode("errorifexists").parquet(folder)
@@ -58,7 +57,7 @@ def read_published(spark: SparkSession, root: str, schema: str) -> DataFrame:
         log = spark.read.parquet(f"{root}/{TABLE_LOG}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    newest = log.orderBy(F.col("epoch").desc(), F.col("published_at").desc()).select("path").first()
+    newest = log.orderBy(F.col("published_at").desc(), F.col("epoch").desc()).select("path").first()
     if newest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(newest.path)
@@ -130,16 +129,12 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
         return spark.createDataFrame([], REJECTED_SCHEMA)
 
 
-def _load_batch(batch: DataFrame, store_path: str) -> None:
-    store.load_each_file(visible_uploads(batch), store_path)
-
-
 def start_upload_stream(
     uploads: DataFrame, store_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Load every new visible export file into the store, once, as UTF-8 lines."""
     writer = uploads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, epoch: _load_batch(batch, store_path)
+        lambda batch, epoch: store.load_new_files(batch, store_path)
     )
     if trigger:
         writer = writer.trigger(**trigger)

@@ -11,10 +11,10 @@ import os
 from pyspark.sql import functions as F
 
 from lines import catalog_line, lines_frame
-from marquee.operators import report, stats
+from marquee.operators import report, stats, validate
 from marquee.plans import jobs
 from marquee.sources import results, store
-from marquee.sources.catalog import read_text_folder
+from marquee.sources.catalog import read_text_folder, scan_visible_lines
 from marquee.sources.uploads import catalog_upload_lines
 
 UPLOAD_SCHEMA = "file_name string, target string, charset string, modified_at timestamp, content binary"
@@ -276,16 +276,67 @@ def test_job_runs_on_a_folder_of_text_files(spark, scratch):
     assert [tuple(r) for r in got] == [(4, "en", 1997.0, 5.0, 7.0, 10.0, 30.0)]
 
 
-def test_unusual_charsets_never_fail_the_load(spark):
+def test_charsets_are_decoded_or_reported(spark, scratch):
+    path = f"{scratch}/store"
+    # Made-up files with deliberately broken bytes.
     files = uploads(
         spark,
         [
             ("exports/a.tsv", "store/a.tsv", "us-ascii", 0, b"a\xffb\n"),
-            ("exports/b.tsv", "store/b.tsv", "latin1", 0, b"\xe9\n"),
-            ("exports/c.tsv", "store/c.tsv", "UTF-16", 0, b"\xd8\x00"),
+            ("exports/b.tsv", "store/b.tsv", "windows-1252", 0, b"\x80\xe9\n"),
+            ("exports/c.tsv", "store/c.tsv", "UTF-16", 0, "\ufeffc\n".encode("utf-16-le") + b"\x00"),
+            ("exports/d0.tsv", "store/d.tsv", "KOI8-R", 0, b"lost?\n"),
+            ("exports/d1.tsv", "store/d.tsv", None, 1, b"d\n"),
+            ("exports/d2.tsv", "store/d.tsv", None, 2, b"late\n"),
+            ("exports/_e.tsv", "store/e.tsv", None, 0, b"draft\n"),
+            ("exports/f.tsv", "store/f.tsv", "EBCDIC", 0, b"x\n"),
         ],
     )
-    assert lines_of(catalog_upload_lines(files)) == [("exports/a.tsv", 1, "a�b"), ("exports/b.tsv", 1, "é")]
+    store.load_once(files, path)
+    report = {r.file_name.split("/")[1]: (r.status, r.n_lines) for r in store.load_report(files, path).collect()}
+    assert report == {
+        "a.tsv": ("loaded", 1), "b.tsv": ("loaded", 1), "c.tsv": ("loaded", 2), "d0.tsv": ("undecodable", None),
+        "d1.tsv": ("loaded", 1), "d2.tsv": ("skipped", None), "_e.tsv": ("hidden", None), "f.tsv": ("undecodable", None),
+    }
+    held = {(r.target, r.line) for r in store.stored_lines(spark, path).collect()}
+    assert {("store/a.tsv", "a\ufffdb"), ("store/b.tsv", "€é"), ("store/c.tsv", "c"), ("store/d.tsv", "d")} <= held
+    later = uploads(spark, [("exports/g.tsv", "store/f.tsv", None, 3, b"good\n")])
+    assert ("store/f.tsv", 1, "good") in lines_of(jobs.catalog_load_once(later, path), "target")
+
+
+def test_a_replayed_upload_batch_loads_nothing_again_and_the_newest_file_stays(spark, scratch):
+    path = f"{scratch}/store"
+    files = uploads(spark, [("exports/z-old.tsv", "store/m.tsv", None, 1, b"old\n"), ("exports/a-new.tsv", "store/m.tsv", None, 2, b"new\n")])
+    for _ in range(2):
+        store.load_new_files(files, path)
+    assert store.loads(spark, path).count() == 2
+    assert [r.value for r in store.store_lines(spark, path).collect()] == ["new"]
+
+
+def test_a_carriage_return_in_a_language_survives_the_jobs(spark, scratch):
+    lines = lines_frame(spark, [catalog_line("e\rn", "Abc", "10", "5.0", "1999")])
+    assert [r.language for r in jobs.movie_stats_job(lines, f"{scratch}/one").collect()] == ["e\rn"]
+    assert [r.language for r in jobs.title_stats_job(lines, f"{scratch}/two").collect()] == ["e\rn"]
+
+
+def test_published_files_have_plain_names_and_hold_no_older_lines(spark, scratch):
+    record = lambda *rows: spark.createDataFrame(rows, "era int, language string, record string")
+    results.publish_era_files(record((0, "xx", "old"), (2, "en", "old")), scratch)
+    folder = results.publish_era_files(record((2, "fr", "b"), (2, "en", "a")), scratch)
+    assert folder == results.current_result_path(spark, scratch)
+    files = {r.file_name: r.content for r in results.read_result_files(spark, folder).collect()}
+    assert files == {f"part-r-0000{era}": "en\ta\nfr\tb\n" if era == 2 else "" for era in range(6)}
+
+
+def test_text_folders_serve_every_step(spark, scratch):
+    folder = f"{scratch}/catalog"
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.tsv"), "w", encoding="utf-8") as handle:
+        handle.write(catalog_line("en", "Abc", "10", "5.0", "1999") + "\nbroken\n")
+    lines = read_text_folder(spark, folder)
+    assert [r.reason for r in jobs.quarantine_rejected(lines, "job1", f"{scratch}/q").collect()] == ["arity"]
+    for step in (scan_visible_lines, validate.split_fields, validate.parsed_measures, validate.parsed_titles, validate.movie_eras, validate.title_lengths):
+        assert "byte_offset" not in step(lines).columns and step(lines).count() >= 1
 
 
 def test_command_line_runs_a_query(spark, data_dir, capsys):

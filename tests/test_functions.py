@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import math
 import random
 import struct
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.eras import era_of
-from marquee.functions.parsing import java_double, java_int
+from marquee.functions.parsing import JAVA_INT_PATTERN, java_double
 from marquee.functions.text import java_double_str, java_double_text
 
 DOUBLES = [
@@ -41,7 +43,7 @@ def test_java_double(spark):
 
 def test_java_int(spark):
     df = spark.createDataFrame([(t,) for t, _ in INTS], "t string")
-    got = [r.v for r in df.select(java_int("t").alias("v")).collect()]
+    got = [r.v for r in df.select(F.when(F.col("t").rlike(JAVA_INT_PATTERN), F.col("t").try_cast("int")).alias("v")).collect()]
     assert got == [want for _, want in INTS]
 
 
@@ -102,3 +104,9 @@ def test_lines_of_text_column(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.l for r in df.select(text_lines(F.col("t")).alias("l")).collect()]
     assert got == [["a", "b", "c", "", "d"], ["a"], [], [""], ["x"], ["a", ""]]
+
+
+def test_a_long_malformed_number_is_rejected_quickly(spark):
+    start = time.monotonic()
+    assert spark.range(1).select(java_double(F.lit("9" * 100_000 + "x")).alias("v")).first().v is None
+    assert time.monotonic() - start < 20

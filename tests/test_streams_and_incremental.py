@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.operators import approx, stats, validate
 from marquee.plans import incremental
 from marquee.sources import store
-from marquee.sources.catalog import CATALOG_LINES_SCHEMA, catalog_line_stream, read_table, visible_lines
+from marquee.sources.catalog import table_glob, CATALOG_LINES_SCHEMA, catalog_line_stream, read_table, visible_lines
 from marquee.sources.uploads import catalog_upload_lines
 from marquee.streaming import catalog_streams as streams
 from rowcompare import assert_same_rows
@@ -83,14 +83,14 @@ def test_upload_stream_loads_each_file_once(spark, data_dir, scratch):
         source = streams.upload_file_stream(spark, landing + "/*")
         streams.start_upload_stream(source, store_path, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     assert store.loads(spark, store_path).count() == len(names)
-    got = store.loaded_file_lines(uploads, store_path)
+    got = store.loaded_file_lines(spark, store_path)
     assert_same_rows(got.collect(), catalog_upload_lines(uploads).collect())
 
 
 def test_incremental_state_equals_full_profile_and_reruns_change_nothing(spark, data_dir, scratch):
     lines = _lines(spark, data_dir)
     root = f"{scratch}/state"
-    days = incremental.pending_days(lines, root)
+    days = list(incremental.pending_days(lines, root))
     assert len(days) > 2
     cut = days[len(days) // 2]
     early = lines.where(incremental.day_of("loaded_at") < F.lit(cut))
@@ -164,15 +164,28 @@ def test_stats_stream_over_a_folder_of_text_files(spark, scratch):
     assert {(r.era, r.language) for r in got} == {(4, "en"), (1, "fr"), (5, "ja")}
 
 
-def test_incremental_can_look_only_after_the_last_applied_day(spark, data_dir, scratch):
+def test_lines_that_arrive_for_an_applied_day_are_counted(spark, data_dir, scratch):
     lines = _lines(spark, data_dir)
     root = f"{scratch}/state"
-    days = incremental.pending_days(lines, root)
-    cut = days[len(days) // 2]
-    incremental.apply_pending_days(lines.where(incremental.day_of("loaded_at") < F.lit(cut)), root, 40)
-    assert incremental.pending_days(lines, root, after_last_applied=True) == [d for d in days if d >= cut]
-    plan = lines.where(F.col("loaded_at") >= F.lit(cut)).select("loaded_at")._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(loaded_at" in plan
-    incremental.apply_pending_days(lines, root, 40, after_last_applied=True)
+    incremental.apply_pending_days(lines.where("byte_offset % 4 <> 0"), root, 40)
+    assert incremental.apply_pending_days(lines, root, 40)
     got = incremental.incremental_profile(spark, root).collect()
     assert_same_rows(got, stats.era_language_profile(visible_lines(lines)).collect(), rel=0)
+    assert incremental.apply_pending_days(lines, root, 40) == []
+
+
+def test_a_result_published_after_a_new_checkpoint_is_the_current_one(spark, scratch):
+    table = lambda language: spark.createDataFrame([(1, language, 1.0, 0.0)], streams.TITLE_STATS_SCHEMA)
+    streams.publish_table(table("old"), scratch, epoch=7)
+    streams.publish_table(table("new"), scratch, epoch=0)
+    assert [r.language for r in streams.read_published(spark, scratch, streams.TITLE_STATS_SCHEMA).collect()] == ["new"]
+
+
+def test_stream_reads_only_the_table_of_that_name(spark, data_dir, scratch):
+    lines = _lines(spark, data_dir).limit(5)
+    lines.write.parquet(f"{scratch}/movie_lines.parquet")
+    lines.write.parquet(f"{scratch}/movie_lines.parquet.bak")
+    source = catalog_line_stream(spark, table_glob(scratch, "movie_lines"))
+    query = source.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/cp").trigger(**UNTIL_CAUGHT_UP)
+    query.start(f"{scratch}/out").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 5
