@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NOTHING = -1
 
 # Parts of texts whose ids a task keeps for the next time they occur.
-KEPT_PARTS = 500_000
+KEPT_PARTS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -111,7 +111,8 @@ class PrefixEncoding:
         merges, data, last = self.merges, self.data, self.last
         get, follows, longest = merges.ranks.get, merges.follows, merges.longest
         for end in range(len(last) + 1, stop + 1):
-            for start in range(max(0, end - longest), end):
+            # Exactly one start fits, mostly one near the end.
+            for start in range(end - 1, max(0, end - longest) - 1, -1):
                 token = get(data[start:end])
                 if token is None:
                     continue
@@ -210,10 +211,18 @@ class TextEncoder:
             new.update(self._parts(text))
         self._learn_parts({p for p in new.difference(self.parts) if not _beside_space(p)})
 
+    def _split(self, part: str) -> list[str]:
+        """Pieces of a part; a plain word, alone or before one mark, needs no pattern."""
+        if part[1:].isalpha():
+            return [part] if part[0] == " " or part[0].isalpha() else self.pieces(part)
+        if part[-1] in ".,;:" and part[1:-1].isalpha() and (part[0] == " " or part[0].isalpha()):
+            return [part[:-1], part[-1]]
+        return self.pieces(part)
+
     def _learn_parts(self, new: set[str]) -> None:
         if len(self.parts) > KEPT_PARTS:
             self.parts.clear()
-        split = {part: self.pieces(part) for part in new}
+        split = {part: self._split(part) for part in new}
         self._learn(set(itertools.chain.from_iterable(split.values())))
         self.parts.update((part, self._joined(pieces)) for part, pieces in split.items())
 
@@ -237,7 +246,7 @@ def _beside_space(part: str) -> bool:
     return not inner or inner[0].isspace() or inner[-1].isspace()
 
 
-def _groups(texts: pd.Series, chars: int = 4_000_000) -> Iterator[list[str]]:
+def _groups(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive texts, cut into groups of about ``chars`` characters."""
     for _, group in texts.groupby(texts.str.len().cumsum() // chars):
         yield group.tolist()
