@@ -46,7 +46,9 @@ def letter_grams(text: str) -> Iterator[np.ndarray]:
 
 def gram_shares(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed n-grams of a text and each one's share of all, in percent."""
-    counts = sum(np.bincount(g.astype(np.int64), minlength=GRAMS) for g in letter_grams(text))
+    counts = np.zeros(GRAMS, np.int64)
+    for grams in letter_grams(text):
+        counts += np.bincount(grams.astype(np.int64), minlength=GRAMS)
     found = np.flatnonzero(counts)
     return found, counts[found] * (100.0 / max(1, counts.sum()))
 
