@@ -28,8 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Stands before the first token of a text.
 NOTHING = -1
 
-# Parts of texts whose ids a task keeps for the next time they occur.
-KEPT_PARTS = 250_000
+# Words whose ids a task keeps for the next time they occur, and pairs of tokens it keeps an answer for.
+KEPT_WORDS = 250_000
+KEPT_PAIRS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,6 +48,7 @@ class Merges:
         self.longest = max(map(len, ranks), default=1)
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.follows: dict[tuple[int, int], bool] = {}
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
 
     def merged(self, piece: bytes, parts: int = 1) -> list[bytes]:
         """``piece`` after merging the lowest-ranked neighbours, leftmost first, down to ``parts``."""
@@ -75,6 +77,8 @@ class Merges:
         """
         key = (left, right)
         if key not in self.follows:
+            if len(self.follows) >= KEPT_PAIRS:
+                self.follows.clear()
             first = left == NOTHING
             self.follows[key] = len(self.merged(self.tokens[right])) == 1 if first else self._border_holds(left, right)
         return self.follows[key]
@@ -109,10 +113,11 @@ class PrefixEncoding:
     def _extend(self, stop: int) -> None:
         """Fill the table up to prefix length ``stop``."""
         merges, data, last = self.merges, self.data, self.last
-        get, follows, longest = merges.ranks.get, merges.follows, merges.longest
+        get, follows, tokens = merges.ranks.get, merges.follows, merges.tokens
         for end in range(len(last) + 1, stop + 1):
-            # Exactly one start fits, mostly one near the end.
-            for start in range(end - 1, max(0, end - longest) - 1, -1):
+            # Exactly one start fits: mostly that of the token before, which grows, else one near the end.
+            grown = end - 1 - len(tokens[last[-1]]) if last else 0
+            for start in itertools.chain((grown,), range(end - 1, max(0, end - merges.longest) - 1, -1)):
                 token = get(data[start:end])
                 if token is None:
                     continue
@@ -166,84 +171,65 @@ class PrefixEncoding:
 
 
 class TextEncoder:
-    """Whole texts to packed ids; remembers the ids of parts that recur.
+    """Whole texts to packed ids; remembers the ids of words that recur.
 
-    Where a single space stands between two visible characters, a split always
-    falls just before it, so a text is first cut at its spaces, and the pattern
-    runs only on parts not seen before. A text with other white space beside a space is
-    split by the pattern as a whole.
+    A split always falls just before a single space that a visible character follows, so
+    texts are cut at their spaces and the pattern runs only on words not seen before. A text with
+    longer runs of white space is split by the pattern as a whole.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.merges = Merges(ranks)
         self.pieces = regex.compile(pattern).findall
         self.simple = pattern == SPLIT_PATTERN
-        self.parts: dict[str, bytes] = {}
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}  # ids of words that stand after a space
         self.table = PrefixEncoding(self.merges)
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces in sorted order, so that each starts from its neighbour's table."""
-        if len(self.known) > KEPT_PARTS:
-            self.known.clear()
-        for piece, data in sorted((p, p.encode("utf-8", "replace")) for p in pieces.difference(self.known)):
-            whole = self.merges.ranks.get(data)
-            if whole is None:
-                self.table.become(data)
-            ids = self.table.ids() if whole is None else [whole]
-            self.known[piece] = np.array(ids, "<u4").tobytes()
-
-    def _joined(self, pieces: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            self._learn(set(pieces))
-            return b"".join(map(self.known.__getitem__, pieces))
-
-    def _parts(self, text: str) -> list[str]:
-        head, *rest = text.split(" ")
-        return [head, *map(" ".__add__, rest)]
-
-    def prepare(self, texts: list[str]) -> None:
-        """Learn the parts of many texts together: sorted, they share longer prefixes."""
-        new: set[str] = set()
-        for text in texts if self.simple else ():
-            new.update(self._parts(text))
-        self._learn_parts({p for p in new.difference(self.parts) if not _beside_space(p)})
-
-    def _split(self, part: str) -> list[str]:
-        """Pieces of a part; a plain word, alone or before one mark, needs no pattern."""
-        if part[1:].isalpha():
-            return [part] if part[0] == " " or part[0].isalpha() else self.pieces(part)
-        if part[-1] in ".,;:" and part[1:-1].isalpha() and (part[0] == " " or part[0].isalpha()):
-            return [part[:-1], part[-1]]
-        return self.pieces(part)
-
-    def _learn_parts(self, new: set[str]) -> None:
-        if len(self.parts) > KEPT_PARTS:
-            self.parts.clear()
-        split = {part: self._split(part) for part in new}
-        self._learn(set(itertools.chain.from_iterable(split.values())))
-        self.parts.update((part, self._joined(pieces)) for part, pieces in split.items())
-
-    def __call__(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if self.simple and text:
-            parts = self._parts(text)
+    def _packed(self, piece: str) -> bytes:
+        data, packed = piece.encode("utf-8", "replace"), self.merges.packed
+        whole = self.merges.ranks.get(data)
+        if whole is not None:
+            return packed[whole]
+        self.table.become(data)
+        return b"".join(map(packed.__getitem__, self.table.ids()))
+
+    def _split(self, word: str) -> list[str]:
+        """Pieces of a space and ``word``; plain letters, alone or before one mark, need no pattern."""
+        if word.isalpha():
+            return [" " + word]
+        if word[-1] in ".,;:" and word[:-1].isalpha():
+            return [" " + word[:-1], word[-1]]
+        return self.pieces(" " + word)
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words in sorted order, so that each starts from its neighbour's table."""
+        if len(self.words) > KEPT_WORDS:  # words in use now are likely to be used again
+            self.words = {word: self.words[word] for word in words.intersection(self.words)}
+        for word in sorted(words.difference(self.words)):
+            if word and not word[0].isspace():
+                self.words[word] = b"".join(map(self._packed, self._split(word)))
+
+    def _by_pattern(self, text: str) -> bytes:
+        pieces = self.pieces(text)
+        ids = {piece: self._packed(piece) for piece in sorted(set(pieces))}
+        return b"".join(map(ids.__getitem__, pieces))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers."""
+        if not self.simple:
+            return [self._by_pattern(text) for text in texts]
+        cut = [text.split(" ") for text in texts]
+        heads = [words.pop(0) for words in cut]
+        self._learn(set().union(*cut))
+        found = []
+        for text, head, words in zip(texts, heads, cut):
             try:
-                return b"".join(map(self.parts.__getitem__, parts))
-            except KeyError:
-                new = set(parts)
-            if not any(map(_beside_space, new)):
-                self._learn_parts(new)
-                return b"".join(map(self.parts.__getitem__, parts))
-        return self._joined(self.pieces(text))
-
-
-def _beside_space(part: str) -> bool:
-    """Whether a part of a text cut at single spaces has white space next to such a space."""
-    inner = part.removeprefix(" ")
-    return not inner or inner[0].isspace() or inner[-1].isspace()
+                rest = b"".join(map(self.words.__getitem__, words))
+            except KeyError:  # white space follows a space
+                found.append(self._by_pattern(text))
+            else:
+                found.append(self._by_pattern(head) + rest)
+        return found
 
 
 def _groups(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str]]:
@@ -272,15 +258,17 @@ def encode(spark: SparkSession, text: Column, ranks_path: str, pattern: str = SP
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _kept(shared.value, "encoder", lambda: TextEncoder(shared.value["ranks"], pattern))
         for batch in texts:
-            packed = []
             for group in _groups(batch.fillna("")):
-                encoder.prepare(group)
-                packed += map(encoder, group)
-            yield pd.Series(packed, dtype=object)
+                yield pd.Series(encoder.encode_all(group), dtype=object)
 
     return ids(text)
 
 
+def unpacked(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     """The bytes that packed ids stand for; NULL ids give NULL."""
     shared = spark.sparkContext.broadcast({"ranks": read_ranks(ranks_path)})
@@ -289,14 +277,29 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     def text(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = _kept(shared.value, "tokens", lambda: {i: t for t, i in shared.value["ranks"].items()})
         for batch in packed:
-            yield pd.Series(
-                [None if p is None else b"".join(map(tokens.__getitem__, np.frombuffer(p, "<u4").tolist())) for p in batch],
-                dtype=object,
-            )
+            yield pd.Series([None if p is None else unpacked(p, tokens) for p in batch], dtype=object)
 
     return text(ids)
 
 
+def encode_and_decode(spark: SparkSession, text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """``token_ids`` of a text column and the bytes ``decoded`` from them, as a struct.
+
+    The same as :func:`encode` and then :func:`decode`, but in one Python worker.
+    """
+    shared = spark.sparkContext.broadcast({"ranks": read_ranks(ranks_path)})
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _kept(shared.value, "encoder", lambda: TextEncoder(shared.value["ranks"], pattern))
+        for batch in texts:
+            for group in _groups(batch.fillna("")):
+                ids = encoder.encode_all(group)
+                yield pd.DataFrame({"token_ids": ids, "decoded": [unpacked(i, encoder.merges.tokens) for i in ids]}, dtype=object)
+
+    return both(text)
+
+
 def tokenised(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """``doc_id, token_ids, n_tokens`` of every row of ``docs (doc_id, text)``.
 

@@ -53,11 +53,10 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of what they decode to."""
-    ids = bpe.tokenised(read_table(spark, folder, "documents"))
-    decoded = bpe.decode(spark, F.col("token_ids"), bpe.default_ranks_path())
-    return ids.select(
-        "doc_id", "n_tokens", _hex_digest("token_ids").alias("ids_sha256"), _hex_digest(decoded).alias("decoded_sha256")
-    )
+    docs = read_table(spark, folder, "documents")
+    coded = docs.select("doc_id", bpe.encode_and_decode(spark, F.col("text"), bpe.default_ranks_path()).alias("c")).select("doc_id", "c.*")
+    n_tokens = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
+    return coded.select("doc_id", n_tokens, _hex_digest("token_ids").alias("ids_sha256"), _hex_digest("decoded").alias("decoded_sha256"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +64,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     learnable = lambda df: df.where(~held_out(F.col("doc_id")))
     model = toxicity.train(learnable(docs), learnable(read_table(spark, folder, "labels")))
-    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
