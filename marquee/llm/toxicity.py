@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import settled
@@ -37,11 +37,14 @@ QUOTED, ADDRESSED = 0.3, 1.25
 # Lengths of the stems that the lexicon may hold: inflected languages rarely repeat a whole word.
 STEMS = (6, 5, 4)
 
+# What is known of a run of characters without a term.
+NO_HITS: list = []
+
 # Different words of a text in which a term by chance is no surprise.
 LONG_TEXT = 200
 
 # Words whose answers, and automaton steps, that a task keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 400_000
 KEPT_STEPS = 300_000
 
 
@@ -137,33 +140,45 @@ class Lexicon:
 
 
 def hit_weight(text: str, start: int, end: int) -> float:
-    """How much a term at ``start:end`` counts, by the words and quotation marks around it."""
+    """How much a term at ``start:end`` of a lower-cased text counts, by the words and quotation marks around it."""
     before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
-    words = {*_WORD.findall(before.lower())[-CONTEXT_WORDS:], *_WORD.findall(after.lower())[:CONTEXT_WORDS]}
+    words = {*_WORD.findall(before)[-CONTEXT_WORDS:], *_WORD.findall(after)[:CONTEXT_WORDS]}
     quoted = any(q in before for q in QUOTES) and any(q in after for q in QUOTES) or bool(words & REPORTING)
     return (QUOTED if quoted else 1.0) * (ADDRESSED if words & ADDRESSING else 1.0)
 
 
-def text_strength(text: str, lexicon: Lexicon, known: dict) -> tuple[float, float]:
+def _places(text: str, run: str) -> Iterator[int]:
+    """Where ``run`` stands between white space or the ends of ``text``."""
+    at = text.find(run)
+    while at >= 0:
+        end = at + len(run)
+        if (not at or text[at - 1].isspace()) and (end == len(text) or text[end].isspace()):
+            yield at
+        at = text.find(run, end)
+
+
+def text_strength(text: str, lexicon: Lexicon, known: dict[str, list]) -> tuple[float, float]:
     """Summed weight of the terms found in a text, and the same thinned out by its length.
 
     Each further hit of a term counts less. A long text holds some term by chance, a short
-    one hardly does. ``known`` keeps the answers for words seen before.
+    one hardly does. ``known`` keeps the terms in runs of visible characters seen before.
     """
-    words = set(_WORD.findall(text.lower()))
+    text = text.lower()
+    runs = set(text.split())
     if len(known) > KEPT_WORDS:
         known.clear()
-    for word in words.difference(known):
-        known[word] = lexicon.near(word)
-    hits = {word: known[word] for word in words if known[word]}
+    for run in runs.difference(known):
+        found = [(*word.span(), lexicon.near(word.group())) for word in _WORD.finditer(run)]
+        known[run] = [hit for hit in found if hit[2]] or NO_HITS
     strength: dict[str, list[float]] = {}
-    for found in _WORD.finditer(text) if hits else ():
-        if hit := hits.get(found.group().lower()):
-            term, edits = hit
-            weight = lexicon.terms[term] * 0.8**edits * hit_weight(text, *found.span())
-            strength.setdefault(term, []).append(weight)
+    for run in runs:
+        if hits := known[run]:
+            for at in _places(text, run):
+                for start, end, (term, edits) in hits:
+                    weight = lexicon.terms[term] * 0.8**edits * hit_weight(text, at + start, at + end)
+                    strength.setdefault(term, []).append(weight)
     total = sum(w / (k + 1) ** 2 for ws in strength.values() for k, w in enumerate(sorted(ws, reverse=True)))
-    return total, total / (1 + len(words) / LONG_TEXT)
+    return total, total / (1 + len(runs) / LONG_TEXT)
 
 
 @dataclass
@@ -223,12 +238,14 @@ def fit_curve(strengths: np.ndarray, toxic: np.ndarray) -> tuple[float, float, f
     return tuple(float(v) for v in w)
 
 
-def _strengths(lexicon: Lexicon, text: Column) -> Column:
+def _strengths(spark: SparkSession, lexicon: Lexicon, text: Column) -> Column:
+    # A Python worker keeps the broadcast value, and with it what it knows of words, from task to task.
+    shared = spark.sparkContext.broadcast((lexicon, {}))
+
     @F.pandas_udf("whole double, thinned double")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict = {}
         for texts in batches:
-            found = [text_strength(t or "", lexicon, known) for t in texts]
+            found = [text_strength(t or "", *shared.value) for t in texts]
             yield pd.DataFrame(found, columns=["whole", "thinned"], dtype=float)
 
     return of_texts(text)
@@ -241,13 +258,13 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> ToxicityMod
     """
     marked = _sampled(docs, labels, rows)
     lexicon = learn_lexicon(marked)
-    seen = marked.select("toxic", _strengths(lexicon, F.col("text")).alias("s")).select("toxic", "s.*").toPandas()
+    seen = marked.select("toxic", _strengths(docs.sparkSession, lexicon, F.col("text")).alias("s")).select("toxic", "s.*").toPandas()
     if seen["toxic"].nunique() < 2:
         return ToxicityModel(lexicon, (0.5, 0.5, -2.0))
     return ToxicityModel(lexicon, fit_curve(seen[["whole", "thinned"]].to_numpy(), seen["toxic"].to_numpy(float)))
 
 
-def toxicity(model: ToxicityModel, text: Column) -> Column:
+def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Score from 0 to 1 of a text column; NULL and empty texts score as texts without a term."""
     whole, thinned, offset = model.weights
 
@@ -255,4 +272,4 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
         return 1 / (1 + F.exp(-(s["whole"] * whole + s["thinned"] * thinned + offset)))
 
     # The array keeps the strengths a value computed once for both uses.
-    return F.transform(F.array(_strengths(model.lexicon, text)), curve)[0]
+    return F.transform(F.array(_strengths(spark, model.lexicon, text)), curve)[0]

@@ -164,7 +164,7 @@ def test_toxicity_catches_misspelling_and_spares_quotation(spark):
     labels = docs.select("doc_id", (F.col("doc_id") >= 150).cast("int").alias("toxic"))
     model = toxicity.train(docs, labels)
     asked = ["you grumblehaed", 'he said the word "grumblehead" aloud', "a fine day", None, ""]
-    found = documents(spark, list(enumerate(asked))).select("doc_id", toxicity.toxicity(model, F.col("text")).alias("s")).collect()
+    found = documents(spark, list(enumerate(asked))).select("doc_id", toxicity.toxicity(spark, model, F.col("text")).alias("s")).collect()
     score = {r.doc_id: r.s for r in found}
     assert score[0] > 0.5 > score[2] == score[3] == score[4] and score[1] < score[0]
 
