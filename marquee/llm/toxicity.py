@@ -73,8 +73,23 @@ class SpellingAutomaton:
                     self.below.append({})
                 node = self.below[node][letter]
             self.ends[node] = term
-        self.start = self._state({0: 0})
-        self.steps: dict[tuple, tuple] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start again with two numbered states: the start and the one without nodes."""
+        self.states: list[tuple] = []
+        self.numbers: dict[tuple, int] = {}
+        self.steps: list[dict[str, int]] = []  # of each state, by letter
+        self.known_steps = 0
+        self._number(self._state({0: 0}))
+        self._number(())
+
+    def _number(self, state: tuple) -> int:
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            self.steps.append({})
+        return self.numbers[state]
 
     def _state(self, nodes: dict[int, int]) -> tuple:
         """``nodes`` and those reached by leaving out letters of a term."""
@@ -98,17 +113,18 @@ class SpellingAutomaton:
 
     def read(self, word: str) -> list[tuple[str, int]]:
         """Every term within the bound of ``word``, with its distance."""
-        state, steps = self.start, self.steps
+        if self.known_steps > KEPT_STEPS:
+            self._forget()
+        at, steps = 0, self.steps
         for letter in word:
-            after = steps.get((state, letter))
+            after = steps[at].get(letter)
             if after is None:
-                if len(steps) > KEPT_STEPS:
-                    steps.clear()
-                after = steps[state, letter] = self._step(state, letter)
-            if not after:
+                after = steps[at][letter] = self._number(self._step(self.states[at], letter))
+                self.known_steps += 1
+            if after == 1:
                 return []
-            state = after
-        return [(self.ends[node], edits) for node, edits in state if node in self.ends]
+            at = after
+        return [(self.ends[node], edits) for node, edits in self.states[at] if node in self.ends]
 
 
 @dataclass
