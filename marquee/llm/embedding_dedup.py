@@ -37,10 +37,19 @@ def _codes(vector: Column, trees: int, bits: int, seed: int) -> Column:
     return codes(vector)
 
 
-def _pairs(ids: np.ndarray, rows: np.ndarray, least: float, most: int) -> pd.DataFrame:
-    """Each row's ``most`` nearest others with a cosine of at least ``least``."""
+def _part_pairs(placed: DataFrame) -> DataFrame:
+    """Every row once for each pair ``i, j`` of parts of its group that its ``own`` part belongs to."""
+    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    paired = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return paired.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+
+
+def _pairs(ids: np.ndarray, rows: np.ndarray, parts: np.ndarray, least: float, most: int) -> pd.DataFrame:
+    """Each row's ``most`` nearest others with a cosine of at least ``least``; two parts are compared with each other only."""
     scores = rows @ rows.T
     np.fill_diagonal(scores, -1.0)
+    if (parts != parts[0]).any():
+        scores[parts[:, None] == parts[None, :]] = -1.0
     order = np.argsort(-scores, axis=1, kind="stable")[:, :most]
     best = np.take_along_axis(scores, order, axis=1)
     at, place = np.nonzero(best >= least)
@@ -57,10 +66,9 @@ def _first_lists(nodes: DataFrame, least: float, trees: int, seed: int) -> DataF
     placed = in_parts(settled(placed, "leaves"), leaf, BLOCK)
 
     def lists(group: pd.DataFrame) -> pd.DataFrame:
-        return _pairs(group["id"].to_numpy(), directions(group["vector"]), least, LIST)
+        return _pairs(group["id"].to_numpy(), directions(group["vector"]), group["own"].to_numpy(), least, LIST)
 
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")
-    grouped = placed.select(*leaf, own, "id", "vector").groupBy(*leaf, "part")
+    grouped = _part_pairs(placed).select(*leaf, "i", "j", "own", "id", "vector").groupBy(*leaf, "i", "j")
     return grouped.applyInPandas(lists, "a long, b long, score double")
 
 
@@ -103,10 +111,7 @@ def _link_counts(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFr
     buckets = max(1, members.count() // BLOCK)
     placed = in_parts(members, ["root"], BLOCK)
     bucket = F.when(F.col("parts") > 1, F.col("root")).otherwise(-1 - F.pmod(F.xxhash64("root"), F.lit(buckets)))
-    own = F.pmod(F.xxhash64("id"), F.col("parts"))
-    paired = placed.withColumns({"bucket": bucket, "own": own})
-    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    paired = paired.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+    paired = _part_pairs(placed.withColumn("bucket", bucket))
 
     def counts(group: pd.DataFrame) -> pd.DataFrame:
         linked = np.zeros(len(group), np.int64)

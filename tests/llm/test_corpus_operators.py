@@ -220,6 +220,16 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903, 904))
 
 
+def vector_table(spark, rows):
+    return spark.createDataFrame([(i, 1, [float(x) for x in row]) for i, row in enumerate(rows)], "id long, label int, vector array<double>")
+
+
+def test_a_group_larger_than_a_block_is_one_component(spark):
+    rows = np.ones(8) + 1e-4 * np.random.default_rng(3).standard_normal((1500, 8))
+    got = embedding_dedup.near_duplicate_vectors(vector_table(spark, rows)).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(1499, 0)} and sum(r.kept for r in got) == 1
+
+
 def test_longest_url_rule_decides(spark):
     urls = ["http://a.com/x", "https://www.Example.com/en/1?q", "https://m.example.com/en/1", "http://com", "http://notexample.net/es/1", "http://x.org/", None, "no scheme", "http://a.com/x"]
     pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, rule string")
