@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, found by refining a neighbour graph.
 
 Each vector starts with the nearest vectors of the same random-projection leaves as neighbours and then
-looks at the neighbours of its neighbours. A list that is full of links may hide more, so it
-is enlarged for the next round. Rounds go on until the links connect no further
-vectors and an audit against a sample compared with everything finds them complete.
+looks at the neighbours of its neighbours. Links join components for good and leave
+the places of a list to vectors of other components, so a list full of links hides nothing. Rounds go on
+until no further link turns up and an audit against a sample compared with everything finds them complete.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.neighbours import directions, usable
-from marquee.llm.shared import connected_components, in_parts, settled
+from marquee.llm.shared import connected_components, in_parts, settled, sized
 
 LIST = 10
+PAIRS = "a long, b long, score double"
 # Vectors compared at once, and those that an audit compares with all rows.
 BLOCK = 1024
 AUDITED = 200
@@ -44,62 +45,111 @@ def _part_pairs(placed: DataFrame) -> DataFrame:
     return paired.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
 
 
-def _pairs(ids: np.ndarray, rows: np.ndarray, parts: np.ndarray, least: float, most: int) -> pd.DataFrame:
-    """Each row's ``most`` nearest others with a cosine of at least ``least``; two parts are compared with each other only."""
-    scores = rows @ rows.T
-    np.fill_diagonal(scores, -1.0)
-    if (parts != parts[0]).any():
-        scores[parts[:, None] == parts[None, :]] = -1.0
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :most]
-    best = np.take_along_axis(scores, order, axis=1)
-    at, place = np.nonzero(best >= least)
-    return pd.DataFrame({"a": ids[at], "b": ids[order[at, place]], "score": best[at, place]})
+def _tied(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each row over the links of a matrix, and the fewest links that hold the groups together."""
+    group, seen, ties = np.arange(len(linked)), np.zeros(len(linked), bool), []
+    for start in np.flatnonzero(linked.any(axis=1)):
+        if seen[start]:
+            continue
+        seen[start], reached = True, [start]
+        for at in reached:
+            new = np.flatnonzero(linked[at] & ~seen)
+            seen[new], group[new] = True, start
+            reached.extend(new)
+            ties.extend((at, k) for k in new)
+    return group, np.array(ties, np.int64).reshape(-1, 2)
 
 
-def _first_lists(nodes: DataFrame, least: float, trees: int, seed: int) -> DataFrame:
-    """Neighbours ``a, b, score`` found inside the leaves of ``trees`` random trees."""
+def _pairs(ids: np.ndarray, scores: np.ndarray, apart: np.ndarray, least: np.ndarray | float, threshold: float) -> list[np.ndarray]:
+    """What to keep of the compared pairs that are ``apart``, as arrays ``a, b, score``.
+
+    Each row keeps its LIST nearest others above ``least`` among those it is linked with, directly or not, and as many
+    among the rest. Links that hold a group together are kept beyond that.
+    """
+    scores = np.where(apart, scores, -2.0)
+    group, ties = _tied(scores >= threshold)
+    joined, better = group[:, None] == group[None, :], scores > least
+    found = [ties]
+    for side in (joined, ~joined) if len(ties) else (~joined,):
+        own = np.where(side & better, scores, -2.0)
+        if len(own) > LIST:
+            near = np.argpartition(-own, LIST - 1, axis=1)[:, :LIST]
+            at, place = np.nonzero(np.take_along_axis(own, near, axis=1) > -2.0)
+            found.append(np.column_stack([at, near[at, place]]))
+        else:
+            found.append(np.argwhere(own > -2.0))
+    a, b = np.concatenate(found).T
+    return [ids[a], ids[b], scores[a, b]]
+
+
+def _first_lists(nodes: DataFrame, least: float, threshold: float, trees: int, seed: int) -> DataFrame:
+    """Neighbours and links ``a, b, score`` found inside the leaves of ``trees`` random trees."""
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     bits = max(0, int(np.ceil(np.log2(largest / BLOCK))) + 1)
     codes = _codes(F.col("vector"), trees, bits, seed)
     leaf = ["label", "size", "tree", "code"]
-    placed = nodes.select("id", "label", F.size("vector").alias("size"), "vector", F.posexplode(codes).alias("tree", "code"))
-    placed = in_parts(settled(placed, "leaves"), leaf, BLOCK)
+    placed = nodes.select("id", "label", F.size("vector").alias("size"), F.posexplode(codes).alias("tree", "code"))
+    placed = in_parts(settled(placed, "leaves"), leaf, BLOCK).join(nodes.select("id", "vector"), "id")
 
     def lists(group: pd.DataFrame) -> pd.DataFrame:
-        return _pairs(group["id"].to_numpy(), directions(group["vector"]), group["own"].to_numpy(), least, LIST)
+        rows, own = directions(group["vector"]), group["own"].to_numpy()
+        apart = ~np.eye(len(rows), dtype=bool)
+        if (own != own[0]).any():
+            apart = own[:, None] != own[None, :]
+        return pd.DataFrame(dict(zip(["a", "b", "score"], _pairs(group["id"].to_numpy(), rows @ rows.T, apart, least, threshold))))
 
     grouped = _part_pairs(placed).select(*leaf, "i", "j", "own", "id", "vector").groupBy(*leaf, "i", "j")
-    return grouped.applyInPandas(lists, "a long, b long, score double")
+    return grouped.applyInPandas(lists, PAIRS)
 
 
-def _shortened(lists: DataFrame, threshold: float) -> DataFrame:
-    """Each vector's nearest neighbours; a list full of links gets twice as much room."""
-    single = lists.groupBy("a", "b").agg(F.max("score").alias("score"))
-    own = Window.partitionBy("a")
-    links = F.count(F.when(F.col("score") >= threshold, 1)).over(own)
-    place = F.row_number().over(own.orderBy(F.desc("score"), "b"))
-    ranked = single.withColumns({"links": links, "place": place})
-    room = F.when(F.col("links") > LIST, 2 * LIST).otherwise(LIST)
-    return ranked.where(F.col("place") <= room).select("a", "b", "score")
+def _shortened(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """``a, b, score, inside``: each vector's nearest neighbours inside its component and as many outside.
 
+    All links found lie inside, so they never take the places of neighbours that may lead to another component.
+    """
+    single = lists.groupBy("a", "b").agg(F.max("score").alias("score"))
+    known = sized(roots)
+    for end in ("a", "b"):
+        root = known.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
+        single = single.join(root, end, "left").withColumn(f"{end}_root", F.coalesce(f"{end}_root", end))
+    placed = single.select("a", "b", "score", (F.col("a_root") == F.col("b_root")).alias("inside"))
+    place = F.row_number().over(Window.partitionBy("a", "inside").orderBy(F.desc("score"), "b"))
+    return placed.withColumn("place", place).where(F.col("place") <= LIST).drop("place")
 
-def _refined(nodes: DataFrame, lists: DataFrame, least: float, threshold: float) -> DataFrame:
-    """One round: every vector is compared with the neighbours of its neighbours."""
-    further = lists.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    asked = lists.join(further, "b").where("a <> c").select(F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct()
-    new = asked.join(lists.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
 
-    @F.pandas_udf("double")
-    def cosine(left: pd.Series, right: pd.Series) -> pd.Series:
-        if not len(left):
-            return pd.Series([], dtype=float)
-        return pd.Series([float(x @ y) for x, y in zip(*(map(lambda v: directions(pd.Series([v]))[0], s) for s in (left, right)))])
+def _refined(nodes: DataFrame, lists: DataFrame, roots: DataFrame, least: float, threshold: float) -> DataFrame:
+    """Pairs ``a, b, score`` of different components that share a neighbour and are nearer than those listed, or linked.
 
-    left = nodes.select(F.col("id").alias("a"), F.col("vector").alias("x"))
-    right = nodes.select(F.col("id").alias("b"), F.col("vector").alias("y"))
-    scored = new.join(left, "a").join(right, "b").select("a", "b", cosine("x", "y").alias("score")).where(F.col("score") >= least)
-    both = scored.union(scored.select("b", "a", "score"))
-    return _shortened(lists.union(both), threshold)
+    A vector meets the neighbours of its neighbours at the neighbour in between, where both vectors are brought.
+    """
+    last = lists.where("not inside").groupBy("a").agg(F.when(F.count("*") >= LIST, F.min("score")).alias("last"))
+    carried = nodes.select("id", "vector").join(roots.withColumnRenamed("node", "id"), "id", "left").join(last.withColumnRenamed("a", "id"), "id", "left")
+    carried = carried.select("id", "vector", F.coalesce("root", "id").alias("root"), F.greatest(F.coalesce("last", F.lit(least)), F.lit(least)).alias("last"))
+    ends = lists.select(F.col("a").alias("via"), F.col("b").alias("id")).union(lists.select(F.col("b").alias("via"), F.col("a").alias("id"))).distinct()
+    buckets = max(1, ends.count() // (4 * BLOCK))
+    bucket = F.when(F.col("parts") > 1, F.col("via")).otherwise(-1 - F.pmod(F.xxhash64("via"), F.lit(buckets)))
+    met = _part_pairs(in_parts(ends, ["via"], BLOCK).withColumn("bucket", bucket)).join(carried, "id")
+
+    def closer(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("via", ignore_index=True)
+        found = []
+        for _, one in group.groupby(group["vector"].map(len).to_numpy()):
+            rows = directions(one["vector"])
+            ids, root, last, own, via = (one[c].to_numpy() for c in ("id", "root", "last", "own", "via"))
+            cuts = np.flatnonzero(np.diff(via)) + 1
+            for k, end in zip([0, *cuts], [*cuts, len(via)]):
+                at = slice(k, end)
+                apart = root[at, None] != root[None, at]
+                if group["i"].iloc[0] != group["j"].iloc[0]:
+                    apart &= own[at, None] != own[None, at]
+                scores = rows[at] @ rows[at].T
+                if (apart & (scores > last[at, None])).any():
+                    found.append(_pairs(ids[at], scores, apart, last[at, None], threshold))
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(["a", "b", "score"], columns))).astype({"a": "int64", "b": "int64", "score": "float64"})
+
+    columns = ["bucket", "i", "j", "own", "via", "id", "root", "last", "vector"]
+    return met.select(*columns).groupBy("bucket", "i", "j").applyInPandas(closer, PAIRS)
 
 
 def _link_counts(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
@@ -174,17 +224,17 @@ def near_duplicate_vectors(
     one = able.select("id", "label", "vector").dropDuplicates(["id"])
     nodes = settled(one.join(classes.select(F.col("first").alias("id"), "copies"), "id"), "vector-nodes")
 
-    lists = None
+    spark = vectors.sparkSession
+    lists, roots = spark.createDataFrame([], PAIRS), spark.createDataFrame([], "node long, root long")
     for attempt in range(attempts):
-        new = _first_lists(nodes, least, trees, attempt)
-        lists = settled(_shortened(new if lists is None else lists.union(new), threshold), "neighbours")
-        joined = -1
+        found = settled(_first_lists(nodes, least, threshold, trees, attempt), "neighbours")
         while True:
-            roots = settled(connected_components(lists.where(F.col("score") >= threshold).select("a", "b")), "roots")
-            before, joined = joined, roots.where("node <> root").count()
-            if joined == before:
+            links = found.where(F.col("score") >= threshold).select("a", "b")
+            roots = settled(connected_components(links.union(roots)), "roots")
+            lists = settled(_shortened(lists.select("a", "b", "score").union(found), roots), "neighbours")
+            found = settled(_refined(nodes, lists, roots, least, threshold), "neighbours")
+            if found.where(F.col("score") >= threshold).isEmpty():
                 break
-            lists = settled(_refined(nodes, lists, least, threshold), "neighbours")
         counts = settled(_link_counts(nodes, roots, threshold), "link-counts")
         if _audited_recall(nodes, counts, threshold) >= recall:
             break

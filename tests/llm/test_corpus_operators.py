@@ -230,6 +230,17 @@ def test_a_group_larger_than_a_block_is_one_component(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(1499, 0)} and sum(r.kept for r in got) == 1
 
 
+def test_one_weak_link_joins_two_dense_groups(spark):
+    rng = np.random.default_rng(4)
+    left, right = np.eye(8)[0], np.eye(8)[0] * 0.9 + np.eye(8)[1] * np.sqrt(1 - 0.81)
+    rows = np.vstack([c + 0.02 * rng.standard_normal((30, 8)) for c in (left, right)])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    assert linked[:30, 30:].any() and linked[:30, :30].all() and linked[30:, 30:].all()
+    got = {r.id: r for r in embedding_dedup.near_duplicate_vectors(vector_table(spark, rows)).collect()}
+    assert all(got[i].component_id == 0 and got[i].n_links == linked[i].sum() - 1 for i in range(60))
+
+
 def test_longest_url_rule_decides(spark):
     urls = ["http://a.com/x", "https://www.Example.com/en/1?q", "https://m.example.com/en/1", "http://com", "http://notexample.net/es/1", "http://x.org/", None, "no scheme", "http://a.com/x"]
     pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, rule string")
