@@ -8,6 +8,8 @@ until no further link turns up and an audit against a sample compared with every
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +22,7 @@ LIST = 10
 PAIRS = "a long, b long, score double"
 # Vectors compared at once, and those that an audit compares with all rows.
 BLOCK = 1024
-AUDITED = 200
+AUDITED = 1000
 
 
 def _codes(vector: Column, trees: int, bits: int, seed: int) -> Column:
@@ -82,13 +84,15 @@ def _pairs(ids: np.ndarray, scores: np.ndarray, apart: np.ndarray, least: np.nda
     return [ids[a], ids[b], scores[a, b]]
 
 
-def _first_lists(nodes: DataFrame, least: float, threshold: float, trees: int, seed: int) -> DataFrame:
+def _first_lists(nodes: DataFrame, threshold: float, trees: int, seed: int) -> DataFrame:
     """Neighbours and links ``a, b, score`` found inside the leaves of ``trees`` random trees."""
-    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    bits = max(0, int(np.ceil(np.log2(largest / BLOCK))) + 1)
-    codes = _codes(F.col("vector"), trees, bits, seed)
+    # Each label is cut by as many planes as its own size needs.
+    sizes = nodes.groupBy("label").agg(F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / BLOCK)) + 1).cast("int").alias("bits"))
+    sizes = settled(sizes, "label-sizes")
+    codes = _codes(F.col("vector"), trees, sizes.agg(F.max("bits")).first()[0] or 0, seed)
     leaf = ["label", "size", "tree", "code"]
     placed = nodes.select("id", "label", F.size("vector").alias("size"), F.posexplode(codes).alias("tree", "code"))
+    placed = placed.join(sized(sizes), "label").withColumn("code", F.pmod("code", F.pow(F.lit(2), "bits").cast("long"))).drop("bits")
     placed = in_parts(settled(placed, "leaves"), leaf, BLOCK).join(nodes.select("id", "vector"), "id")
 
     def lists(group: pd.DataFrame) -> pd.DataFrame:
@@ -96,7 +100,7 @@ def _first_lists(nodes: DataFrame, least: float, threshold: float, trees: int, s
         apart = ~np.eye(len(rows), dtype=bool)
         if (own != own[0]).any():
             apart = own[:, None] != own[None, :]
-        return pd.DataFrame(dict(zip(["a", "b", "score"], _pairs(group["id"].to_numpy(), rows @ rows.T, apart, least, threshold))))
+        return pd.DataFrame(dict(zip(["a", "b", "score"], _pairs(group["id"].to_numpy(), rows @ rows.T, apart, -2.0, threshold))))
 
     grouped = _part_pairs(placed).select(*leaf, "i", "j", "own", "id", "vector").groupBy(*leaf, "i", "j")
     return grouped.applyInPandas(lists, PAIRS)
@@ -117,14 +121,14 @@ def _shortened(lists: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.withColumn("place", place).where(F.col("place") <= LIST).drop("place")
 
 
-def _refined(nodes: DataFrame, lists: DataFrame, roots: DataFrame, least: float, threshold: float) -> DataFrame:
+def _refined(nodes: DataFrame, lists: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a, b, score`` of different components that share a neighbour and are nearer than those listed, or linked.
 
     A vector meets the neighbours of its neighbours at the neighbour in between, where both vectors are brought.
     """
     last = lists.where("not inside").groupBy("a").agg(F.when(F.count("*") >= LIST, F.min("score")).alias("last"))
     carried = nodes.select("id", "vector").join(roots.withColumnRenamed("node", "id"), "id", "left").join(last.withColumnRenamed("a", "id"), "id", "left")
-    carried = carried.select("id", "vector", F.coalesce("root", "id").alias("root"), F.greatest(F.coalesce("last", F.lit(least)), F.lit(least)).alias("last"))
+    carried = carried.select("id", "vector", F.coalesce("root", "id").alias("root"), F.coalesce("last", F.lit(-2.0)).alias("last"))
     ends = lists.select(F.col("a").alias("via"), F.col("b").alias("id")).union(lists.select(F.col("b").alias("via"), F.col("a").alias("id"))).distinct()
     buckets = max(1, ends.count() // (4 * BLOCK))
     bucket = F.when(F.col("parts") > 1, F.col("via")).otherwise(-1 - F.pmod(F.xxhash64("via"), F.lit(buckets)))
@@ -180,7 +184,10 @@ def _link_counts(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFr
 
 
 def _audited_recall(nodes: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """Share of the links of about AUDITED sampled vectors that the graph has, against all rows."""
+    """Mean share of its links that the graph has for a vector, over about AUDITED sampled ones compared with all rows.
+
+    Every vector with links counts the same, so a large group does not hide what small ones lack.
+    """
     share = AUDITED / max(1, nodes.count())
     place = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1_000_000)) / 1e6
     asked = nodes.where(place < share).select("id", "label", "vector").toPandas()
@@ -199,24 +206,20 @@ def _audited_recall(nodes: DataFrame, counts: DataFrame, threshold: float) -> fl
     if not len(asked):
         return 1.0
     truth = nodes.mapInPandas(compared, "id long, links long").groupBy("id").agg(F.sum("links").alias("all"))
-    totals = truth.join(counts, "id", "left").agg(F.sum("all"), F.sum("links")).first()
-    return (totals[1] or 0) / totals[0] if totals[0] else 1.0
+    shares = truth.where(F.col("all") > 0).join(counts, "id", "left").select(F.coalesce(F.col("links") / F.col("all"), F.lit(0.0)).alias("share"))
+    mean = shares.agg(F.avg("share")).first()[0]
+    return 1.0 if mean is None else mean
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.93, trees: int = 8, recall: float = 0.99, attempts: int = 4
-) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, trees: int = 8, recall: float = 0.99) -> DataFrame:
     """``id, n_links, component_id, kept`` for every row of ``vectors (id, label, vector)``.
 
     Vectors of one label link at a cosine of ``threshold``. ``n_links`` counts the other vectors linked
     directly, ``component_id`` is the smallest id reachable over links, ``kept`` marks it. Vectors
     without a label, NULL, zero, or with NULL or non-finite components link with nothing. Equal vectors
-    are compared once and counted in full. If an audit finds less than ``recall`` of the links, the search
-    goes on from ``trees`` more random trees, ``attempts`` times at most.
+    are compared once and counted in full. As long as an audit finds less than ``recall`` of the links of
+    a vector on average, the search goes on from ``trees`` more random trees.
     """
-    # Two vectors that link to a common third are at most twice the linking angle apart, so
-    # neighbours beyond that lead to no link.
-    least = 2 * threshold**2 - 1
     able = vectors.where(usable(F.col("vector")) & F.col("label").isNotNull() & F.col("id").isNotNull())
     value = F.struct(F.xxhash64("label", "vector").alias("a"), F.xxhash64("vector", "label", F.lit(1)).alias("b"))
     values = settled(able.select("id", value.alias("value")).distinct(), "vector-values")
@@ -226,13 +229,13 @@ def near_duplicate_vectors(
 
     spark = vectors.sparkSession
     lists, roots = spark.createDataFrame([], PAIRS), spark.createDataFrame([], "node long, root long")
-    for attempt in range(attempts):
-        found = settled(_first_lists(nodes, least, threshold, trees, attempt), "neighbours")
+    for attempt in itertools.count():
+        found = settled(_first_lists(nodes, threshold, trees, attempt), "neighbours")
         while True:
             links = found.where(F.col("score") >= threshold).select("a", "b")
             roots = settled(connected_components(links.union(roots)), "roots")
             lists = settled(_shortened(lists.select("a", "b", "score").union(found), roots), "neighbours")
-            found = settled(_refined(nodes, lists, roots, least, threshold), "neighbours")
+            found = settled(_refined(nodes, lists, roots, threshold), "neighbours")
             if found.where(F.col("score") >= threshold).isEmpty():
                 break
         counts = settled(_link_counts(nodes, roots, threshold), "link-counts")

@@ -241,6 +241,15 @@ def test_one_weak_link_joins_two_dense_groups(spark):
     assert all(got[i].component_id == 0 and got[i].n_links == linked[i].sum() - 1 for i in range(60))
 
 
+def test_a_large_group_does_not_hide_lost_pairs(spark):
+    rng = np.random.default_rng(5)
+    pairs = np.repeat(rng.standard_normal((20, 64)), 2, axis=0)
+    rows = np.vstack([np.ones((200, 64)), pairs]) + 1e-3 * rng.standard_normal((240, 64))
+    nodes = vector_table(spark, rows).withColumn("copies", F.lit(1).cast("long"))
+    counts = spark.createDataFrame([(i, 199) for i in range(200)], "id long, links long")
+    assert embedding_dedup._audited_recall(nodes, counts, 0.93) == pytest.approx(200 / 240)
+
+
 def test_longest_url_rule_decides(spark):
     urls = ["http://a.com/x", "https://www.Example.com/en/1?q", "https://m.example.com/en/1", "http://com", "http://notexample.net/es/1", "http://x.org/", None, "no scheme", "http://a.com/x"]
     pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, rule string")
