@@ -28,39 +28,80 @@ def topic_vectors(texts: pd.Series) -> np.ndarray:
     return found
 
 
-def fit_topics(docs: DataFrame, rows: int = 2000, topics: int = TOPICS, seed: int = 5) -> tuple[dict, np.ndarray]:
-    """Language means and topic centres from about ``rows`` documents, chosen by the hash of their id.
+def topic_profile(text: Column | str) -> Column:
+    """The topic vector of each text, packed as 32-bit floats."""
 
-    Texts are taken relative to the mean of their language, so a topic is not just a language.
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([row.tobytes() for row in topic_vectors(texts).astype(np.float32)], dtype=object)
+
+    return packed(text)
+
+
+def _relative(profiles: pd.Series, langs: pd.Series, means: dict) -> np.ndarray:
+    """Unpacked profiles less the mean of their language."""
+    rows = np.frombuffer(b"".join(profiles), np.float32).reshape(-1, BUCKETS).astype(np.float64)
+    zero = np.zeros(BUCKETS)
+    return rows - np.array([means.get(lang, zero) for lang in langs]).reshape(-1, BUCKETS)
+
+
+def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (rows @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def _means(profiles: DataFrame, means: dict, centres: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Mean relative profile of all documents of each language, or of each nearest centre if there are centres.
+
+    Every task sums its own documents, so only one row per task and group is shuffled.
     """
-    share = rows / max(1, docs.count())
-    place = F.pmod(F.xxhash64("doc_id", F.lit("topic sample")), F.lit(1_000_000)) / 1e6
-    sample = docs.where(place < share).select("doc_id", "lang", "text").toPandas().sort_values("doc_id", ignore_index=True)
-    vectors = topic_vectors(sample["text"])
-    means = {}
-    for lang, own in sample.fillna({"lang": ""}).groupby("lang"):
-        means[lang] = vectors[own.index].mean(axis=0)
-        vectors[own.index] -= means[lang]
-    rng = np.random.default_rng(seed)
-    centres = vectors[rng.permutation(len(vectors))[:topics]] if len(vectors) else np.zeros((1, BUCKETS))
-    for _ in range(15 if len(vectors) else 0):
-        nearest = (vectors @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
-        centres = np.array([vectors[nearest == k].mean(axis=0) if (nearest == k).any() else c for k, c in enumerate(centres)])
+
+    def summed(batches):
+        sums = {}
+        for batch in batches:
+            rows = _relative(batch["profile"], batch["lang"], means)
+            keys = batch["lang"].to_numpy() if centres is None else _nearest(rows, centres).astype(str)
+            for key in pd.unique(keys):
+                own = rows[keys == key]
+                n, total = sums.get(key, (0, 0.0))
+                sums[key] = n + len(own), total + own.sum(axis=0)
+        if sums:
+            yield pd.DataFrame({"key": list(sums), "n": [n for n, _ in sums.values()], "total": [t for _, t in sums.values()]})
+
+    parts = profiles.select("lang", "profile").mapInPandas(summed, "key string, n long, total array<double>")
+    cells = parts.select("key", "n", F.posexplode("total").alias("bucket", "value")).groupBy("key", "bucket")
+    found = {}
+    for key, bucket, mean in cells.agg(F.sum("value") / F.sum("n")).collect():
+        found.setdefault(key, np.zeros(BUCKETS))[bucket] = mean
+    return found
+
+
+def fit_topics(profiles: DataFrame, topics: int = TOPICS, seed: int = 5) -> tuple[dict, np.ndarray]:
+    """Language means and topic centres of all ``profiles (doc_id, lang, profile)``.
+
+    Texts are taken relative to the mean of their language, so a topic is not just a language. The
+    first centres are documents chosen by the hash of their id.
+    """
+    means = _means(profiles, {})
+    first = profiles.orderBy(F.xxhash64("doc_id", F.lit(seed)), "profile").limit(topics).select("lang", "profile").toPandas()
+    if first.empty:
+        return means, np.zeros((1, BUCKETS))
+    centres = _relative(first["profile"], first["lang"], means)
+    for _ in range(15):
+        moved = _means(profiles, means, centres)
+        before, centres = centres, np.array([moved.get(str(k), c) for k, c in enumerate(centres)])
+        if np.allclose(before, centres, rtol=0, atol=1e-12):
+            break
     return means, centres
 
 
-def topic_of(text: Column, lang: Column, means: dict, centres: np.ndarray) -> Column:
-    """Number of the nearest topic centre of a text column."""
-    zero = np.zeros(BUCKETS)
+def topic_of(profile: Column, lang: Column, means: dict, centres: np.ndarray) -> Column:
+    """Number of the topic centre nearest to a profile."""
 
     @F.pandas_udf("int")
-    def nearest(texts: pd.Series, langs: pd.Series) -> pd.Series:
-        if not len(texts):
-            return pd.Series([], dtype="int32")
-        vectors = topic_vectors(texts) - np.array([means.get(l or "", zero) for l in langs])
-        return pd.Series((vectors @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1).astype(np.int32))
+    def nearest(profiles: pd.Series, langs: pd.Series) -> pd.Series:
+        return pd.Series(_nearest(_relative(profiles, langs, means), centres).astype(np.int32))
 
-    return nearest(text, lang)
+    return nearest(profile, lang)
 
 
 def tempered_targets(cells: DataFrame, margin: str, power: float = 0.7) -> DataFrame:
@@ -109,11 +150,11 @@ def mixed(
     its ``doc_id`` and ``seed`` alone. A NULL source or language is a value of its own, and NULL and
     empty texts are kept with the chance of their cell.
     """
-    means, centres = fit_topics(docs)
     named = [F.coalesce(docs[m].cast("string"), F.lit("")).alias(m) for m in MARGINS[:2]]
     tokens = F.coalesce(F.length(docs["text"]), F.lit(0)).cast("long")
-    topic = topic_of(docs["text"], docs["lang"], means, centres)
-    placed = settled(docs.select(docs["doc_id"], *named, topic.alias("topic"), tokens.alias("tokens")), "mix-documents")
+    profiles = settled(docs.select(docs["doc_id"], *named, tokens.alias("tokens"), topic_profile(docs["text"]).alias("profile")), "mix-profiles")
+    topic = topic_of(F.col("profile"), F.col("lang"), *fit_topics(profiles))
+    placed = settled(profiles.select("doc_id", "source", "lang", topic.alias("topic"), "tokens"), "mix-documents")
     cells = settled(placed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
     fitted = raked(cells, targets or {m: settled(tempered_targets(cells, m), "mix-targets") for m in MARGINS})
     chances = settled(_with_chances(fitted, budget), "mix-chances")

@@ -9,6 +9,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -272,6 +273,16 @@ def test_raking_meets_every_margin(spark):
     assert sums == pytest.approx({"a": 0.25, "b": 0.5, "c": 0.25, "x": 0.25, "y": 0.25, "z": 0.5}, abs=2e-3)
 
 
+def test_language_means_cover_all_documents(spark):
+    texts = [" ".join(words(i, 5)) for i in range(3000)]
+    langs = ["rare" if i % 1500 == 7 else "common" for i in range(3000)]
+    docs = spark.createDataFrame(list(zip(range(3000), langs, texts)), "doc_id long, lang string, text string")
+    means, _ = mixing.fit_topics(docs.select("doc_id", "lang", mixing.topic_profile("text").alias("profile")))
+    expected = mixing.topic_vectors(pd.Series(texts))
+    assert set(means) == {"rare", "common"}
+    assert all(np.allclose(means[lang], expected[np.array(langs) == lang].mean(axis=0), atol=1e-6) for lang in means)
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark):
     import corpus_pipeline
 
