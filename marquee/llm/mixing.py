@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm import bpe
 from marquee.llm.shared import settled, sized
 
 MARGINS = ("source", "lang", "topic")
@@ -145,13 +146,14 @@ def mixed(
 
     The kept documents hold about ``budget`` of all tokens, in the target shares of source,
     language and topic (by default the present ones to the power 0.7). Tokens are
-    counted as characters. A cell that would need more than it has is kept whole and the
+    those of the default byte-pair vocabulary. A cell that would need more than it has is kept whole and the
     rest of the budget spreads over the others. Whether a document is kept depends on the hash of
     its ``doc_id`` and ``seed`` alone. A NULL source or language is a value of its own, and NULL and
     empty texts are kept with the chance of their cell.
     """
     named = [F.coalesce(docs[m].cast("string"), F.lit("")).alias(m) for m in MARGINS[:2]]
-    tokens = F.coalesce(F.length(docs["text"]), F.lit(0)).cast("long")
+    ids = bpe.encode(docs.sparkSession, docs["text"], bpe.default_ranks_path())
+    tokens = (F.octet_length(ids) / 4).cast("long")
     profiles = settled(docs.select(docs["doc_id"], *named, tokens.alias("tokens"), topic_profile(docs["text"]).alias("profile")), "mix-profiles")
     topic = topic_of(F.col("profile"), F.col("lang"), *fit_topics(profiles))
     placed = settled(profiles.select("doc_id", "source", "lang", topic.alias("topic"), "tokens"), "mix-documents")

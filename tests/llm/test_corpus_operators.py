@@ -283,6 +283,12 @@ def test_language_means_cover_all_documents(spark):
     assert all(np.allclose(means[lang], expected[np.array(langs) == lang].mean(axis=0), atol=1e-6) for lang in means)
 
 
+def test_mixing_weighs_documents_by_their_tokens(spark):
+    docs = documents(spark, [(0, "one two three"), (1, "Ünïcödé 漢字"), (2, None), (3, "")])
+    expected = {r.doc_id: r.n_tokens for r in bpe.tokenised(docs).collect()}
+    assert {r.doc_id: r.tokens for r in mixing.mixed(docs).collect()} == expected
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark):
     import corpus_pipeline
 
