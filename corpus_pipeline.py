@@ -38,8 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.tokenised(docs)
+    """Token ids of every document, and whether they decode to its text again."""
+    both = bpe.encode_and_decode(spark, F.col("text"), bpe.default_ranks_path())
+    coded = docs.select("doc_id", "text", both.alias("c")).select("doc_id", "text", "c.*")
+    n_tokens = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "token_ids", n_tokens, same.alias("decodes_to_text"))
 
 
 STAGES = [

@@ -289,6 +289,14 @@ def test_mixing_weighs_documents_by_their_tokens(spark):
     assert {r.doc_id: r.tokens for r in mixing.mixed(docs).collect()} == expected
 
 
+def test_the_token_stage_decodes_every_text(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, odd_texts())
+    got = corpus_pipeline.tokenise(spark, docs, "")
+    assert got.where("decodes_to_text").count() == docs.count()
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark):
     import corpus_pipeline
 
