@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,34 @@ def in_parts(df: DataFrame, keys: list[str], most: int) -> DataFrame:
     return df.join(parts, keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
 
 
+def joined_digests(df: DataFrame, keys: list[str], piece: Column, separator: str) -> DataFrame:
+    """SHA-256 of every group's pieces of text, joined by ``separator``: ``keys`` and ``sha256``.
+
+    The rows of a group must follow each other in one partition, in order. They stream through
+    the task, so a group may be of any size. Keys are integers and never NULL.
+    """
+    types = ", ".join(f"{key} {df.schema[key].dataType.simpleString()}" for key in keys)
+    between = separator.encode()
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, digest = None, None
+        for batch in batches:
+            done = []
+            for *key, text in batch.itertuples(index=False, name=None):
+                if key != current:
+                    if digest:
+                        done.append((*current, digest.hexdigest()))
+                    current, digest = key, hashlib.sha256()
+                else:
+                    digest.update(between)
+                digest.update(text.encode())
+            yield pd.DataFrame(done, columns=[*keys, "sha256"])
+        if digest:
+            yield pd.DataFrame([(*current, digest.hexdigest())], columns=[*keys, "sha256"])
+
+    return df.select(*keys, piece.alias("piece")).mapInPandas(digests, f"{types}, sha256 string")
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
