@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, embedding_dedup, language_id, line_dedup, mixing, neighbours, passages, simhash, toxicity, url_rules
+from marquee.llm import bpe, embedding_dedup, language_id, line_dedup, mixing, neighbours, passages, personal_data, simhash, toxicity, url_rules
 from marquee.llm.shared import held_out, read_table
 
 # Addresses to keep and to drop: action and host/path.
@@ -91,3 +91,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out(F.col("doc_id"))))
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language_id.predict(model, F.col("text")).alias("p"))
     return found.select("doc_id", "held_out", "p.*")
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by kind in the usual order, then start."""
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    order = lambda s: F.struct(F.array_position(kinds, s["kind"]).alias("at"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
+    text = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.array_join(F.transform(F.array_sort(F.transform(spans, order)), text), ",")
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the fixed forms, and all spans."""
+    found = personal_data.personal_data(read_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, _hex_digest(_span_list(F.col("fixed"))).alias("base_sha256"), _span_list(F.concat("fixed", "learned")).alias("spans"))
