@@ -104,5 +104,6 @@ def _span_list(spans: Column) -> Column:
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the fixed forms, and all spans."""
     found = personal_data.personal_data(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    kinds = F.col("fixed.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, _hex_digest(_span_list(F.col("fixed"))).alias("base_sha256"), _span_list(F.concat("fixed", "learned")).alias("spans"))
