@@ -14,6 +14,7 @@ LANGUAGE_FIELD = 3
 TITLE_FIELD = 4
 REVENUE_FIELD = 8
 VOTE_FIELD = 12
+GENRES_FIELD = 13
 YEAR_FIELD = 18
 
 # Field 3 of a header line holds exactly this text.

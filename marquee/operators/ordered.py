@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -45,10 +46,29 @@ def ordered_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str], n_chu
     return materialize(ranged.withColumn(CHUNK, F.spark_partition_id()))
 
 
-def _before_chunk(by: Sequence[str]) -> Window:
+def before_chunk(by: Sequence[str]) -> Window:
     return Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_neighbour(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], column: str, name: str, step: int, n_chunks: int | None = None
+) -> DataFrame:
+    """Add ``name``: ``column`` of the row before (``step`` -1) or after (1) in the same ``by`` group; NULL at its end.
+
+    Each chunk looks among its own rows; for its outermost row a table of one row per
+    chunk holds what the next chunk ends with. So one group may hold any share of the rows.
+    """
+    chunks = ordered_chunks(df, by, order, n_chunks)
+    row = F.struct(*by, *order, F.col(column).alias("_value"))
+    shift, outermost = (F.lag, F.max) if step < 0 else (F.lead, F.min)
+    edges = chunks.groupBy(CHUNK).agg(outermost(row).alias("_edge"))
+    edges = edges.select(CHUNK, shift("_edge").over(Window.orderBy(CHUNK)).alias("_edge"))
+    near = chunks.withColumn("_near", shift(row).over(Window.partitionBy(CHUNK).orderBy(*by, *order)))
+    near = near.join(F.broadcast(edges), CHUNK).withColumn("_near", F.coalesce("_near", "_edge"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col("_near")[c]) for c in by])
+    return near.select(*df.columns, F.when(same, F.col("_near._value")).alias(name))
+
+
 def number_within(
     df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "line_no", n_chunks: int | None = None
 ) -> DataFrame:
@@ -59,7 +79,7 @@ def number_within(
     offsets = (
         chunks.groupBy(*by, CHUNK)
         .agg(F.count(F.lit(1)).alias("_size"))
-        .select(*by, CHUNK, F.coalesce(F.sum("_size").over(_before_chunk(by)), F.lit(0)).alias("_offset"))
+        .select(*by, CHUNK, F.coalesce(F.sum("_size").over(before_chunk(by)), F.lit(0)).alias("_offset"))
     )
     joined = numbered.join(offsets, [*by, CHUNK])
     return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name))
@@ -82,7 +102,7 @@ def running_extrema(stats: DataFrame, n_chunks: int | None = None) -> DataFrame:
     )
     totals = chunks.groupBy("era", CHUNK).agg(*[pick[c](c).alias(c) for c in columns])
     carried = totals.select(
-        "era", CHUNK, *[pick[c](c).over(_before_chunk(["era"])).alias(f"_in_{c}") for c in columns]
+        "era", CHUNK, *[pick[c](c).over(before_chunk(["era"])).alias(f"_in_{c}") for c in columns]
     )
     joined = local.join(carried, ["era", CHUNK])
 
@@ -156,7 +176,7 @@ def carried_title_stats(counted: DataFrame, n_chunks: int | None = None) -> Data
         "era",
         CHUNK,
         F.collect_list(F.struct(F.col(CHUNK).alias("k"), F.col("g.a").alias("a"), F.col("g.b").alias("b")))
-        .over(_before_chunk(["era"]))
+        .over(before_chunk(["era"]))
         .alias("_earlier"),
     )
     starts = earlier.select("era", CHUNK, F.expr(_COMPOSE.format(arr="_earlier")).getField("a").alias("q_in"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import approx, movies, report, stats, validate
-from marquee.plans import incremental, jobs
+from marquee.operators import approx, cubes, file_diff, history, movies, report, stats, validate
+from marquee.plans import day_summaries, incremental, jobs
 from marquee.session import fresh_path, shared_dir
 from marquee.sources import results, store
 from marquee.sources import catalog
@@ -353,3 +353,46 @@ def published_movie_results(spark: SparkSession, folder: str) -> DataFrame:
     """Job 1's results as six era files in a folder with a plain path, over any earlier ones."""
     root = f"{shared_dir(spark)}/marquee/published-movie-stats"
     return results.read_result_files(spark, results.publish_era_files(formatted_stats_lines(spark, folder), root))
+
+
+# Days that a span of the day summaries covers.
+SPAN_DAYS = 30
+
+
+def movie_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every movie with the time it held, written to a new shared folder."""
+    path = fresh_path(spark, "movie-history")
+    history.movie_history(_visible(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stats_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's statistics over the movies as they stood at the end of each load day."""
+    return history.stats_by_load_day(_visible(spark, folder))
+
+
+def day_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles, movies and title lengths of every span of :data:`SPAN_DAYS` days, from stored summaries."""
+    root = fresh_path(spark, "day-sketches")
+    day_summaries.summarise_pending_days(_visible(spark, folder), root, DAYS_PER_RUN)
+    return day_summaries.span_report(spark, root, SPAN_DAYS)
+
+
+def upload_file_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies that each export file adds, removes or changes against the one before it."""
+    return file_diff.upload_file_diff(_uploads(spark, folder))
+
+
+def file_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that visible catalogue files lost on their way into the store."""
+    return movies.file_completeness(_visible(spark, folder))
+
+
+def era_genre_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 1's statistics by era, language and genre, with every subtotal."""
+    return cubes.era_genre_cube(_visible(spark, folder))
+
+
+def frequent_trait_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Eras, languages, genres, companies and countries that one movie in 200 or more have together."""
+    return cubes.frequent_trait_sets(movies.current_movies(_visible(spark, folder)))

@@ -12,11 +12,13 @@ lines that arrive late, or on a day still filling, are never missed, and a rerun
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.time import day_of
 from marquee.operators.stats import both_jobs_lines, mean_and_deviation
 from marquee.session import new_version
 from marquee.sources.catalog import visible_lines
@@ -26,11 +28,7 @@ STATE = "state"
 DAYS_SCHEMA = "day date, n_lines bigint, version bigint, applied_at timestamp"
 KEYS = ["era", "language"]
 
-
-def day_of(ts: Column | str) -> Column:
-    """UTC calendar day of a load time."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+Summary = Callable[[DataFrame], DataFrame]
 
 
 def partial_state(lines: DataFrame) -> DataFrame:
@@ -87,13 +85,13 @@ def pending_days(lines: DataFrame, root: str) -> dict[dt.date, int]:
     return {r.day: r.n for r in changed.orderBy("day").collect()}
 
 
-def apply_days(lines: DataFrame, root: str, days: dict[dt.date, int]) -> int:
+def apply_days(lines: DataFrame, root: str, days: dict[dt.date, int], summary: Summary | None = None) -> int:
     """Compute the partials of ``days`` anew, replacing what the state had of them; returns the version."""
     spark = lines.sparkSession
     start = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
     end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     window = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
-    partial = partial_state(lines.where(window & day_of("loaded_at").isin(list(days))))
+    partial = (summary or partial_state)(lines.where(window & day_of("loaded_at").isin(list(days))))
     version = new_version()
     partial.write.mode("errorifexists").parquet(f"{root}/{STATE}/version={version}")
     now = dt.datetime.now(dt.timezone.utc)
@@ -102,11 +100,14 @@ def apply_days(lines: DataFrame, root: str, days: dict[dt.date, int]) -> int:
     return version
 
 
-def apply_pending_days(lines: DataFrame, root: str, days_per_run: int = 1) -> list[dt.date]:
-    """Apply every new or changed day, ``days_per_run`` days per Spark job; returns those days."""
+def apply_pending_days(lines: DataFrame, root: str, days_per_run: int = 1, summary: Summary | None = None) -> list[dt.date]:
+    """Apply every new or changed day, ``days_per_run`` days per Spark job; returns those days.
+
+    ``summary`` turns lines into what is stored of their days, :func:`partial_state` unless given.
+    """
     pending = list(pending_days(lines, root).items())
     for i in range(0, len(pending), max(1, days_per_run)):
-        apply_days(lines, root, dict(pending[i : i + days_per_run]))
+        apply_days(lines, root, dict(pending[i : i + days_per_run]), summary)
     return [day for day, _ in pending]
 
 
