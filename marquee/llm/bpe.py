@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.shared import kept_in_worker
+
 # How these vocabularies split a text before merging; no token crosses a split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -29,7 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NOTHING = -1
 
 # Words whose ids a task keeps for the next time they occur, and pairs of tokens it keeps an answer for.
+# Longer words are forgotten with their texts: in scripts without spaces whole paragraphs are words.
 KEPT_WORDS = 250_000
+LONGEST_KEPT_WORD = 64
 KEPT_PAIRS = 500_000
 
 
@@ -229,6 +233,8 @@ class TextEncoder:
                 found.append(self._by_pattern(text))
             else:
                 found.append(self._by_pattern(head) + rest)
+        for word in {word for words in cut for word in words if len(word) > LONGEST_KEPT_WORD}:
+            self.words.pop(word, None)
         return found
 
 
@@ -238,13 +244,6 @@ def _groups(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str]]:
         yield group.tolist()
 
 
-def _kept(vocabulary: dict, name: str, build) -> object:
-    """``build()``, made once for each Python worker beside the broadcast vocabulary."""
-    if name not in vocabulary:
-        vocabulary[name] = build()
-    return vocabulary[name]
-
-
 def encode(spark: SparkSession, text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column, packed as little-endian unsigned 32-bit integers.
 
@@ -256,7 +255,7 @@ def encode(spark: SparkSession, text: Column, ranks_path: str, pattern: str = SP
 
     @F.pandas_udf("binary")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _kept(shared.value, "encoder", lambda: TextEncoder(shared.value["ranks"], pattern))
+        encoder = kept_in_worker(shared.value, "encoder", lambda: TextEncoder(shared.value["ranks"], pattern))
         for batch in texts:
             for group in _groups(batch.fillna("")):
                 yield pd.Series(encoder.encode_all(group), dtype=object)
@@ -275,7 +274,7 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def text(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = _kept(shared.value, "tokens", lambda: {i: t for t, i in shared.value["ranks"].items()})
+        tokens = kept_in_worker(shared.value, "tokens", lambda: {i: t for t, i in shared.value["ranks"].items()})
         for batch in packed:
             yield pd.Series([None if p is None else unpacked(p, tokens) for p in batch], dtype=object)
 
@@ -291,7 +290,7 @@ def encode_and_decode(spark: SparkSession, text: Column, ranks_path: str, patter
 
     @F.pandas_udf("token_ids binary, decoded binary")
     def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _kept(shared.value, "encoder", lambda: TextEncoder(shared.value["ranks"], pattern))
+        encoder = kept_in_worker(shared.value, "encoder", lambda: TextEncoder(shared.value["ranks"], pattern))
         for batch in texts:
             for group in _groups(batch.fillna("")):
                 ids = encoder.encode_all(group)

@@ -136,7 +136,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     return repeats.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("line_no")).alias("gone"))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = 5, counts: bool = True) -> DataFrame:
     """``docs`` with every line gone from ``text`` that an earlier line repeats.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. Lines are compared in lower case
@@ -145,19 +145,19 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     word is exchanged, added or missing. Lines are judged on the texts as given, so a line also goes if
     the earlier line goes itself. Lines without a word stay, and so does every row: a text whose lines
     all go is left empty, a NULL text stays NULL. Rows without ``doc_id`` come first in order. Rows
-    repeated whole count as one and get the same result. Two columns are added: ``n_lines`` and
-    ``n_removed``.
+    repeated whole count as one and get the same result. With ``counts``, two columns are
+    added, ``n_lines`` and ``n_removed``, in place of any that ``docs`` has under these names.
     """
     gone = settled(repeated_lines(docs, min_words), "line-repeats")
     gone = sized(gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"), F.col("gone").alias("_gone")), "_gone")
     same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (F.xxhash64(docs["text"]) == gone["_gone_hash"])
     lines = F.split(docs["text"], "\n")
-    ends = F.concat(F.array(F.lit(-1)), F.col("_gone"), F.array(F.size(lines)))
+    ends = F.concat(F.array(F.lit(-1)), gone["_gone"], F.array(F.size(lines)))
     between = F.transform(
-        F.sequence(F.lit(1), F.size("_gone") + 1),
+        F.sequence(F.lit(1), F.size(gone["_gone"]) + 1),
         lambda k: F.slice(lines, F.element_at(ends, k) + 2, F.element_at(ends, k + 1) - F.element_at(ends, k) - 1),
     )
-    text = F.when(F.col("_gone").isNull(), docs["text"]).otherwise(F.array_join(F.flatten(between), "\n"))
-    kept = [text.alias(c) if c == "text" else docs[c] for c in docs.columns]
-    n_removed = F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed")
-    return docs.join(gone, same, "left").select(*kept, F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), n_removed)
+    text = F.when(gone["_gone"].isNull(), docs["text"]).otherwise(F.array_join(F.flatten(between), "\n"))
+    added = [F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size(gone["_gone"]), F.lit(0)).alias("n_removed")] if counts else []
+    kept = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if not counts or c not in ("n_lines", "n_removed")]
+    return docs.join(gone, same, "left").select(*kept, *added)

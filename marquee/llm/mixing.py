@@ -7,36 +7,59 @@ probabilities that give those weights, so the sample has the target mix in expec
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import tiktoken
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import bpe
-from marquee.llm.shared import settled, sized
+from marquee.llm.shared import kept_in_worker, settled, sized
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 6
 BUCKETS = 256
 
 
-def topic_vectors(texts: pd.Series) -> np.ndarray:
-    """Share of each hashed word in every text, square-rooted so that common words do not rule."""
-    found = np.zeros((len(texts), BUCKETS))
-    for k, text in enumerate(texts):
-        words = pd.util.hash_array(np.array((text or "").lower().split() or [""], dtype=object)) % BUCKETS
-        found[k] = np.sqrt(np.bincount(words.astype(np.int64), minlength=BUCKETS) / len(words))
-    return found
+class TokenCounter:
+    """Token ids of texts as an array, by the library's own encoder.
+
+    It gives up on some very long runs of white space; those texts go to the encoder of :mod:`marquee.llm.bpe`, whose
+    ids are the same.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.slow = ranks, None
+        self.fast = tiktoken.Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            self.slow = self.slow or bpe.TextEncoder(self.ranks)
+            return np.frombuffer(self.slow.encode_all([text])[0], "<u4")
+
+
+def topic_vector(ids: np.ndarray) -> np.ndarray:
+    """Share of each hashed token in a text, square-rooted so that common tokens do not rule."""
+    buckets = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) % np.uint64(2**61 - 1) % np.uint64(BUCKETS)
+    return np.sqrt(np.bincount(buckets.astype(np.int64), minlength=BUCKETS) / max(1, len(ids))).astype(np.float32)
 
 
-def topic_profile(text: Column | str) -> Column:
-    """The topic vector of each text, packed as 32-bit floats."""
+def measured(spark: SparkSession, text: Column, ranks_path: str) -> Column:
+    """``tokens`` of each text and its topic vector ``profile``, packed, from one encoding."""
+    shared = spark.sparkContext.broadcast({"ranks": bpe.read_ranks(ranks_path)})
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([row.tobytes() for row in topic_vectors(texts).astype(np.float32)], dtype=object)
+    @F.pandas_udf("tokens long, profile binary")
+    def measures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        counter = kept_in_worker(shared.value, "counter", lambda: TokenCounter(shared.value["ranks"]))
+        for texts in batches:
+            rows = [(len(ids), topic_vector(ids).tobytes()) for ids in (counter.ids(text or "") for text in texts)]
+            yield pd.DataFrame(rows, columns=["tokens", "profile"])
 
-    return packed(text)
+    return measures(text)
 
 
 def _relative(profiles: pd.Series, langs: pd.Series, means: dict) -> np.ndarray:
@@ -152,9 +175,8 @@ def mixed(
     empty texts are kept with the chance of their cell.
     """
     named = [F.coalesce(docs[m].cast("string"), F.lit("")).alias(m) for m in MARGINS[:2]]
-    ids = bpe.encode(docs.sparkSession, docs["text"], bpe.default_ranks_path())
-    tokens = (F.octet_length(ids) / 4).cast("long")
-    profiles = settled(docs.select(docs["doc_id"], *named, tokens.alias("tokens"), topic_profile(docs["text"]).alias("profile")), "mix-profiles")
+    both = measured(docs.sparkSession, docs["text"], bpe.default_ranks_path())
+    profiles = settled(docs.select(docs["doc_id"], *named, both.alias("m")).select("doc_id", *MARGINS[:2], "m.*"), "mix-profiles")
     topic = topic_of(F.col("profile"), F.col("lang"), *fit_topics(profiles))
     placed = settled(profiles.select("doc_id", "source", "lang", topic.alias("topic"), "tokens"), "mix-documents")
     cells = settled(placed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mix-cells")

@@ -2,8 +2,9 @@
 
 Trees are fitted on a bounded sample and index every vector. A query walks all trees through
 one priority queue, so the leaves it came closest to are searched first, whichever tree they are in.
-In each leaf the query is compared exactly, in double precision, with the vectors there;
-only the best few of every leaf go on.
+In each leaf the query is compared exactly, in double precision, with the vectors there. The leaves
+are searched in a few rounds, each several times larger than the one before; a later round only
+returns vectors nearer than the nearest ones so far, so what a query returns hardly grows with the table.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ SAMPLE = 20_000
 LEAF = 400
 # Vectors of one leaf that one comparison takes; a fuller leaf is cut into blocks.
 BLOCK = 1000
+# Leaves that a query searches before its nearest vectors are first compared, and how many times as many by the next time.
+FIRST_LEAVES = 8
+MORE_LEAVES = 4
 
 
 def usable(vector: Column) -> Column:
@@ -158,8 +162,26 @@ def _nearest_of_one_length(vectors: DataFrame, rows: int, k: int, trees: int, se
     blocks = base.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block")
     base = base.join(blocks, "leaf").select("leaf", own_block, "id", "vector")
-    asked = vectors.where("asks").select("id", "vector", F.explode(visited("vector")).alias("leaf"))
-    asked = asked.join(blocks, "leaf").select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "vector")
+    asked = settled(vectors.where("asks").select("id", "vector", visited("vector").alias("leaves")), "leaf-queries")
+    found, start, stop = None, 0, FIRST_LEAVES
+    while start < visits:
+        found = settled(_ranked(_searched(asked, base, blocks, found, start, stop, k), found, k), "neighbours")
+        start, stop = stop, stop * MORE_LEAVES
+    return found.select("query_id", "rank", "id", "score")
+
+
+def _searched(asked: DataFrame, base: DataFrame, blocks: DataFrame, found: DataFrame | None, start: int, stop: int, k: int) -> DataFrame:
+    """``query_id, id, score`` of the nearest vectors in the queries' leaves from ``start`` to ``stop``.
+
+    Of each block only the ``k`` nearest are returned, and none that is farther than the ``k`` that a query has already.
+    """
+    queries = asked.select("id", "vector", F.explode(F.slice("leaves", start + 1, stop - start)).alias("leaf"))
+    if found:
+        bars = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+        queries = queries.join(bars, "id", "left")
+    else:
+        queries = queries.withColumn("bar", F.lit(None).cast("double"))
+    queries = queries.join(blocks, "leaf").select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "vector", F.coalesce("bar", F.lit(-2.0)).alias("bar"))
 
     def best(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
@@ -171,11 +193,15 @@ def _nearest_of_one_length(vectors: DataFrame, rows: int, k: int, trees: int, se
         order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         table = pd.DataFrame({"query_id": np.repeat(asking, order.shape[1]), "id": ids[order].ravel()})
         table["score"] = np.take_along_axis(scores, order, axis=1).ravel()
-        return table[table["score"] > -np.inf]
+        # Room for the last digit, which may differ with the block a score was computed in.
+        return table[table["score"] >= np.repeat(queries["bar"].to_numpy() - 1e-12, order.shape[1])]
+
+    return queries.groupBy("leaf", "block").cogroup(base.groupBy("leaf", "block")).applyInPandas(best, "query_id long, id long, score double")
+
 
-    scored = asked.groupBy("leaf", "block").cogroup(base.groupBy("leaf", "block")).applyInPandas(best, "query_id long, id long, score double")
-    # The last digit of a score may differ with the block it was computed in.
-    single = scored.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+def _ranked(scored: DataFrame, found: DataFrame | None, k: int) -> DataFrame:
+    """The ``k`` nearest of both tables for every query."""
+    both = scored.union(found.select("query_id", "id", "score")) if found else scored
+    single = both.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 13)), "id")
-    ranked = single.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "id", "score")
+    return single.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,13 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_in_worker(shared: dict, name: str, build: Callable[[], object]) -> object:
+    """``build()``, made once for each Python worker and kept in ``shared``, a broadcast dictionary of plain values."""
+    if name not in shared:
+        shared[name] = build()
+    return shared[name]
+
+
 # What a broadcast join side may hold: rows, and values in the array column of those rows.
 BROADCAST_ROWS = 200_000
 BROADCAST_VALUES = 4_000_000

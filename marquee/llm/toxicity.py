@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import settled
+from marquee.llm.shared import kept_in_worker, settled
 
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 WORD_BREAK = r"[^\p{L}\p{M}]+"
@@ -43,8 +43,9 @@ NO_HITS: list = []
 # Different words of a text in which a term by chance is no surprise.
 LONG_TEXT = 200
 
-# Words whose answers, and automaton steps, that a task keeps.
-KEPT_WORDS = 400_000
+# Runs of characters whose answers, and automaton steps, that a task keeps. Longer runs are looked up anew in each text.
+KEPT_RUNS = 400_000
+LONGEST_KEPT_RUN = 64
 KEPT_STEPS = 300_000
 
 
@@ -181,7 +182,7 @@ def text_strength(text: str, lexicon: Lexicon, known: dict[str, list]) -> tuple[
     """
     text = text.lower()
     runs = set(text.split())
-    if len(known) > KEPT_WORDS:
+    if len(known) > KEPT_RUNS:
         known.clear()
     for run in runs.difference(known):
         found = [(*word.span(), lexicon.near(word.group())) for word in _WORD.finditer(run)]
@@ -193,6 +194,9 @@ def text_strength(text: str, lexicon: Lexicon, known: dict[str, list]) -> tuple[
                 for start, end, (term, edits) in hits:
                     weight = lexicon.terms[term] * 0.8**edits * hit_weight(text, at + start, at + end)
                     strength.setdefault(term, []).append(weight)
+    for run in runs:
+        if len(run) > LONGEST_KEPT_RUN:
+            del known[run]
     total = sum(w / (k + 1) ** 2 for ws in strength.values() for k, w in enumerate(sorted(ws, reverse=True)))
     return total, total / (1 + len(runs) / LONG_TEXT)
 
@@ -255,13 +259,16 @@ def fit_curve(strengths: np.ndarray, toxic: np.ndarray) -> tuple[float, float, f
 
 
 def _strengths(spark: SparkSession, lexicon: Lexicon, text: Column) -> Column:
-    # A Python worker keeps the broadcast value, and with it what it knows of words, from task to task.
-    shared = spark.sparkContext.broadcast((lexicon, {}))
+    # A Python worker keeps the broadcast value, and with it what it knows of words, from task to task. Only plain
+    # values are broadcast; the functions that read them travel with the job.
+    shared = spark.sparkContext.broadcast({"terms": lexicon.terms, "plain": lexicon.plain, "known": {}})
 
     @F.pandas_udf("whole double, thinned double")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        value = shared.value
+        words = kept_in_worker(value, "lexicon", lambda: Lexicon(value["terms"], value["plain"]))
         for texts in batches:
-            found = [text_strength(t or "", *shared.value) for t in texts]
+            found = [text_strength(t or "", words, value["known"]) for t in texts]
             yield pd.DataFrame(found, columns=["whole", "thinned"], dtype=float)
 
     return of_texts(text)

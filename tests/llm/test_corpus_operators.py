@@ -9,7 +9,6 @@ import os
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -277,14 +276,15 @@ def test_language_means_cover_all_documents(spark):
     texts = [" ".join(words(i, 5)) for i in range(3000)]
     langs = ["rare" if i % 1500 == 7 else "common" for i in range(3000)]
     docs = spark.createDataFrame(list(zip(range(3000), langs, texts)), "doc_id long, lang string, text string")
-    means, _ = mixing.fit_topics(docs.select("doc_id", "lang", mixing.topic_profile("text").alias("profile")))
-    expected = mixing.topic_vectors(pd.Series(texts))
+    means, _ = mixing.fit_topics(docs.select("doc_id", "lang", mixing.measured(spark, F.col("text"), bpe.default_ranks_path()).alias("m")).select("doc_id", "lang", "m.profile"))
+    counter = mixing.TokenCounter(bpe.read_ranks(bpe.default_ranks_path()))
+    expected = np.array([mixing.topic_vector(counter.ids(text)) for text in texts])
     assert set(means) == {"rare", "common"}
     assert all(np.allclose(means[lang], expected[np.array(langs) == lang].mean(axis=0), atol=1e-6) for lang in means)
 
 
 def test_mixing_weighs_documents_by_their_tokens(spark):
-    docs = documents(spark, [(0, "one two three"), (1, "Ünïcödé 漢字"), (2, None), (3, "")])
+    docs = documents(spark, [(0, "one two three"), (1, "Ünïcödé 漢字"), (2, None), (3, ""), (4, " " * 1_000_000)])
     expected = {r.doc_id: r.n_tokens for r in bpe.tokenised(docs).collect()}
     assert {r.doc_id: r.tokens for r in mixing.mixed(docs).collect()} == expected
 
