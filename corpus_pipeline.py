@@ -23,7 +23,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out lines that an earlier line repeats; every document stays."""
-    kept = line_dedup.without_repeated_lines(docs).select(*docs.columns)
+    kept = line_dedup.without_repeated_lines(docs, counts=False)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
