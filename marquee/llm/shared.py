@@ -27,6 +27,11 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def expect_long_texts(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand at a time; ten thousand whole texts, Spark's default, fill a small worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def kept_in_worker(shared: dict, name: str, build: Callable[[], object]) -> object:
     """``build()``, made once for each Python worker and kept in ``shared``, a broadcast dictionary of plain values."""
     if name not in shared:
