@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import bpe, language_id, line_dedup, mixing, simhash
-from marquee.llm.shared import held_out, read_table, settled
+from marquee.llm.shared import expect_long_texts, held_out, read_table, settled
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language; ``lang`` becomes the one found."""
+    expect_long_texts(spark)
     model = language_id.train(docs.where(~held_out(F.col("doc_id"))))
     found = docs.withColumn("lang", language_id.predict(model, F.col("text"))["lang_pred"])
     return found.where(F.col("lang") != language_id.UNDETERMINED)
@@ -29,16 +30,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    expect_long_texts(spark)
     return simhash.drop_near_copies(docs, shingle=4, radius=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents to the target shares of sources, languages and topics."""
+    expect_long_texts(spark)
     return mixing.mixture(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
+    expect_long_texts(spark)
     both = bpe.encode_and_decode(spark, F.col("text"), bpe.default_ranks_path())
     coded = docs.select("doc_id", "text", both.alias("c")).select("doc_id", "text", "c.*")
     n_tokens = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
