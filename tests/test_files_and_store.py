@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lines import catalog_line, lines_frame
 from marquee.operators import report, stats, validate
+from marquee.operators.file_diff import upload_file_diff
 from marquee.plans import jobs
 from marquee.sources import results, store
 from marquee.sources.catalog import read_text_folder, scan_visible_lines
@@ -352,3 +353,25 @@ def read_table_lines(spark, data_dir):
     from marquee.sources.catalog import catalog_lines, visible_lines
 
     return visible_lines(catalog_lines(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_export_differences_against_the_file_before(spark):
+    def movie(movie_id, **fields):
+        return movie_id + catalog_line(**fields)
+
+    first = "\r\n".join([movie("1"), movie("2"), movie("2", title="Later"), "no movie", movie("3")])
+    second = "\n".join([movie("3"), movie("4", year="none"), movie("2", title="Newer", vote="8"), movie("5")])
+    day = lambda d: dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+    rows = [
+        ("b/new", "t", None, day(2), second.encode()), ("a/old", "t", "ISO-8859-1", day(1), first.encode("latin-1")), ("c/empty", "t", "UTF-8", day(3), b""),
+        ("d/_draft", "t", "UTF-8", day(2), b"x"), ("e/odd", "t", "KOI8-R", day(2), b"x"), ("f/other", "u", "UTF-8", day(1), movie("1").encode()),
+    ]
+    uploads = spark.createDataFrame(rows, "file_name string, target string, charset string, modified_at timestamp, content binary")
+    got = {(r.file_name, r.id): (r.target, r.previous_file, r.change, r.changed_fields) for r in upload_file_diff(uploads).collect()}
+    assert got == {
+        ("a/old", "1"): ("t", None, "added", []), ("a/old", "2"): ("t", None, "added", []), ("a/old", "3"): ("t", None, "added", []),
+        ("b/new", "1"): ("t", "a/old", "removed", []), ("b/new", "2"): ("t", "a/old", "changed", ["title", "vote_average"]), ("b/new", "5"): ("t", "a/old", "added", []),
+        ("c/empty", "2"): ("t", "b/new", "removed", []), ("c/empty", "3"): ("t", "b/new", "removed", []), ("c/empty", "5"): ("t", "b/new", "removed", []),
+        ("f/other", "1"): ("u", None, "added", []),
+    }
+    assert upload_file_diff(uploads.limit(0)).count() == 0
