@@ -307,3 +307,22 @@ def test_every_stage_takes_odd_and_empty_tables(spark):
             result = stage(spark, docs, "")
             assert result.columns == docs.columns and result.count() <= docs.count()
         assert corpus_pipeline.tokenise(spark, docs, "").count() == docs.count()
+
+
+def test_texts_without_spaces_leave_no_words_behind():
+    paragraphs = ["x " + "漢字" * 800 + str(k) for k in range(50)]
+    encoder = bpe.TextEncoder(bpe.read_ranks(bpe.default_ranks_path()))
+    encoder.encode_all(paragraphs)
+    known = {}
+    toxicity.text_strength(" ".join(paragraphs), toxicity.Lexicon({"weather": 1.0}), known)
+    assert max(map(len, [*encoder.words, *known])) <= 64
+
+
+def test_line_counts_do_not_clash_with_columns(spark):
+    import corpus_pipeline
+
+    rows = [(1, "same line here", 14, "a", "b", "c"), (2, "same line here\nother", 20, "a", "b", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, n_lines string, n_removed string, _gone string")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], (2, "other", 5, "a", "b", "c")]
+    assert {(r.doc_id, r.n_lines, r.n_removed) for r in line_dedup.without_repeated_lines(docs).collect()} == {(1, 1, 0), (2, 2, 1)}
