@@ -18,7 +18,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Drop documents without a recognisable language; ``lang`` becomes the one found."""
     expect_long_texts(spark)
     model = language_id.train(docs.where(~held_out(F.col("doc_id"))))
-    found = docs.withColumn("lang", language_id.predict(model, F.col("text"))["lang_pred"])
+    # A filter can't move below explode, so every text is classified once, not a second time for the filter.
+    found = docs.withColumn("lang", F.explode(F.array(language_id.predict(model, F.col("text"))["lang_pred"])))
     return found.where(F.col("lang") != language_id.UNDETERMINED)
 
 
