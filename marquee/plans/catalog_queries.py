@@ -349,6 +349,12 @@ def upload_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return store.load_report(_uploads(spark, folder), store_path)
 
 
+def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups that change when the waiting export files join the catalogue, before and after."""
+    lines, output = catalog_lines(spark, folder), fresh_path(spark, "refresh")
+    return jobs.catalog_refresh(lines, _uploads(spark, folder), fresh_path(spark, "store"), output)
+
+
 def published_movie_results(spark: SparkSession, folder: str) -> DataFrame:
     """Job 1's results as six era files in a folder with a plain path, over any earlier ones."""
     root = f"{shared_dir(spark)}/marquee/published-movie-stats"

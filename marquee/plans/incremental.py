@@ -33,6 +33,11 @@ Summary = Callable[[DataFrame], DataFrame]
 
 def partial_state(lines: DataFrame) -> DataFrame:
     """Mergeable partials per day, era and language over ``lines``."""
+    return partials(both_jobs_lines(visible_lines(lines).withColumn("day", day_of("loaded_at")), "day"), "day")
+
+
+def partials(kept: DataFrame, *by: str) -> DataFrame:
+    """Mergeable partials per ``by``, era and language over lines from :func:`both_jobs_lines`."""
     keep = F.col("job1")
     length = F.col("title_length")
 
@@ -40,8 +45,7 @@ def partial_state(lines: DataFrame) -> DataFrame:
         return F.when(keep & ~F.isnan(name), F.col(name))
 
     return (
-        both_jobs_lines(visible_lines(lines).withColumn("day", day_of("loaded_at")), "day")
-        .groupBy("day", *KEYS)
+        kept.groupBy(*by, *KEYS)
         .agg(
             F.count(F.when(keep, F.lit(1))).alias("n_movies"),
             F.sum(F.when(keep, F.col("year").cast("bigint"))).alias("sum_year"),

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.layout import JOB1, JOB2
 from marquee.operators import ordered, report, stats, validate
+from marquee.plans import incremental
+from marquee.session import materialize, new_version
 from marquee.sources import results, store
 from marquee.sources.catalog import visible_lines
 from marquee.sources.uploads import catalog_upload_lines
@@ -130,3 +133,36 @@ def staged_title_stats(uploads: DataFrame, store_path: str, output: str) -> Data
     """The full job 2 run: load export files once, then job 2 over the whole store."""
     store.load_once(uploads, store_path)
     return title_stats_job(store.store_lines(uploads.sparkSession, store_path), output, skip_hidden=False)
+
+
+def catalog_refresh(lines: DataFrame, uploads: DataFrame, store_path: str, output: str) -> DataFrame:
+    """Bring waiting export files into the catalogue ``lines`` and rerun both jobs over everything.
+
+    Only targets that neither the catalogue nor the store holds are loaded. Under ``output``, the results of
+    both jobs are replaced and the loaded lines that a job drops are quarantined. Returns one row per
+    era and language that gained a title: ``n_added``, then both jobs' results before and after.
+    The catalogue's lines are read once: everything comes from mergeable partials. A second
+    run loads nothing, so it returns no row.
+    """
+    spark = lines.sparkSession
+    before = materialize(store.loads(spark, store_path).select("target").distinct())
+    store.load_once(uploads, store_path, lines.select(F.col("file_name").alias("target")).distinct())
+    stored = store.store_lines(spark, store_path).withColumnRenamed("file_name", "target")
+    loaded = materialize(stored.join(before, "target", "left_anti").withColumnRenamed("target", "file_name"))
+    version = new_version()
+    for job in (JOB1, JOB2):
+        write_quarantine(validate.rejected_lines(loaded, job), f"{output}/rejected-{job}/version={version}")
+
+    old = stats.both_jobs_lines(visible_lines(lines)).union(stats.both_jobs_lines(stored.join(before, "target", "left_semi")))
+    every = old.withColumn("added", F.lit(False)).union(stats.both_jobs_lines(loaded).withColumn("added", F.lit(True)))
+    state = materialize(incremental.partials(every, "added"))
+    now = incremental.state_profile(state)
+    results.publish_era_text(report.format_stats_records(now.where("n_movies is not null")), f"{output}/movie-stats")
+    results.publish_era_text(report.format_title_records(now), f"{output}/title-stats")
+
+    def named(profile: DataFrame, prefix: str) -> DataFrame:
+        return profile.select("era", "language", *[F.col(c).alias(prefix + c) for c in stats.PROFILE_COLUMNS])
+
+    gained = state.where("added").select("era", "language", F.col("n_titles").alias("n_added"))
+    past = incremental.state_profile(state.where("not added"))
+    return gained.join(named(past, "old_"), ["era", "language"], "left").join(named(now, "new_"), ["era", "language"])

@@ -147,21 +147,25 @@ def result_changes(output_lines: DataFrame) -> DataFrame:
     )
 
 
+def _write_by_era(records: DataFrame, path: str) -> None:
+    """Write ``records`` (era, language, record) under ``path``: one text file per era, in language byte order."""
+    lines = (
+        records.repartition("era")
+        .sortWithinPartitions("era", "language")
+        .select("era", F.concat(F.col("language"), F.lit(TAB), F.col("record")).alias("value"))
+    )
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", 0).partitionBy("era").text(path)
+
+
 def publish_era_text(records: DataFrame, root: str, version: int | None = None) -> int:
     """Write ``records`` (era, language, record) as a new version of ``root``.
 
     One text file per era under ``version=V/era=N``, lines sorted by language
     bytes. Returns the version, which becomes current once logged.
     """
-    spark = records.sparkSession
     version = new_version() if version is None else int(version)
-    lines = (
-        records.repartition("era")
-        .sortWithinPartitions("era", "language")
-        .select("era", F.concat(F.col("language"), F.lit(TAB), F.col("record")).alias("value"))
-    )
-    lines.write.mode("errorifexists").partitionBy("era").text(f"{root}/version={version}")
-    _log_version(spark, root, version)
+    _write_by_era(records, f"{root}/version={version}")
+    _log_version(records.sparkSession, root, version)
     return version
 
 
@@ -189,27 +193,35 @@ def current_result_path(spark: SparkSession, root: str) -> str | None:
 def publish_era_files(records: DataFrame, root: str) -> str:
     """Publish ``records`` as the files ``part-r-00000`` to ``part-r-00005``, one per era, empty ones too.
 
-    Each file is written by the task that holds its era, under its final name, so nothing is
-    renamed or deleted. Returns the path of the new version, which :func:`current_result_path`
-    gives from then on.
+    Tasks write the eras' text; afterwards each finished file only gets its plain name. Any program
+    finds the current folder without this library: the last file by name in ``root/current`` holds its
+    path. Publishing adds a file there and changes no older one. Returns the path of the new folder.
     """
     spark = records.sparkSession
-    eras = len(ERA_HEADINGS)
     version = new_version()
-    folder = f"{root}/version={version}"
-    lines = records.select("era", F.concat("language", F.lit(TAB), "record").alias("value"), "language")
-    # One result line per language, so an era's text is small.
-    texts = lines.groupBy("era").agg(F.sort_array(F.collect_list(F.struct("language", "value"))).alias("rows"))
-    text = F.array_join(F.transform("rows", lambda r: F.concat(r["value"], F.lit("\n"))), "")
-    every = spark.range(eras).select(F.col("id").cast("int").alias("era"))
-    files = every.join(texts, "era", "left").select("era", F.coalesce(text, F.lit("")).alias("text")).collect()
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    system = hadoop(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for row in files:
-        out = system.create(hadoop(f"{folder}/{RESULT_FILE_PREFIX}{row.era}"), False)
-        out.write(bytearray(row.text.encode("utf-8")))
-        out.close()
+    folder, written = f"{root}/version={version}", f"{root}/_written/version={version}"
+    _write_by_era(records, written)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    system = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def renamed(old: str, new: str) -> None:
+        if not system.rename(path(old), path(new)):
+            raise OSError(f"{old} could not be renamed to {new}")
+
+    system.mkdirs(path(folder))
+    for era in range(len(ERA_HEADINGS)):
+        name = f"{folder}/{RESULT_FILE_PREFIX}{era}"
+        parts = system.globStatus(path(f"{written}/era={era}/part-*"))
+        if parts:
+            renamed(parts[0].getPath().toString(), name)
+        else:
+            system.create(path(name), False).close()
     _log_version(spark, root, version)
+    system.mkdirs(path(f"{root}/current"))
+    out = system.create(path(f"{root}/current/.{version}"), False)
+    out.write(bytearray(folder.encode("utf-8")))
+    out.close()
+    renamed(f"{root}/current/.{version}", f"{root}/current/{version}")
     return folder
 
 

@@ -91,13 +91,15 @@ def _load_chosen(uploads: DataFrame, chosen: DataFrame, store: str) -> None:
     write_loads(uploads.join(chosen, ["target", "file_name"], "left_semi"), store)
 
 
-def load_once(uploads: DataFrame, store: str) -> None:
+def load_once(uploads: DataFrame, store: str, elsewhere: DataFrame | None = None) -> None:
     """Load each target once: the first visible, decodable file offered for it, in time order.
 
     Targets already in the store are skipped, so reruns and later files change
-    nothing, and a load that stopped half way is finished by the next run.
+    nothing, and a load that stopped half way is finished by the next run. So are the
+    targets in ``elsewhere (target)``, which another store holds.
     """
     done = loads(uploads.sparkSession, store).select("target")
+    done = done.union(elsewhere) if elsewhere else done
     _load_chosen(uploads, first_file_per_target(uploads).join(done, "target", "left_anti"), store)
 
 

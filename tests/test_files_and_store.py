@@ -6,6 +6,7 @@ The export files here are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -325,6 +326,11 @@ def test_published_files_have_plain_names_and_hold_no_older_lines(spark, scratch
     results.publish_era_files(record((0, "xx", "old"), (2, "en", "old")), scratch)
     folder = results.publish_era_files(record((2, "fr", "b"), (2, "en", "a")), scratch)
     assert folder == results.current_result_path(spark, scratch)
+    # Other programs need no Spark to find and read the current files.
+    pointers = glob.glob(f"{scratch}/current/*")
+    assert len(pointers) == 2 and open(max(pointers)).read() == folder
+    assert sorted(f for f in os.listdir(folder) if f[0] not in "._") == [f"part-r-0000{era}" for era in range(6)]
+    assert open(f"{folder}/part-r-00002").read() == "en\ta\nfr\tb\n"
     files = {r.file_name: r.content for r in results.read_result_files(spark, folder).collect()}
     assert files == {f"part-r-0000{era}": "en\ta\nfr\tb\n" if era == 2 else "" for era in range(6)}
 
@@ -375,3 +381,45 @@ def test_export_differences_against_the_file_before(spark):
         ("f/other", "1"): ("u", None, "added", []),
     }
     assert upload_file_diff(uploads.limit(0)).count() == 0
+
+
+def test_refresh_adds_only_new_targets_and_shows_before_and_after(spark, scratch):
+    old = [catalog_line("en", "Abc", "10", "5.0", "1999"), catalog_line("fr", "Ab", "30", "7.0", "2005")]
+    new = [catalog_line("en", "Abcde", "90", "1.0", "1999"), catalog_line("de", "A", "none", "2.0", "1999"), "broken"]
+    files = uploads(
+        spark,
+        [
+            ("exports/a.tsv", "catalog/part-0.tsv", None, 0, catalog_line("en", "Held", "1", "1", "1999").encode()),
+            ("exports/b.tsv", "_store/b.tsv", None, 0, "\n".join(new).encode()),
+            ("exports/c.tsv", "_store/b.tsv", None, 1, b"late\n"),
+        ],
+    )
+    refresh = lambda offered: sorted(map(tuple, jobs.catalog_refresh(lines_frame(spark, old), offered, f"{scratch}/store", f"{scratch}/out").collect()))
+    nothing = (None,) * 6
+    assert refresh(files) == [
+        (4, "de", 1, *nothing, None, None, None, *nothing, 1, 1.0, 0.0),
+        (4, "en", 1, 1, 1999.0, 5.0, 5.0, 10.0, 10.0, 1, 3.0, 0.0, 2, 1999.0, 1.0, 5.0, 10.0, 90.0, 2, 4.0, 1.0),
+    ]
+    published = results.read_stats_output(spark, f"{scratch}/out/movie-stats").collect()
+    assert sorted((r.era, r.language, r.revenue_max) for r in published) == [(4, "en", 90.0), (5, "fr", 30.0)]
+    assert results.read_title_stats_output(spark, f"{scratch}/out/title-stats").count() == 3
+    reasons = [sorted(r.reason for r in spark.read.parquet(f"{scratch}/out/rejected-{job}").collect()) for job in ("job1", "job2")]
+    assert reasons == [["arity", "revenue"], ["arity"]]
+    assert refresh(files) == []
+    # What an earlier run loaded counts as the past of the next one.
+    later = uploads(spark, [("exports/d.tsv", "_store/d.tsv", None, 2, catalog_line("de", "Abc", "7", "3.0", "1999").encode())])
+    assert refresh(later) == [(4, "de", 1, *nothing, 1, 1.0, 0.0, 1, 1999.0, 3.0, 3.0, 7.0, 7.0, 2, 2.0, 1.0)]
+
+
+def test_refresh_of_whole_tables_equals_the_jobs(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.01")
+    lines = spark.read.parquet(f"{folder}/movie_lines.parquet")
+    waiting = spark.read.parquet(f"{folder}/upload_files.parquet")
+    got = {(r.era, r.language): r for r in jobs.catalog_refresh(lines, waiting, f"{scratch}/store", f"{scratch}/out").collect()}
+    loaded = store.store_lines(spark, f"{scratch}/store").select(F.lit("loaded").alias("file_name"), "value")
+    profile = lambda df: {(r.era, r.language): tuple(r)[2:] for r in stats.era_language_profile(df).collect()}
+    visible = lines.where(r"not file_name rlike '(^|/)[_.][^/]*$'").select("file_name", "value")
+    past, now, gained = profile(visible), profile(visible.union(loaded)), profile(loaded)
+    assert gained and set(got) == set(gained)
+    for group, row in got.items():
+        assert tuple(row)[2:] == (gained[group][6], *past.get(group, (None,) * 9), *now[group])
