@@ -4,12 +4,11 @@ Each vector starts with the nearest vectors of the same random-projection leaves
 looks at the neighbours of its neighbours. Links join components for good and leave
 the places of a list to vectors of other components, so a list full of links hides nothing. Rounds go on
 until no further link turns up and an audit against a sample compared with everything finds them complete.
+Should several searches fail the audit, all vectors of a label are compared, block by block.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -85,11 +84,16 @@ def _pairs(ids: np.ndarray, scores: np.ndarray, apart: np.ndarray, least: np.nda
 
 
 def _first_lists(nodes: DataFrame, threshold: float, trees: int, seed: int) -> DataFrame:
-    """Neighbours and links ``a, b, score`` found inside the leaves of ``trees`` random trees."""
+    """Neighbours and links ``a, b, score`` found inside the leaves of ``trees`` random trees.
+
+    Without trees, each label is one leaf. All its vectors are then compared, and only links that hold groups
+    together are returned.
+    """
     # Each label is cut by as many planes as its own size needs.
     sizes = nodes.groupBy("label").agg(F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / BLOCK)) + 1).cast("int").alias("bits"))
     sizes = settled(sizes, "label-sizes")
-    codes = _codes(F.col("vector"), trees, sizes.agg(F.max("bits")).first()[0] or 0, seed)
+    codes = _codes(F.col("vector"), trees, sizes.agg(F.max("bits")).first()[0] or 0, seed) if trees else F.array(F.lit(0).cast("long"))
+    least = -2.0 if trees else np.inf
     leaf = ["label", "size", "tree", "code"]
     placed = nodes.select("id", "label", F.size("vector").alias("size"), F.posexplode(codes).alias("tree", "code"))
     placed = placed.join(sized(sizes), "label").withColumn("code", F.pmod("code", F.pow(F.lit(2), "bits").cast("long"))).drop("bits")
@@ -100,7 +104,7 @@ def _first_lists(nodes: DataFrame, threshold: float, trees: int, seed: int) -> D
         apart = ~np.eye(len(rows), dtype=bool)
         if (own != own[0]).any():
             apart = own[:, None] != own[None, :]
-        return pd.DataFrame(dict(zip(["a", "b", "score"], _pairs(group["id"].to_numpy(), rows @ rows.T, apart, -2.0, threshold))))
+        return pd.DataFrame(dict(zip(["a", "b", "score"], _pairs(group["id"].to_numpy(), rows @ rows.T, apart, least, threshold))))
 
     grouped = _part_pairs(placed).select(*leaf, "i", "j", "own", "id", "vector").groupBy(*leaf, "i", "j")
     return grouped.applyInPandas(lists, PAIRS)
@@ -211,14 +215,15 @@ def _audited_recall(nodes: DataFrame, counts: DataFrame, threshold: float) -> fl
     return 1.0 if mean is None else mean
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, trees: int = 8, recall: float = 0.99) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, trees: int = 8, recall: float = 0.99, searches: int = 4) -> DataFrame:
     """``id, n_links, component_id, kept`` for every row of ``vectors (id, label, vector)``.
 
     Vectors of one label link at a cosine of ``threshold``. ``n_links`` counts the other vectors linked
     directly, ``component_id`` is the smallest id reachable over links, ``kept`` marks it. Vectors
     without a label, NULL, zero, or with NULL or non-finite components link with nothing. Equal vectors
     are compared once and counted in full. As long as an audit finds less than ``recall`` of the links of
-    a vector on average, the search goes on from ``trees`` more random trees.
+    a vector on average, the search goes on from ``trees`` more random trees. After ``searches`` of them the
+    vectors of each label are all compared, which costs the square of their number and misses no link.
     """
     able = vectors.where(usable(F.col("vector")) & F.col("label").isNotNull() & F.col("id").isNotNull())
     value = F.struct(F.xxhash64("label", "vector").alias("a"), F.xxhash64("vector", "label", F.lit(1)).alias("b"))
@@ -229,17 +234,20 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, trees: i
 
     spark = vectors.sparkSession
     lists, roots = spark.createDataFrame([], PAIRS), spark.createDataFrame([], "node long, root long")
-    for attempt in itertools.count():
-        found = settled(_first_lists(nodes, threshold, trees, attempt), "neighbours")
+    for attempt in range(searches + 1):
+        compare_all = attempt == searches
+        found = settled(_first_lists(nodes, threshold, 0 if compare_all else trees, attempt), "neighbours")
         while True:
             links = found.where(F.col("score") >= threshold).select("a", "b")
             roots = settled(connected_components(links.union(roots)), "roots")
+            if compare_all:
+                break
             lists = settled(_shortened(lists.select("a", "b", "score").union(found), roots), "neighbours")
             found = settled(_refined(nodes, lists, roots, threshold), "neighbours")
             if found.where(F.col("score") >= threshold).isEmpty():
                 break
         counts = settled(_link_counts(nodes, roots, threshold), "link-counts")
-        if _audited_recall(nodes, counts, threshold) >= recall:
+        if compare_all or _audited_recall(nodes, counts, threshold) >= recall:
             break
     found = classes.join(roots.withColumnRenamed("node", "first"), "first", "left").join(counts.withColumnRenamed("id", "first"), "first", "left")
     found = found.select("value", F.coalesce("root", "first").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))

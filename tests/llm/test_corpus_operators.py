@@ -241,6 +241,19 @@ def test_one_weak_link_joins_two_dense_groups(spark):
     assert all(got[i].component_id == 0 and got[i].n_links == linked[i].sum() - 1 for i in range(60))
 
 
+def test_comparing_everything_after_failed_searches_finds_every_link(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 64)
+    rng = np.random.default_rng(6)
+    rows = np.repeat(rng.standard_normal((100, 8)), 3, axis=0) + 0.15 * rng.standard_normal((300, 8))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    reached = np.linalg.matrix_power(linked.astype(float), 64) > 0
+    expected = {i: (int(linked[i].sum()) - 1, int(np.flatnonzero(reached[i])[0])) for i in range(300)}
+    assert len({component for _, component in expected.values()}) < 300
+    got = embedding_dedup.near_duplicate_vectors(vector_table(spark, rows), searches=0).collect()
+    assert {r.id: (r.n_links, r.component_id) for r in got} == expected
+
+
 def test_a_large_group_does_not_hide_lost_pairs(spark):
     rng = np.random.default_rng(5)
     pairs = np.repeat(rng.standard_normal((20, 64)), 2, axis=0)
