@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import approx, cubes, file_diff, history, movies, report, stats, validate
-from marquee.plans import day_summaries, incremental, jobs
+from marquee.plans import day_summaries, jobs
 from marquee.session import fresh_path, shared_dir
 from marquee.sources import results, store
 from marquee.sources import catalog
 from marquee.sources.catalog import catalog_line_stream, catalog_lines, read_table, table_glob, visible_lines
 from marquee.streaming import catalog_streams as streams
+from marquee.streaming import daily_state
 
 # Year bounds of the custom era split offered as an example of caller-given eras.
 CUSTOM_ERA_BOUNDS = (1960, 1980, 2000, 2010, 2020)
@@ -24,7 +25,7 @@ CUSTOM_ERA_BOUNDS = (1960, 1980, 2000, 2010, 2020)
 ERA_FOLD = 3
 # Era whose result lines are read back from earlier runs.
 READBACK_ERA = 5
-# Days of new catalogue lines folded into the incremental state per Spark job.
+# Days of new catalogue lines summarised per Spark job.
 DAYS_PER_RUN = 31
 # Runs every stream until the data present at its start is processed, then stops.
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -267,10 +268,10 @@ def approx_vote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def era_language_stats_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Both jobs' statistics built by folding in the catalogue day by day."""
+    """Both jobs' statistics from stored partials per load day, to which new data files add theirs."""
     root = fresh_path(spark, "incremental")
-    incremental.apply_pending_days(catalog_lines(spark, folder), root, DAYS_PER_RUN)
-    return incremental.incremental_profile(spark, root)
+    daily_state.start_daily_state(_line_stream(spark, folder), root, UNTIL_CAUGHT_UP).awaitTermination()
+    return daily_state.daily_state_profile(spark, root)
 
 
 def _line_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from marquee.sources import store
 from marquee.sources.catalog import table_glob, CATALOG_LINES_SCHEMA, catalog_line_stream, read_table, visible_lines
 from marquee.sources.uploads import catalog_upload_lines
 from marquee.streaming import catalog_streams as streams
+from marquee.streaming import daily_state
 from rowcompare import assert_same_rows
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -103,6 +104,32 @@ def test_incremental_state_equals_full_profile_and_reruns_change_nothing(spark,
     assert incremental.applied_days(spark, root).count() == len(days)
 
 
+def test_daily_state_reads_only_new_files_and_counts_each_line_once(spark, data_dir, scratch):
+    lines = _lines(spark, data_dir)
+    landing, root = f"{scratch}/landing", f"{scratch}/state"
+    fold = lambda: daily_state.start_daily_state(catalog_line_stream(spark, landing + "/*"), root, UNTIL_CAUGHT_UP).awaitTermination()
+    profile = lambda: daily_state.daily_state_profile(spark, root).collect()
+    assert profile() == []
+    first, second = lines.where("byte_offset % 3 = 0"), lines.where("byte_offset % 3 <> 0")  # both hold lines of the same days
+    _arrive(first, landing, "part-a")
+    fold()
+    assert_same_rows(profile(), stats.era_language_profile(visible_lines(first)).collect(), rel=0)
+    _arrive(second, landing, "part-b")
+    fold()
+    fold()
+    assert_same_rows(profile(), stats.era_language_profile(visible_lines(lines)).collect(), rel=0)
+    added = {r.epoch: r.n for r in daily_state.applied_batches(spark, root).groupBy("epoch").agg(F.sum("n_lines").alias("n")).collect()}
+    assert added == {0: first.count(), 1: second.count()}
+
+
+def test_a_repeated_batch_replaces_its_first_try(spark, data_dir, scratch):
+    lines = _lines(spark, data_dir)
+    for _ in range(2):
+        daily_state.add_batch(lines, scratch, 0)
+    daily_state.partial_state(lines).write.parquet(f"{scratch}/state/version=99999999999999999")  # stopped before its log entry
+    assert_same_rows(daily_state.daily_state_profile(spark, scratch).collect(), stats.era_language_profile(visible_lines(lines)).collect(), rel=0)
+
+
 def _rank_ok(values: pd.Series, estimate, q: float, tol: float = 0.01) -> bool:
     values = values.dropna()
     n = len(values)
