@@ -169,6 +169,26 @@ def test_toxicity_catches_misspelling_and_spares_quotation(spark):
     assert score[0] > 0.5 > score[2] == score[3] == score[4] and score[1] < score[0]
 
 
+@pytest.mark.parametrize("clean", [12, 60])
+def test_few_labelled_texts_still_rank_toxic_ones_first(spark, clean):
+    # Made-up insults in made-up texts.
+    insults = ["grumblehead", "snotweasel"]
+    texts = [" ".join(words(i, 30)) for i in range(clean)]
+    texts += [" ".join(words(i, 15) + [insults[i % 2]] + words(i + 1, 15)) for i in range(200, 212)]
+    docs = documents(spark, list(enumerate(texts)))
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") >= clean).cast("int").alias("toxic")))
+    asked = [" ".join(words(i, 30) + ([insults[i % 2]] if i % 4 < 2 else [])) for i in range(400, 420)]
+    found = documents(spark, list(enumerate(asked))).select("doc_id", toxicity.toxicity(spark, model, F.col("text")).alias("s")).collect()
+    score = {r.doc_id: r.s for r in found}
+    assert min(score[i] for i in score if i % 4 < 2) > max(score[i] for i in score if i % 4 >= 2)
+
+
+def test_more_terms_never_lower_the_score():
+    # Strengths that, by chance, are higher in the clean texts.
+    whole, thinned, _ = toxicity.fit_curve(np.array([[1.0, 0.9], [0.0, 0.0], [3.0, 2.0], [2.0, 1.9]] * 20), np.array([1.0, 1.0, 0.0, 0.0] * 20))
+    assert whole > 0 and thinned > 0
+
+
 def test_languages_are_told_apart_on_rows_not_learned_from(spark):
     syllables = {"aa": "ka lo mi ta re".split(), "bb": "sch ung eit pf ber".split()}
     def text(lang, seed):
