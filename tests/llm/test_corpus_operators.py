@@ -305,6 +305,28 @@ def test_raking_meets_every_margin(spark):
     assert sums == pytest.approx({"a": 0.25, "b": 0.5, "c": 0.25, "x": 0.25, "y": 0.25, "z": 0.5}, abs=2e-3)
 
 
+def test_mixing_few_sources_takes_few_jobs(spark):
+    cells = spark.createDataFrame([(s, l, t, 10 + 7 * i * j * (t + 1)) for i, s in enumerate("abcd") for j, l in enumerate("xyz", 1) for t in range(3)], "source string, lang string, topic int, tokens long")
+    targets = {m: mixing.tempered_targets(cells, m) for m in mixing.MARGINS}
+    spark.sparkContext.setJobGroup("raking", "raking")
+    try:
+        mixing.raked(cells, targets).collect()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("raking")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 40
+
+
+def test_cells_fitted_at_once_or_by_joins_weigh_the_same(spark, monkeypatch):
+    rows = [(s, l, 7 * i * j) for i, s in enumerate("abc") for j, l in enumerate("xyz", 1)] + [(None, "x", 5), ("d", "x", 9)]
+    cells = spark.createDataFrame(rows, "source string, lang string, tokens long")
+    targets = {"source": spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 1.0)], "source string, share double"), "lang": mixing.tempered_targets(cells, "lang")}
+    weights = lambda: {(r.source, r.lang): r.weight for r in mixing.raked(cells, targets).collect()}
+    at_once = weights()
+    monkeypatch.setattr(mixing, "FEW_CELLS", 0)
+    assert at_once == pytest.approx(weights()) and at_once["d", "x"] == 0
+
+
 def test_language_means_cover_all_documents(spark):
     texts = [" ".join(words(i, 5)) for i in range(3000)]
     langs = ["rare" if i % 1500 == 7 else "common" for i in range(3000)]
