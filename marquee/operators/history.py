@@ -9,7 +9,7 @@ from marquee.functions.eras import era_of
 from marquee.functions.time import day_of
 from marquee.layout import JOB2
 from marquee.operators.movies import MOVIE_FIELDS, movie_columns
-from marquee.operators.ordered import with_neighbour
+from marquee.operators.ordered import CHUNK, ordered_chunks, with_neighbour
 from marquee.operators.stats import STATS_COLUMNS
 from marquee.operators.validate import kept_lines
 
@@ -30,15 +30,14 @@ def movie_history(lines: DataFrame) -> DataFrame:
     and sorted; the texts of the lines that start a version are joined to them at the end. An id
     with very many lines is spread over ranges of load times.
     """
-    kept = kept_lines(lines, JOB2).select(*PLACE, "value")
-    typed = movie_columns(kept, *PLACE)
-    marks = typed.select("id", *PLACE, _digest(list(MOVIE_FIELDS)).alias("digest"))
+    kept = kept_lines(lines, JOB2, with_fields=True)
+    marks = movie_columns(kept, *PLACE).select("id", *PLACE, _digest(list(MOVIE_FIELDS)).alias("digest"))
     last = F.max(F.struct("file_name", "byte_offset", "digest")).alias("l")
     marks = marks.groupBy("id", "loaded_at").agg(last).select("id", "loaded_at", "l.*")
-    marks = with_neighbour(marks, ["id"], ["loaded_at"], "digest", "before", -1)
-    starts = marks.where(~F.col("digest").eqNullSafe(F.col("before"))).select("id", *PLACE)
+    marks = with_neighbour(ordered_chunks(marks, ["id"], ["loaded_at"]), ["id"], ["loaded_at"], "digest", "before", -1)
+    starts = marks.where(~F.col("digest").eqNullSafe(F.col("before"))).select("id", *PLACE, CHUNK)
     spans = with_neighbour(starts, ["id"], ["loaded_at"], "loaded_at", "valid_to", 1)
-    values = kept.join(spans.select(*PLACE, "valid_to"), list(PLACE))
+    values = kept.select(*PLACE, "value").join(spans.select(*PLACE, "valid_to"), list(PLACE))
     return movie_columns(values, F.col("loaded_at").alias("valid_from"), "valid_to")
 
 

@@ -11,7 +11,7 @@ from marquee.functions.text import split_tabs
 from marquee.functions.time import day_of
 from marquee.layout import JOB1, JOB2
 from marquee.operators.ordered import CHUNK, before_chunk, ordered_chunks, with_neighbour
-from marquee.operators.validate import kept_lines
+from marquee.operators.validate import FIELDS, kept_lines
 from marquee.session import materialize
 
 # The 23 fields of a catalogue line, in order, and those read as numbers.
@@ -24,9 +24,13 @@ NUMBER_FIELDS = ("budget", "revenue", "runtime", "popularity", "vote_count", "vo
 
 
 def movie_columns(lines: DataFrame, *keep: Column | str) -> DataFrame:
-    """The fields of ``lines (value)`` as the movie table's typed columns, then the ``keep`` columns."""
+    """The fields of ``lines (value)`` as the movie table's typed columns, then the ``keep`` columns.
+
+    Lines that still have their :data:`FIELDS` are not split again.
+    """
     kept = [F.col(c) if isinstance(c, str) else c for c in keep]
-    fields = lines.select(F.explode(F.array(split_tabs("value"))).alias("_f"), *[c.alias(f"_{i}") for i, c in enumerate(kept)])
+    split = F.col(FIELDS) if FIELDS in lines.columns else F.explode(F.array(split_tabs("value")))
+    fields = lines.select(split.alias("_f"), *[c.alias(f"_{i}") for i, c in enumerate(kept)])
 
     def typed(at: int, name: str) -> Column:
         text = F.get("_f", F.lit(at))

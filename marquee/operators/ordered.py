@@ -57,8 +57,9 @@ def with_neighbour(
 
     Each chunk looks among its own rows; for its outermost row a table of one row per
     chunk holds what the next chunk ends with. So one group may hold any share of the rows.
+    Rows that :func:`ordered_chunks` has put in this order stay in their chunks, which the result keeps.
     """
-    chunks = ordered_chunks(df, by, order, n_chunks)
+    chunks = df if CHUNK in df.columns else ordered_chunks(df, by, order, n_chunks)
     row = F.struct(*by, *order, F.col(column).alias("_value"))
     shift, outermost = (F.lag, F.max) if step < 0 else (F.lead, F.min)
     edges = chunks.groupBy(CHUNK).agg(outermost(row).alias("_edge"))

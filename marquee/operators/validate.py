@@ -32,7 +32,8 @@ from marquee.layout import (
     YEAR_FIELD,
 )
 
-_FIELDS = "_fields"
+# A line's fields, split at its tabs.
+FIELDS = "_fields"
 
 
 def _place(lines: DataFrame) -> list[str]:
@@ -55,17 +56,17 @@ def lines_with_arity(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """23-field lines that are not headers, wherever a header occurs in a file."""
-    columns = [c for c in lines.columns if c != _FIELDS]
-    split = lines.select(*columns, F.explode(F.array(split_tabs("value"))).alias(_FIELDS))
-    is_data = (F.size(_FIELDS) == N_FIELDS) & ~F.coalesce(_field(LANGUAGE_FIELD) == HEADER_LANGUAGE, F.lit(False))
+    columns = [c for c in lines.columns if c != FIELDS]
+    split = lines.select(*columns, F.explode(F.array(split_tabs("value"))).alias(FIELDS))
+    is_data = (F.size(FIELDS) == N_FIELDS) & ~F.coalesce(_field(LANGUAGE_FIELD) == HEADER_LANGUAGE, F.lit(False))
     return split.where(is_data).select(*columns)
 
 
 def _field(i: int) -> Column:
-    return F.get(F.col(_FIELDS), i)
+    return F.get(F.col(FIELDS), i)
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, with_fields: bool = False) -> DataFrame:
     """Add the typed fields and both jobs' verdicts to every line.
 
     Adds ``language``, ``title``, ``revenue``, ``vote`` and ``year``, and
@@ -76,12 +77,13 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     Each line is split once: the split is the input of a one-element
     ``explode``, which Catalyst cannot push a verdict filter below, and the
     pattern checks run once in the verdicts rather than again in the values.
+    ``with_fields`` keeps the split as :data:`FIELDS`, for callers that read more of it.
     """
-    passthrough = [c for c in lines.columns if c != _FIELDS]
-    split = lines.select(*passthrough, F.explode(F.array(split_tabs("value"))).alias(_FIELDS))
+    passthrough = [c for c in lines.columns if c != FIELDS]
+    split = lines.select(*passthrough, F.explode(F.array(split_tabs("value"))).alias(FIELDS))
     raw_revenue, raw_vote, raw_year = _field(REVENUE_FIELD), _field(VOTE_FIELD), _field(YEAR_FIELD)
     year_ok = F.coalesce(raw_year.rlike(JAVA_INT_PATTERN) & raw_year.try_cast("int").isNotNull(), F.lit(False))
-    arity_bad = F.coalesce(F.size(_FIELDS) != N_FIELDS, F.lit(True))
+    arity_bad = F.coalesce(F.size(FIELDS) != N_FIELDS, F.lit(True))
     header = _field(LANGUAGE_FIELD) == HEADER_LANGUAGE
     reason_job1 = (
         F.when(arity_bad, F.lit(REASON_ARITY))
@@ -97,6 +99,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
     return split.select(
         *passthrough,
+        *([FIELDS] if with_fields else []),
         _field(LANGUAGE_FIELD).alias("language"),
         _field(TITLE_FIELD).alias("title"),
         raw_revenue.try_cast("double").alias("revenue"),
@@ -115,10 +118,10 @@ def _reason_column(job: str) -> str:
     raise ValueError(f"unknown job {job!r}; expected {JOB1!r} or {JOB2!r}")
 
 
-def kept_lines(lines: DataFrame, job: str) -> DataFrame:
+def kept_lines(lines: DataFrame, job: str, with_fields: bool = False) -> DataFrame:
     """Typed lines that ``job`` keeps (see :func:`typed_lines`)."""
     reason = _reason_column(job)
-    return typed_lines(lines).where(F.col(reason).isNull())
+    return typed_lines(lines, with_fields).where(F.col(reason).isNull())
 
 
 def parsed_measures(lines: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from lines import LINES_SCHEMA, catalog_line, lines_frame
-from marquee.operators import cubes, history, movies
+from marquee.operators import cubes, history, movies, ordered
 from marquee.operators.movies import MOVIE_FIELDS, NUMBER_FIELDS
 from marquee.operators.ordered import with_neighbour
 from marquee.plans import catalog_queries as q
+from marquee.session import materialize
 from rowcompare import assert_same_rows
 
 NUMBER = re.compile(r"[\x00-\x20]*([+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))[fFdD]?[\x00-\x20]*")
@@ -200,6 +201,27 @@ def test_neighbours_do_not_depend_on_the_ranges(spark, n_chunks):
         assert got == {(k, n): n + step if (k, n + step) in rows else None for k, n in rows}
 
 
+@pytest.mark.parametrize("n_chunks", [1, 3, 40])
+def test_rows_in_chunks_find_their_neighbours_after_a_filter(spark, monkeypatch, n_chunks):
+    rows = [("hot", k) for k in range(60)] + [(None, 0), (None, 20), ("a", 5)]
+    chunks = ordered.ordered_chunks(spark.createDataFrame(rows, "k string, n int"), ["k"], ["n"], n_chunks).where("n % 20 = 0")
+    monkeypatch.setattr(ordered, "ordered_chunks", None)  # the rows must not be partitioned again
+    for step in (-1, 1):
+        near = with_neighbour(chunks, ["k"], ["n"], "n", "near", step)
+        got = {(r.k, r.n): r.near for r in near.collect()}
+        kept = {(k, n) for k, n in rows if n % 20 == 0}
+        assert near.columns == [*chunks.columns, "near"] and got == {(k, n): n + 20 * step if (k, n + 20 * step) in kept else None for k, n in kept}
+
+
+def test_history_orders_and_splits_the_lines_once(spark, monkeypatch):
+    ordered_rows = []
+    monkeypatch.setattr(ordered, "materialize", lambda df: ordered_rows.append(df) or materialize(df))
+    history.movie_history(lines_frame(spark, [catalog_line()]))
+    assert len(ordered_rows) == 1
+    plan = ordered_rows[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") == 1
+
+
 def test_history_of_a_movie_that_returns_to_old_values(spark):
     days = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 6)]
     values = [catalog_line(title=t, revenue=r) for t, r in (("A", "5"), ("A", "5.0"), ("B", "x"), ("A", "5"), ("A", "5"))]
