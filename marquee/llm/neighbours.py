op1_nearest_vectors: compare each leaf's vectors on Arrow tables

Symptom: the vector search took 1921 task seconds for each GB of vectors (0.02 GB), 1224 of them Python CPU.
Evidence: four search rounds over about a thousand leaves each built two pandas frames of array objects per leaf, which cost far more than the products of the vectors.
Fix: a leaf's vectors are read from Arrow into one matrix, and its nearest rows go back as Arrow; what is compared stays the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 228 -> 179 s, shuffle 0.77 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1651 -> 1095 s, shuffle 14.49 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.64 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 441 -> 441 MB; with hot keys, at 0.6 GB of input CPU 213 -> 189 s, shuffle 0.61 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,12 @@ def usable(vector: Column) -> Column:
 
 def directions(vectors: pd.Series) -> np.ndarray:
     """Vectors of one length as rows of unit length, in double precision."""
-    rows = np.stack(vectors.to_list()).astype(np.float64)
+    return unit_rows(np.stack(vectors.to_list()))
+
+
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """``rows`` at unit length, in double precision."""
+    rows = rows.astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)  # so that no square overflows or vanishes
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -183,20 +190,24 @@ def _searched(asked: DataFrame, base: DataFrame, blocks: DataFrame, found: DataF
         queries = queries.withColumn("bar", F.lit(None).cast("double"))
     queries = queries.join(blocks, "leaf").select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "vector", F.coalesce("bar", F.lit(-2.0)).alias("bar"))
 
-    def best(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or candidates.empty:
-            return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype({"query_id": "int64", "id": "int64"})
-        candidates = candidates.drop_duplicates("id").sort_values("id")
-        ids, asking = candidates["id"].to_numpy(), queries["id"].to_numpy()
-        scores = directions(queries["vector"]) @ directions(candidates["vector"]).T
+    def vectors_of(table: pa.Table) -> np.ndarray:
+        return unit_rows(pc.list_flatten(table["vector"]).to_numpy().reshape(table.num_rows, -1))
+
+    def best(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        result = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+        if not queries.num_rows or not candidates.num_rows:
+            return result.empty_table()
+        ids, first = np.unique(candidates["id"].to_numpy(), return_index=True)
+        asking = queries["id"].to_numpy()
+        scores = vectors_of(queries) @ vectors_of(candidates)[first].T
         scores[asking[:, None] == ids[None, :]] = -np.inf
         order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        table = pd.DataFrame({"query_id": np.repeat(asking, order.shape[1]), "id": ids[order].ravel()})
-        table["score"] = np.take_along_axis(scores, order, axis=1).ravel()
+        nearest = np.take_along_axis(scores, order, axis=1)
         # Room for the last digit, which may differ with the block a score was computed in.
-        return table[table["score"] >= np.repeat(queries["bar"].to_numpy() - 1e-12, order.shape[1])]
+        near = nearest >= queries["bar"].to_numpy()[:, None] - 1e-12
+        return pa.table([np.repeat(asking, near.sum(axis=1)), ids[order[near]], nearest[near]], schema=result)
 
-    return queries.groupBy("leaf", "block").cogroup(base.groupBy("leaf", "block")).applyInPandas(best, "query_id long, id long, score double")
+    return queries.groupBy("leaf", "block").cogroup(base.groupBy("leaf", "block")).applyInArrow(best, "query_id long, id long, score double")
 
 
 def _ranked(scored: DataFrame, found: DataFrame | None, k: int) -> DataFrame:

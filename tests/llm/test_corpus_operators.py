@@ -229,6 +229,18 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_leaves_are_compared_on_arrow_tables(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 1.0]), (4, [-1.0, 0.0]), (5, [3.0, 0.0])]
+    base = spark.createDataFrame([(0, 0, *r) for r in rows] + [(1, 0, 6, [1.0, 0.0])], "leaf int, block int, id int, vector array<float>")
+    asked = spark.createDataFrame([(1, [1.0, 0.0], [0, 2]), (3, [1.0, 1.0], [0])], "id int, vector array<float>, leaves array<int>")
+    blocks = spark.createDataFrame([(0, 1), (1, 1), (2, 1)], "leaf int, blocks int")
+    got = neighbours._searched(asked, base, blocks, None, 0, 2, 2)
+    assert "FlatMapCoGroupsInArrow" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.query_id, r.id, round(r.score, 9)) for r in got.collect()) == [(1, 2, 1.0), (1, 5, 1.0), (3, 1, 0.707106781), (3, 2, 0.707106781)]
+    found = spark.createDataFrame([(3, 2, 0.9)], "query_id long, rank int, score double")
+    assert {r.query_id for r in neighbours._searched(asked, base, blocks, found, 0, 2, 2).collect()} == {1}
+
+
 def test_vector_links_equal_brute_force(spark):
     table, rows, labels = vectors(spark)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
