op1_nearest_vectors: store each vector once and shuffle it once a search round

Symptom: searching 0.02 GB of vectors wrote 437 MB of shuffle data and read 1,937,448 rows.
Evidence: every vector was stored once for each tree, and each of the four search rounds shuffled all copies by leaf only to learn how many blocks the leaf has, then again by block.
Fix: a vector is stored once with its leaves and copied when a round reads it; the table of leaf sizes, whose length the tree sample bounds, is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 228 -> 179 s, shuffle 0.77 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1651 -> 1095 s, shuffle 14.49 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.64 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 441 -> 441 MB; with hot keys, at 0.6 GB of input CPU 213 -> 189 s, shuffle 0.61 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -164,9 +164,10 @@ def _nearest_of_one_length(vectors: DataFrame, rows: int, k: int, trees: int, se
             yield pd.Series([np.array([t * 2**shared.value[2] + leaf for t, leaf in w], np.int32) for w in walked], dtype=object)
 
     # A single leaf holds everything, so one tree's is enough.
-    at = F.explode(leaves("vector") if forest.depth else F.array(F.lit(0))).alias("leaf")
-    base = settled(vectors.select("id", "vector", at), "leaves")
-    blocks = base.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    at = (leaves("vector") if forest.depth else F.array(F.lit(0))).alias("leaves")
+    base = settled(vectors.select("id", "vector", at), "leaves").select("id", "vector", F.explode("leaves").alias("leaf"))
+    # The sample bounds the number of leaves, so this table stays small whatever the number of vectors.
+    blocks = F.broadcast(settled(base.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "leaf-blocks"))
     own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block")
     base = base.join(blocks, "leaf").select("leaf", own_block, "id", "vector")
     asked = settled(vectors.where("asks").select("id", "vector", visited("vector").alias("leaves")), "leaf-queries")

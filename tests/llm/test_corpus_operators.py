@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -229,6 +230,17 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_are_stored_once_and_not_shuffled_to_learn_their_block(spark, monkeypatch):
+    kept, settled = {}, neighbours.settled
+    monkeypatch.setattr(neighbours, "settled", lambda df, label: kept.setdefault(label, []).append(df) or settled(df, label))
+    table, rows, _ = vectors(spark)
+    neighbours.nearest(table, F.col("id") % 50 == 0)
+    assert kept["leaves"][0].count() == len(rows) + 1
+    for search in kept["neighbours"]:
+        joins = re.findall("Join Inner, .*leaf.*", search._jdf.queryExecution().optimizedPlan().toString())
+        assert joins and all("strategy=broadcast" in join for join in joins)
+
+
 def test_leaves_are_compared_on_arrow_tables(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 1.0]), (4, [-1.0, 0.0]), (5, [3.0, 0.0])]
     base = spark.createDataFrame([(0, 0, *r) for r in rows] + [(1, 0, 6, [1.0, 0.0])], "leaf int, block int, id int, vector array<float>")
