op1_nearest_vectors: order the leaves of all trees with arrays, not a heap

Symptom: choosing the leaves that queries visit took 61.5 of 271 task seconds over 205,128 vectors.
Evidence: each query pushed and popped every split it passed in plain Python, and both queries and leaves grow with the table.
Fix: the order of the shared queue is computed level by level for all trees at once, with the same leaves in the same order.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 228 -> 179 s, shuffle 0.77 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1651 -> 1095 s, shuffle 14.49 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.64 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 441 -> 441 MB; with hot keys, at 0.6 GB of input CPU 213 -> 189 s, shuffle 0.61 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,7 +1,7 @@
 """Nearest neighbours by cosine: a forest of random-projection trees, then exact ranking.
 
-Trees are fitted on a bounded sample and index every vector. A query walks all trees through
-one priority queue, so the leaves it came closest to are searched first, whichever tree they are in.
+Trees are fitted on a bounded sample and index every vector. A query puts the leaves of all trees
+into one queue, so those it came closest to are searched first, whichever tree they are in.
 In each leaf the query is compared exactly, in double precision, with the vectors there. The leaves
 are searched in a few rounds, each several times larger than the one before; a later round only
 returns vectors nearer than the nearest ones so far, so what a query returns hardly grows with the table.
@@ -9,7 +9,6 @@ returns vectors nearer than the nearest ones so far, so what a query returns har
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -69,23 +68,18 @@ class Forest:
             found.append(node - (2**self.depth - 1))
         return np.array(found).reshape(len(self.normals), len(rows))
 
-    def nearest_leaves(self, row: np.ndarray, count: int) -> list[tuple[int, int]]:
-        """The first ``count`` (tree, leaf) pairs off one queue shared by all trees.
+    def nearest_leaves(self, row: np.ndarray, count: int) -> np.ndarray:
+        """The first ``count`` leaves of all trees, in the order of one queue that the trees share.
 
-        The queue is ordered by how far on the wrong side of a split a path has been at most.
+        The queue is ordered by how far on the wrong side of a split the path to a leaf has been at
+        most, then by tree and leaf. Leaves are numbered through all trees.
         """
         sides = self.normals @ row - self.cuts
-        queue = [(0.0, tree, 0) for tree in range(len(sides))]
-        found, first_leaf = [], 2**self.depth - 1
-        while queue and len(found) < count:
-            wrong, tree, node = heapq.heappop(queue)
-            if node >= first_leaf:
-                found.append((tree, node - first_leaf))
-                continue
-            side = float(sides[tree, node])
-            heapq.heappush(queue, (max(wrong, side), tree, 2 * node + 1))
-            heapq.heappush(queue, (max(wrong, -side), tree, 2 * node + 2))
-        return found
+        wrong = np.zeros((len(sides), 1))
+        for level in range(self.depth):
+            side = sides[:, 2**level - 1 : 2 ** (level + 1) - 1]
+            wrong = np.stack([np.maximum(wrong, side), np.maximum(wrong, -side)], axis=2).reshape(len(sides), -1)
+        return np.argsort(wrong, axis=None, kind="stable")[:count]
 
 
 def fit_forest(sample: np.ndarray, rows: int, trees: int, seed: int = 11) -> Forest:
@@ -161,7 +155,7 @@ def _nearest_of_one_length(vectors: DataFrame, rows: int, k: int, trees: int, se
     def visited(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             walked = [Forest(*shared.value).nearest_leaves(v, visits) for v in directions(batch)] if len(batch) else []
-            yield pd.Series([np.array([t * 2**shared.value[2] + leaf for t, leaf in w], np.int32) for w in walked], dtype=object)
+            yield pd.Series([near.astype(np.int32) for near in walked], dtype=object)
 
     # A single leaf holds everything, so one tree's is enough.
     at = (leaves("vector") if forest.depth else F.array(F.lit(0))).alias("leaves")

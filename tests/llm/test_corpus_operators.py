@@ -5,6 +5,7 @@ All texts and vectors are made up for the tests, odd rows included.
 
 from __future__ import annotations
 
+import heapq
 import os
 import random
 import re
@@ -230,6 +231,22 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_leaves_come_in_the_order_of_one_queue(copies):
+    rows = np.repeat(np.random.default_rng(2).standard_normal((400 // copies, 8)), copies, axis=0)
+    forest = neighbours.fit_forest(rows, 3000, trees=3)
+    for row in rows[::40]:
+        sides, queue, expected = forest.normals @ row - forest.cuts, [(0.0, tree, 0) for tree in range(3)], []
+        while queue:
+            wrong, tree, node = heapq.heappop(queue)
+            if node >= 2**forest.depth - 1:
+                expected.append(tree * 2**forest.depth + node - (2**forest.depth - 1))
+            else:
+                heapq.heappush(queue, (max(wrong, sides[tree, node]), tree, 2 * node + 1))
+                heapq.heappush(queue, (max(wrong, -sides[tree, node]), tree, 2 * node + 2))
+        assert forest.nearest_leaves(row, 9).tolist() == expected[:9] and forest.nearest_leaves(row, 99).tolist() == expected
+
+
 def test_vectors_are_stored_once_and_not_shuffled_to_learn_their_block(spark, monkeypatch):
     kept, settled = {}, neighbours.settled
     monkeypatch.setattr(neighbours, "settled", lambda df, label: kept.setdefault(label, []).append(df) or settled(df, label))
